@@ -111,3 +111,23 @@ def label_runs(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequenc
     labelled = with_prev.withColumn("_start_key", F.when(starts, rowkey))
     labelled = fill_forward(labelled, partition_cols, order_cols, bucket, "_start_key", run_col)
     return labelled.drop("_start_key", "_has_row", *["_p_" + c for c in probe])
+
+
+def positions(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str],
+              bucket: Column, out_col: str = "position") -> DataFrame:
+    """Number rows 1.. along ``order_cols`` within each partition group.
+
+    Row numbers are computed per bucket and offset by the row counts of all
+    earlier buckets, taken from a one-row-per-bucket summary.
+    """
+    part = list(partition_cols)
+    order = [F.col(c).asc() for c in order_cols]
+    data = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*part, "_bucket").orderBy(*order)
+    data = data.withColumn("_local_pos", F.row_number().over(w))
+    counts = data.groupBy(*part, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sw = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(sw), F.lit(0)))
+    out = data.join(counts.select(*part, "_bucket", "_offset"), on=[*part, "_bucket"])
+    return (out.withColumn(out_col, (F.col("_offset") + F.col("_local_pos")).cast("long"))
+               .drop("_bucket", "_local_pos", "_offset"))

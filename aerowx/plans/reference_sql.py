@@ -103,3 +103,44 @@ DEPARTURES_NEAREST_WEATHER_SQL = _nearest_sql("direction = 'departures'", "f.fli
 ENRICHED_FLIGHTS_SQL = _nearest_sql("true", "f.flightSCHED_DATETIME")
 # The same match against the status (actual) time.
 WEATHER_AT_ACTUAL_TIME_SQL = _nearest_sql("true", "f.flightSTATUS_DATETIME")
+
+# Nearest observation kept only within 30 minutes; every staged flight stays.
+NEAREST_WITHIN_TOLERANCE_SQL = f"""
+WITH e AS ({_nearest_sql("true", "f.flightSCHED_DATETIME")}),
+f AS ({STAGED_FLIGHTS_SQL})
+SELECT f.*,
+       {", ".join(f"CASE WHEN e.diff * 60 <= 1800 AND abs(epoch_us(e.weather_timestamp) - epoch_us(f.flightSCHED_DATETIME)) <= 1800000000 THEN e.{c} END AS {c}" for c in ["condition", "condition_description", "temp", "pressure", "humidity", "visibility", "wind_speed", "wind_direction", "cloudiness", "rain", "snow", "is_dark", "weather_timestamp", "diff"])}
+FROM f LEFT JOIN e ON f.direction = e.direction AND f.flightID = e.flightID
+"""
+
+# Latest observation at or before the scheduled time.
+WEATHER_ASOF_BACKWARD_SQL = f"""
+WITH f AS ({STAGED_FLIGHTS_SQL}),
+w AS (SELECT * FROM ({STAGED_WEATHER_SQL}) WHERE "timestamp" IS NOT NULL),
+pairs AS (
+  SELECT f.direction, f.flightID, f.flightSCHED_DATETIME, {_WEATHER_COLS},
+         w."timestamp" AS weather_timestamp,
+         CAST((epoch_us(f.flightSCHED_DATETIME) - epoch_us(w."timestamp")) // 60000000 AS INT) AS lag_minutes,
+         row_number() OVER (PARTITION BY f.direction, f.flightID ORDER BY w."timestamp" DESC) AS rn
+  FROM f JOIN w ON w."timestamp" <= f.flightSCHED_DATETIME
+)
+SELECT f.direction, f.flightID, f.flightSCHED_DATETIME,
+       p.condition, p.condition_description, p.temp, p.pressure, p.humidity, p.visibility,
+       p.wind_speed, p.wind_direction, p.cloudiness, p.rain, p.snow, p.is_dark,
+       p.weather_timestamp, p.lag_minutes
+FROM f LEFT JOIN (SELECT * FROM pairs WHERE rn = 1) p
+  ON f.direction = p.direction AND f.flightID = p.flightID
+"""
+
+# Mean weather over the hour before each departure's scheduled time.
+WEATHER_BEFORE_DEPARTURE_SQL = f"""
+WITH f AS (SELECT * FROM ({STAGED_FLIGHTS_SQL})
+           WHERE direction = 'departures' AND flightSCHED_DATETIME IS NOT NULL),
+w AS (SELECT * FROM ({STAGED_WEATHER_SQL}) WHERE "timestamp" IS NOT NULL)
+SELECT f.flightID, f.flightSCHED_DATETIME, count(w."timestamp") AS observations,
+       avg(w.temp) AS avg_temp, avg(w.wind_speed) AS avg_wind, max(w.rain) AS max_rain,
+       bool_or(w.is_dark) AS any_dark
+FROM f LEFT JOIN w ON w."timestamp" BETWEEN f.flightSCHED_DATETIME - INTERVAL 60 MINUTE
+                                        AND f.flightSCHED_DATETIME
+GROUP BY f.flightID, f.flightSCHED_DATETIME
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.plans import enrichment, staging
+from aerowx.plans import enrichment, history, reports, staging, weather_reports
 from aerowx.sources import tables
 
 
@@ -147,3 +147,178 @@ def weather_hour_before_departure(spark: SparkSession, data_dir: str) -> DataFra
     """Mean weather over the hour before each departure."""
     flights, weather = _staged(spark, data_dir)
     return enrichment.weather_before_departure(flights, weather, minutes=60)
+
+
+# ----------------------------------------------------------------- reports
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enriched_flights(spark, data_dir)
+
+
+def delay_rate_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate and mean delay per direction and matched weather condition."""
+    return reports.delay_rate_by(_enriched(spark, data_dir), "condition")
+
+
+def delay_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate and mean delay per direction and scheduled hour."""
+    return reports.delay_rate_by(_enriched(spark, data_dir), reports.sched_hour(), "sched_hour")
+
+
+def delay_rate_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate and mean delay per direction and airline name."""
+    return reports.delay_rate_by(_enriched(spark, data_dir), "flightAIRLINE_NAME")
+
+
+def delay_rate_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate and mean delay per direction and other airport."""
+    return reports.delay_rate_by(_enriched(spark, data_dir), "flightIATA_PORT")
+
+
+def delay_by_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays of flights matched to dark versus light observations."""
+    return reports.delay_rate_by(_enriched(spark, data_dir), "is_dark")
+
+
+def delay_by_precipitation_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays by band of precipitation at the matched observation."""
+    return reports.delay_rate_by(_enriched(spark, data_dir), reports.precipitation_band(), "band")
+
+
+def delay_by_wind_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays by band of wind speed at the matched observation."""
+    return reports.delay_rate_by(_enriched(spark, data_dir), reports.wind_band(), "band")
+
+
+def daily_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily punctuality per direction and scheduled date."""
+    return reports.delay_rate_by(_enriched(spark, data_dir), "flightSCHED_DATE")
+
+
+def flight_number_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality per reusable flight number."""
+    return reports.flight_number_punctuality(staged_flights(spark, data_dir))
+
+
+def delay_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of delay minutes with each weather variable, per direction."""
+    return reports.delay_weather_correlation(_enriched(spark, data_dir))
+
+
+def delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay counts rolled up over direction, airline and other airport."""
+    return reports.delay_rollup(staged_flights(spark, data_dir))
+
+
+def top_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most delayed flights per scheduled date and direction."""
+    return reports.top_delayed_flights(staged_flights(spark, data_dir), k=10)
+
+
+def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per 15-minute delay bucket and direction."""
+    return reports.delay_histogram(staged_flights(spark, data_dir), width=15)
+
+
+def delayed_vs_ontime_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean matched weather of delayed versus punctual flights."""
+    return reports.delayed_vs_ontime_weather(_enriched(spark, data_dir))
+
+
+def delay_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled dates whose delay rate is more than two standard deviations off."""
+    return reports.delay_anomaly_days(staged_flights(spark, data_dir), threshold=2.0)
+
+
+def monthly_condition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flights, delay rate, mean delay and share per matched condition."""
+    return reports.monthly_condition_report(_enriched(spark, data_dir))
+
+
+def airline_port_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's share of flights per other airport and direction."""
+    return reports.airline_port_share(staged_flights(spark, data_dir))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delay percentiles per direction and month."""
+    return reports.approx_delay_quantiles(staged_flights(spark, data_dir))
+
+
+def approx_daily_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct flights on the board per crawl date and direction."""
+    return history.approx_daily_distinct_flights(tables.flight_snapshots(spark, data_dir))
+
+
+# ---------------------------------------------------------- weather series
+
+def weather_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather summary of the staged observations."""
+    return weather_reports.hourly_summary(staged_weather(spark, data_dir))
+
+
+def weather_rolling_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing one-hour weather statistics for every observation."""
+    return weather_reports.rolling_hour(staged_weather(spark, data_dir))
+
+
+def weather_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than 15 minutes in the observation series."""
+    return weather_reports.gap_report(staged_weather(spark, data_dir), threshold_minutes=15)
+
+
+def weather_condition_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive observations sharing one condition."""
+    return weather_reports.condition_episodes(staged_weather(spark, data_dir))
+
+
+def weather_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls, distinct observations, repeats and longest gap per UTC day."""
+    return weather_reports.poll_coverage(tables.weather_snapshots(spark, data_dir))
+
+
+# ------------------------------------------------------- history and feed
+
+def status_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each flight's status and status time across crawls."""
+    return history.status_change_log(tables.flight_snapshots(spark, data_dir))
+
+
+def gate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate changes of departures across crawls."""
+    return history.gate_changes(tables.flight_snapshots(spark, data_dir))
+
+
+def status_time_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how each flight's announced status time moved."""
+    return history.status_time_revisions(tables.flight_snapshots(spark, data_dir))
+
+
+def flight_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of every flight's board state."""
+    return history.flight_state_history(tables.flight_snapshots(spark, data_dir))
+
+
+def late_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots that landed after a newer snapshot of the same flight."""
+    return history.late_snapshot_audit(tables.flight_snapshots(spark, data_dir))
+
+
+def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and exact repeats per landed file."""
+    return history.duplicate_snapshot_report(tables.flight_snapshots(spark, data_dir))
+
+
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots and distinct flights per direction and crawl hour."""
+    return history.crawl_coverage(tables.flight_snapshots(spark, data_dir))
+
+
+def flight_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the raw flight snapshots."""
+    return history.flight_data_profile(tables.flight_snapshots(spark, data_dir))
+
+
+def delay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive delayed flights in scheduled order per direction."""
+    return history.delay_episodes(staged_flights(spark, data_dir))
