@@ -144,3 +144,360 @@ FROM f LEFT JOIN w ON w."timestamp" BETWEEN f.flightSCHED_DATETIME - INTERVAL 60
                                         AND f.flightSCHED_DATETIME
 GROUP BY f.flightID, f.flightSCHED_DATETIME
 """
+
+
+# ------------------------------------------------------------ per-snapshot
+
+_TYPED_TS = r"CASE WHEN regexp_full_match(badge_id, '[0-9]+') THEN TRY_CAST(badge_id AS BIGINT) END"
+_SCHED = r"""CASE WHEN regexp_full_match(flightSCHED_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND regexp_full_match(flightSCHED_TIME, '([01][0-9]|2[0-3]):[0-5][0-9]')
+         THEN try_strptime(flightSCHED_DATE || ' ' || flightSCHED_TIME, '%Y-%m-%d %H:%M') END"""
+_STATUS = r"""CASE WHEN regexp_full_match(flightSCHED_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND regexp_full_match(flightSTATUS_TIME, '([01][0-9]|2[0-3]):[0-5][0-9]')
+         THEN try_strptime(flightSCHED_DATE || ' ' || flightSTATUS_TIME, '%Y-%m-%d %H:%M')
+              + CASE WHEN CAST(substr(flightSTATUS_TIME, 1, 2) AS INT) < 6
+                     THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END END"""
+_DELAY = f"CAST((epoch_us({_STATUS}) - epoch_us({_SCHED})) // 60000000 AS INT)"
+
+# badge_id typed as the 64-bit crawl time.
+FLIGHT_NORMALIZE_SQL = f"""
+SELECT flightID, flightFLT, flightPORT, flightIATA_PORT, flightAIRLINE_NAME, flightARRIVALHALLS,
+       flightBELTS, flightGATE, flightDESKS, flightSCHED_DATE, flightSCHED_TIME, flightSTATUS,
+       flightSTATUS_TIME, flightVIA, direction, source_file, landed_at, {_TYPED_TS} AS "timestamp"
+FROM flight_snapshots
+"""
+
+SCHEDULED_DATETIME_SQL = f"""
+SELECT flightID, direction, badge_id, {_SCHED} AS flightSCHED_DATETIME FROM flight_snapshots
+"""
+
+STATUS_DATETIME_SQL = f"""
+SELECT flightID, direction, badge_id, {_STATUS} AS flightSTATUS_DATETIME FROM flight_snapshots
+"""
+
+DELAY_MINUTES_SQL = f"""
+SELECT flightID, direction, badge_id, {_DELAY} AS flightDIFF_TIME FROM flight_snapshots
+"""
+
+IS_DELAYED_SQL = f"""
+SELECT flightID, direction, badge_id, coalesce({_DELAY} >= 15, false) AS flightIS_DELAYED
+FROM flight_snapshots
+"""
+
+WEATHER_NORMALIZE_SQL = rf"""
+SELECT "timestamp",
+       CASE WHEN regexp_full_match(temp, {_NUM}) THEN TRY_CAST(temp AS DOUBLE) END AS temp,
+       CASE WHEN regexp_full_match(wind_speed, {_NUM}) THEN TRY_CAST(wind_speed AS DOUBLE) END AS wind_speed,
+       CASE WHEN regexp_full_match(rain, {_NUM}) THEN TRY_CAST(rain AS DOUBLE) END AS rain,
+       CASE WHEN regexp_full_match(snow, {_NUM}) THEN TRY_CAST(snow AS DOUBLE) END AS snow,
+       source_file, landed_at
+FROM weather_snapshots
+"""
+
+EPOCH_TO_TIMESTAMP_SQL = """
+SELECT "timestamp" AS epoch, make_timestamp("timestamp" * 1000000) AS "timestamp", source_file
+FROM weather_snapshots
+"""
+
+# One landed weather row per observation time, smallest values first.
+WEATHER_DEDUP_SQL = """
+SELECT "timestamp", condition, condition_description, temp, pressure, humidity, visibility,
+       wind_speed, wind_direction, cloudiness, rain, snow, is_dark
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY "timestamp"
+        ORDER BY condition ASC NULLS LAST, condition_description ASC NULLS LAST, temp ASC NULLS LAST,
+                 pressure ASC NULLS LAST, humidity ASC NULLS LAST, visibility ASC NULLS LAST,
+                 wind_speed ASC NULLS LAST, wind_direction ASC NULLS LAST, cloudiness ASC NULLS LAST,
+                 rain ASC NULLS LAST, snow ASC NULLS LAST, is_dark ASC NULLS LAST) AS rn
+      FROM weather_snapshots)
+WHERE rn = 1
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT direction, flightID, "timestamp", flightFLT, flightPORT, flightIATA_PORT, flightAIRLINE_NAME,
+       flightARRIVALHALLS, flightBELTS, flightGATE, flightDESKS, flightSCHED_DATE, flightSCHED_TIME,
+       flightSTATUS, flightSTATUS_TIME, flightVIA
+FROM ({STAGED_FLIGHTS_SQL})
+"""
+
+TIME_ORDERED_SQL = f"""
+SELECT row_number() OVER (ORDER BY "timestamp") AS position, *
+FROM ({STAGED_WEATHER_SQL}) WHERE "timestamp" IS NOT NULL
+"""
+
+# ----------------------------------------------------------------- reports
+
+_STATS = """count(*) AS flights, count(*) FILTER (WHERE flightIS_DELAYED) AS delayed,
+       count(*) FILTER (WHERE flightIS_DELAYED) / count(*) AS delay_rate,
+       avg(flightDIFF_TIME) AS avg_delay"""
+
+
+def _by(expr: str, name: str) -> str:
+    return f"""
+SELECT direction, {expr} AS {name}, {_STATS}
+FROM ({ENRICHED_FLIGHTS_SQL}) GROUP BY ALL
+"""
+
+
+DELAY_RATE_BY_CONDITION_SQL = _by("condition", "condition")
+DELAY_RATE_BY_HOUR_SQL = _by("CAST(hour(flightSCHED_DATETIME) AS INT)", "sched_hour")
+DELAY_RATE_BY_AIRLINE_SQL = _by("flightAIRLINE_NAME", "flightAIRLINE_NAME")
+DELAY_RATE_BY_PORT_SQL = _by("flightIATA_PORT", "flightIATA_PORT")
+DELAY_BY_DARKNESS_SQL = _by("is_dark", "is_dark")
+DELAY_BY_PRECIPITATION_BAND_SQL = _by(
+    "CASE WHEN rain + snow >= 4 THEN 'heavy' WHEN rain + snow >= 1 THEN 'moderate' "
+    "WHEN rain + snow > 0 THEN 'light' WHEN rain + snow = 0 THEN 'none' END", "band")
+DELAY_BY_WIND_BAND_SQL = _by(
+    "CASE WHEN wind_speed >= 14 THEN 'gale' WHEN wind_speed >= 8 THEN 'strong' "
+    "WHEN wind_speed >= 2 THEN 'breeze' WHEN wind_speed IS NOT NULL THEN 'calm' END", "band")
+DAILY_DELAY_SUMMARY_SQL = _by("flightSCHED_DATE", "flightSCHED_DATE")
+
+FLIGHT_NUMBER_PUNCTUALITY_SQL = rf"""
+SELECT direction, regexp_replace(flightFLT, '\s+$', '') AS flight_number,
+       count(DISTINCT flightID) AS flights, count(*) FILTER (WHERE flightIS_DELAYED) AS delayed,
+       count(*) FILTER (WHERE flightIS_DELAYED) / count(DISTINCT flightID) AS delay_rate,
+       avg(flightDIFF_TIME) AS avg_delay, max(flightDIFF_TIME) AS max_delay
+FROM ({STAGED_FLIGHTS_SQL}) GROUP BY ALL
+"""
+
+_VARS = ["temp", "pressure", "humidity", "visibility", "wind_speed", "cloudiness", "rain", "snow"]
+_LONG = " UNION ALL ".join(
+    f"SELECT direction, flightIS_DELAYED, weather_timestamp, CAST(flightDIFF_TIME AS DOUBLE) AS d, "
+    f"'{v}' AS variable, CAST({v} AS DOUBLE) AS value FROM e" for v in _VARS)
+
+DELAY_WEATHER_CORRELATION_SQL = f"""
+WITH e AS ({ENRICHED_FLIGHTS_SQL}), l AS ({_LONG})
+SELECT direction, variable,
+       count(*) FILTER (WHERE d IS NOT NULL AND value IS NOT NULL) AS pairs,
+       CASE WHEN count(*) FILTER (WHERE d IS NOT NULL AND value IS NOT NULL) >= 2
+             AND var_pop(d) FILTER (WHERE d IS NOT NULL AND value IS NOT NULL) > 0
+             AND var_pop(value) FILTER (WHERE d IS NOT NULL AND value IS NOT NULL) > 0
+            THEN corr(d, value) FILTER (WHERE d IS NOT NULL AND value IS NOT NULL) END AS correlation
+FROM l GROUP BY ALL
+"""
+
+DELAYED_VS_ONTIME_WEATHER_SQL = f"""
+WITH e AS ({ENRICHED_FLIGHTS_SQL}), l AS ({_LONG})
+SELECT direction, flightIS_DELAYED, variable, count(value) AS flights, avg(value) AS mean_value
+FROM l WHERE weather_timestamp IS NOT NULL GROUP BY ALL
+"""
+
+DELAY_ROLLUP_SQL = f"""
+SELECT CAST(3 - grouping(direction) - grouping(flightAIRLINE_NAME) - grouping(flightIATA_PORT) AS INT) AS level,
+       direction, flightAIRLINE_NAME, flightIATA_PORT,
+       count(*) AS flights, count(*) FILTER (WHERE flightIS_DELAYED) AS delayed
+FROM ({STAGED_FLIGHTS_SQL})
+GROUP BY ROLLUP (direction, flightAIRLINE_NAME, flightIATA_PORT)
+"""
+
+TOP_DELAYED_FLIGHTS_SQL = f"""
+SELECT direction, flightSCHED_DATE, CAST(rank AS INT) AS rank, flightID, flightFLT, flightAIRLINE_NAME,
+       flightDIFF_TIME
+FROM (SELECT *, row_number() OVER (PARTITION BY direction, flightSCHED_DATE
+                                   ORDER BY flightDIFF_TIME DESC, flightID) AS rank
+      FROM ({STAGED_FLIGHTS_SQL}) WHERE flightDIFF_TIME IS NOT NULL)
+WHERE rank <= 10
+"""
+
+DELAY_HISTOGRAM_SQL = f"""
+SELECT direction, CAST(floor(flightDIFF_TIME / 15) * 15 AS INT) AS bucket_start, count(*) AS flights
+FROM ({STAGED_FLIGHTS_SQL}) WHERE flightDIFF_TIME IS NOT NULL GROUP BY ALL
+"""
+
+DELAY_ANOMALY_DAYS_SQL = f"""
+WITH d AS (
+  SELECT direction, flightSCHED_DATE, count(*) AS flights,
+         count(*) FILTER (WHERE flightIS_DELAYED) / count(*) AS delay_rate
+  FROM ({STAGED_FLIGHTS_SQL}) GROUP BY ALL
+), s AS (
+  SELECT *, avg(delay_rate) OVER (PARTITION BY direction) AS m,
+            stddev_pop(delay_rate) OVER (PARTITION BY direction) AS sd
+  FROM d
+)
+SELECT direction, flightSCHED_DATE, flights, delay_rate, (delay_rate - m) / sd AS z
+FROM s WHERE sd > 0 AND abs(delay_rate - m) > 2 * sd
+"""
+
+MONTHLY_CONDITION_REPORT_SQL = f"""
+WITH g AS (
+  SELECT substr(flightSCHED_DATE, 1, 7) AS month, condition, {_STATS}
+  FROM ({ENRICHED_FLIGHTS_SQL}) GROUP BY ALL
+)
+SELECT month, condition, flights, delay_rate, avg_delay,
+       flights / sum(flights) OVER (PARTITION BY month) AS share
+FROM g
+"""
+
+AIRLINE_PORT_SHARE_SQL = f"""
+WITH g AS (
+  SELECT direction, flightIATA_PORT, flightAIRLINE_NAME, count(*) AS flights
+  FROM ({STAGED_FLIGHTS_SQL}) GROUP BY ALL
+)
+SELECT *, flights / sum(flights) OVER (PARTITION BY direction, flightIATA_PORT) AS share FROM g
+"""
+
+# ---------------------------------------------------------- weather series
+
+_W = f"(SELECT * FROM ({STAGED_WEATHER_SQL}) WHERE \"timestamp\" IS NOT NULL)"
+
+WEATHER_HOURLY_SUMMARY_SQL = f"""
+WITH w AS (SELECT *, date_trunc('hour', "timestamp") AS hour_start FROM {_W}),
+modes AS (
+  SELECT hour_start, min(condition) FILTER (WHERE n = maxn) AS top_condition
+  FROM (SELECT *, max(n) OVER (PARTITION BY hour_start) AS maxn
+        FROM (SELECT hour_start, condition, count(*) AS n FROM w
+              WHERE condition IS NOT NULL GROUP BY ALL))
+  GROUP BY hour_start
+)
+SELECT w.hour_start, count(*) AS observations, avg(temp) AS avg_temp, min(temp) AS min_temp,
+       max(temp) AS max_temp, avg(wind_speed) AS avg_wind, max(rain) AS max_rain,
+       max(snow) AS max_snow, count(*) FILTER (WHERE is_dark) / count(*) AS dark_share,
+       any_value(modes.top_condition) AS top_condition
+FROM w LEFT JOIN modes ON w.hour_start = modes.hour_start
+GROUP BY w.hour_start
+"""
+
+WEATHER_ROLLING_HOUR_SQL = f"""
+SELECT a."timestamp", count(*) AS window_count, avg(b.temp) AS avg_temp_1h,
+       avg(b.wind_speed) AS avg_wind_1h, max(b.rain) AS max_rain_1h
+FROM {_W} a JOIN {_W} b
+  ON b."timestamp" > a."timestamp" - INTERVAL 60 MINUTE AND b."timestamp" <= a."timestamp"
+GROUP BY a."timestamp"
+"""
+
+WEATHER_GAP_REPORT_SQL = f"""
+SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 60000000 AS gap_minutes
+FROM (SELECT lag("timestamp") OVER (ORDER BY "timestamp") AS gap_start, "timestamp" AS gap_end FROM {_W})
+WHERE epoch_us(gap_end) - epoch_us(gap_start) > 15 * 60000000
+"""
+
+WEATHER_CONDITION_EPISODES_SQL = f"""
+WITH w AS (
+  SELECT "timestamp", condition,
+         CASE WHEN row_number() OVER (ORDER BY "timestamp") = 1
+                OR lag(condition) OVER (ORDER BY "timestamp") IS DISTINCT FROM condition
+              THEN 1 ELSE 0 END AS start
+  FROM {_W}
+), r AS (SELECT *, sum(start) OVER (ORDER BY "timestamp") AS run FROM w)
+SELECT min("timestamp") AS episode_start, max("timestamp") AS episode_end,
+       any_value(condition) AS condition, count(*) AS observations
+FROM r GROUP BY run
+"""
+
+WEATHER_POLL_COVERAGE_SQL = """
+WITH p AS (SELECT CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS obs_date, "timestamp"
+           FROM weather_snapshots),
+d AS (SELECT DISTINCT obs_date, "timestamp" FROM p),
+g AS (SELECT obs_date, max(gap) AS max_gap
+      FROM (SELECT obs_date, "timestamp" - lag("timestamp") OVER (PARTITION BY obs_date ORDER BY "timestamp") AS gap
+            FROM d) GROUP BY obs_date)
+SELECT p.obs_date, count(*) AS polls, count(DISTINCT p."timestamp") AS observations,
+       count(*) - count(DISTINCT p."timestamp") AS repeated, any_value(g.max_gap) // 60 AS max_gap_minutes
+FROM p JOIN g ON p.obs_date = g.obs_date GROUP BY p.obs_date
+"""
+
+# ------------------------------------------------------- history and feed
+
+_SEQ = f"""(
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY direction, flightID, ts
+      ORDER BY flightSTATUS_TIME DESC NULLS LAST, badge_id ASC NULLS LAST, flightFLT ASC NULLS LAST,
+               flightPORT ASC NULLS LAST, flightIATA_PORT ASC NULLS LAST, flightAIRLINE_NAME ASC NULLS LAST,
+               flightARRIVALHALLS ASC NULLS LAST, flightBELTS ASC NULLS LAST, flightGATE ASC NULLS LAST,
+               flightDESKS ASC NULLS LAST, flightSCHED_DATE ASC NULLS LAST, flightSCHED_TIME ASC NULLS LAST,
+               flightSTATUS ASC NULLS LAST, flightVIA ASC NULLS LAST) AS rn_seq
+    FROM (SELECT *, {_TYPED_TS} AS ts FROM flight_snapshots))
+  WHERE ts IS NOT NULL AND rn_seq = 1)"""
+
+STATUS_CHANGE_LOG_SQL = f"""
+SELECT direction, flightID, ts AS "timestamp", flightSTATUS, flightSTATUS_TIME, prev_status, prev_status_time
+FROM (SELECT *, lag(flightSTATUS) OVER w AS prev_status, lag(flightSTATUS_TIME) OVER w AS prev_status_time,
+             row_number() OVER w AS pos
+      FROM {_SEQ} WINDOW w AS (PARTITION BY direction, flightID ORDER BY ts))
+WHERE pos = 1 OR prev_status IS DISTINCT FROM flightSTATUS OR prev_status_time IS DISTINCT FROM flightSTATUS_TIME
+"""
+
+GATE_CHANGES_SQL = f"""
+SELECT flightID, ts AS "timestamp", from_gate, flightGATE AS to_gate
+FROM (SELECT *, lag(flightGATE) OVER (PARTITION BY direction, flightID ORDER BY ts) AS from_gate
+      FROM {_SEQ} WHERE direction = 'departures' AND flightGATE IS NOT NULL)
+WHERE from_gate IS NOT NULL AND from_gate <> flightGATE
+"""
+
+STATUS_TIME_REVISIONS_SQL = f"""
+SELECT direction, flightID, count(*) AS reports,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> flightSTATUS_TIME) AS revisions,
+       arg_min(flightSTATUS_TIME, ts) AS first_time, arg_max(flightSTATUS_TIME, ts) AS last_time
+FROM (SELECT *, lag(flightSTATUS_TIME) OVER (PARTITION BY direction, flightID ORDER BY ts) AS prev
+      FROM {_SEQ} WHERE regexp_full_match(flightSTATUS_TIME, '([01][0-9]|2[0-3]):[0-5][0-9]'))
+GROUP BY direction, flightID
+"""
+
+_STATE = ["flightFLT", "flightPORT", "flightIATA_PORT", "flightAIRLINE_NAME", "flightARRIVALHALLS",
+          "flightBELTS", "flightGATE", "flightDESKS", "flightSCHED_DATE", "flightSCHED_TIME",
+          "flightSTATUS", "flightSTATUS_TIME", "flightVIA"]
+
+FLIGHT_STATE_HISTORY_SQL = f"""
+WITH s AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1
+                   OR ({" OR ".join(f"lag({c}) OVER w IS DISTINCT FROM {c}" for c in _STATE)})
+                 THEN 1 ELSE 0 END AS start
+  FROM {_SEQ} WINDOW w AS (PARTITION BY direction, flightID ORDER BY ts)
+), r AS (SELECT *, sum(start) OVER (PARTITION BY direction, flightID ORDER BY ts) AS run FROM s),
+v AS (
+  SELECT direction, flightID, run, min(ts) AS valid_from,
+         {", ".join(f"arg_min({c}, ts) AS {c}" for c in _STATE)}
+  FROM r GROUP BY direction, flightID, run
+)
+SELECT direction, flightID, valid_from,
+       lead(valid_from) OVER (PARTITION BY direction, flightID ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY direction, flightID ORDER BY valid_from) IS NULL AS is_current,
+       {", ".join(_STATE)}
+FROM v
+"""
+
+LATE_SNAPSHOT_AUDIT_SQL = f"""
+WITH s AS (SELECT DISTINCT direction, flightID, {_TYPED_TS} AS ts, landed_at, source_file
+           FROM flight_snapshots WHERE {_TYPED_TS} IS NOT NULL)
+SELECT a.direction, a.flightID, a.ts AS "timestamp", a.landed_at, a.source_file
+FROM s a
+WHERE EXISTS (SELECT 1 FROM s b WHERE b.direction = a.direction AND b.flightID = a.flightID
+              AND b.ts > a.ts AND b.landed_at < a.landed_at)
+"""
+
+DUPLICATE_SNAPSHOT_REPORT_SQL = """
+SELECT source_file, sum(n) AS row_count, count(*) AS distinct_rows, sum(n) - count(*) AS duplicate_rows
+FROM (SELECT *, count(*) AS n FROM flight_snapshots GROUP BY ALL) GROUP BY source_file
+"""
+
+CRAWL_COVERAGE_SQL = f"""
+SELECT direction, make_timestamp(({_TYPED_TS} // 3600) * 3600 * 1000000) AS crawl_hour,
+       count(*) AS snapshots, count(DISTINCT flightID) AS flights
+FROM flight_snapshots WHERE {_TYPED_TS} IS NOT NULL GROUP BY ALL
+"""
+
+_PROFILE_COLS = ["flightID", "badge_id", "flightFLT", "flightPORT", "flightIATA_PORT",
+                 "flightAIRLINE_NAME", "flightARRIVALHALLS", "flightBELTS", "flightGATE",
+                 "flightDESKS", "flightSCHED_DATE", "flightSCHED_TIME", "flightSTATUS",
+                 "flightSTATUS_TIME", "flightVIA", "direction", "source_file"]
+
+FLIGHT_DATA_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE regexp_full_match({c}, '\\s*')) AS empties,
+       count(DISTINCT {c}) AS distinct_values, CAST(max(length({c})) AS INT) AS max_length
+FROM flight_snapshots""" for c in _PROFILE_COLS)
+
+DELAY_EPISODES_SQL = f"""
+WITH f AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1
+                   OR lag(flightIS_DELAYED) OVER w IS DISTINCT FROM flightIS_DELAYED
+                 THEN 1 ELSE 0 END AS start
+  FROM ({STAGED_FLIGHTS_SQL}) WHERE flightSCHED_DATETIME IS NOT NULL
+  WINDOW w AS (PARTITION BY direction ORDER BY flightSCHED_DATETIME, flightID)
+), r AS (SELECT *, sum(start) OVER (PARTITION BY direction ORDER BY flightSCHED_DATETIME, flightID) AS run FROM f)
+SELECT direction, arg_min(flightID, (flightSCHED_DATETIME, flightID)) AS first_flight,
+       min(flightSCHED_DATETIME) AS episode_start, max(flightSCHED_DATETIME) AS episode_end,
+       count(*) AS flights, max(flightDIFF_TIME) AS max_delay
+FROM r WHERE flightIS_DELAYED GROUP BY direction, run
+"""
