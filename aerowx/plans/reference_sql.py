@@ -501,3 +501,108 @@ SELECT direction, arg_min(flightID, (flightSCHED_DATETIME, flightID)) AS first_f
        count(*) AS flights, max(flightDIFF_TIME) AS max_delay
 FROM r WHERE flightIS_DELAYED GROUP BY direction, run
 """
+
+# ---------------------------------------------------------------- payloads
+
+_BOARD = """(SELECT fetched_at, payload,
+          CASE WHEN json_valid(CASE WHEN length(payload) >= 2 THEN substr(payload, 2, length(payload) - 2) ELSE '' END)
+               THEN substr(payload, 2, length(payload) - 2) END AS body,
+          strftime(fetched_at, '%Y-%m-%d') AS today
+   FROM board_payloads)"""
+
+_BOARD_OK = "(json_type(body) = 'OBJECT')"
+
+
+def _has_today(direction: str) -> str:
+    return (f"coalesce(json_type(body, '$.flights.{direction}') = 'OBJECT' "
+            f"AND list_contains(json_keys(body, '$.flights.{direction}'), today), false)")
+
+
+_BOARD_REASON = f"""CASE WHEN NOT coalesce({_BOARD_OK}, false) THEN 'bad_json'
+       WHEN coalesce(json_type(body, '$.flights'), '') <> 'OBJECT' THEN 'no_flights'
+       WHEN NOT ({_has_today('arrivals')} OR {_has_today('departures')}) THEN 'no_today' END"""
+
+BOARD_PARSE_SQL = f"""
+WITH b AS (SELECT *, coalesce({_BOARD_OK}, false) AS valid FROM {_BOARD})
+SELECT fetched_at, valid,
+       CASE WHEN valid THEN json_extract_string(body, '$.updated') END AS updated,
+       CASE WHEN valid THEN CASE WHEN json_type(body, '$.flights') = 'OBJECT'
+                                 THEN list_sort(json_keys(body, '$.flights')) ELSE [] END END AS directions,
+       CAST(CASE WHEN valid THEN coalesce(len(list_filter(json_extract(body, '$.flights.*.*[*]'),
+                                                          lambda x: json_type(x) = 'OBJECT')), 0)
+                 ELSE 0 END AS INT) AS records
+FROM b
+"""
+
+BOARD_PAYLOAD_REJECTS_SQL = f"""
+SELECT fetched_at, payload, reason
+FROM (SELECT *, {_BOARD_REASON} AS reason FROM {_BOARD}) WHERE reason IS NOT NULL
+"""
+
+_RECORD_COLS = ", ".join(f"json_extract_string(item, '$.{c}') AS {c}" for c in [
+    "flightID", "badge_id", "flightFLT", "flightPORT", "flightIATA_PORT", "flightAIRLINE_NAME",
+    "flightARRIVALHALLS", "flightBELTS", "flightGATE", "flightDESKS", "flightSCHED_DATE",
+    "flightSCHED_TIME", "flightSTATUS", "flightSTATUS_TIME", "flightVIA"])
+
+BOARD_TODAY_SQL = f"""
+WITH acc AS (SELECT * FROM (SELECT *, {_BOARD_REASON} AS reason FROM {_BOARD}) WHERE reason IS NULL),
+items AS (
+  SELECT fetched_at, 'arrivals' AS direction,
+         unnest(TRY_CAST(json_extract(json_extract(body, '$.flights.arrivals'), '$."' || today || '"') AS JSON[])) AS item
+  FROM acc
+  UNION ALL
+  SELECT fetched_at, 'departures' AS direction,
+         unnest(TRY_CAST(json_extract(json_extract(body, '$.flights.departures'), '$."' || today || '"') AS JSON[])) AS item
+  FROM acc
+)
+SELECT fetched_at, direction, {_RECORD_COLS} FROM items WHERE json_type(item) = 'OBJECT'
+"""
+
+_WEATHER_REQUIRED = ["$.main.temp", "$.main.pressure", "$.main.humidity", "$.visibility", "$.dt",
+                     "$.sys.sunrise", "$.sys.sunset"]
+
+_WEATHER_SRC = "(SELECT fetched_at, payload, CASE WHEN json_valid(payload) THEN payload END AS j FROM weather_payloads)"
+
+_WEATHER_REASON = f"""CASE WHEN NOT coalesce(json_type(j) = 'OBJECT', false) THEN 'bad_json'
+       WHEN len(json_keys(j)) = 0 THEN 'empty'
+       WHEN coalesce(json_type(j, '$.weather'), '') <> 'ARRAY'
+            OR json_array_length(j, '$.weather') = 0 THEN 'no_weather'
+       WHEN {" OR ".join(f"coalesce(json_type(j, '{p}'), 'NULL') = 'NULL'" for p in _WEATHER_REQUIRED)}
+            THEN 'missing_field' END"""
+
+WEATHER_PAYLOAD_REJECTS_SQL = f"""
+SELECT fetched_at, payload, reason
+FROM (SELECT *, {_WEATHER_REASON} AS reason FROM {_WEATHER_SRC}) WHERE reason IS NOT NULL
+"""
+
+_WEATHER_OK = f"(SELECT * FROM (SELECT *, {_WEATHER_REASON} AS reason FROM {_WEATHER_SRC}) WHERE reason IS NULL)"
+
+WEATHER_FLATTEN_SQL = f"""
+SELECT fetched_at,
+       coalesce(json_extract_string(j, '$.weather[0].main'), '') AS condition,
+       coalesce(json_extract_string(j, '$.weather[0].description'), '') AS condition_description,
+       CAST(json_extract(j, '$.main.temp') AS DOUBLE) AS temp,
+       CAST(json_extract(j, '$.main.pressure') AS INT) AS pressure,
+       CAST(json_extract(j, '$.main.humidity') AS INT) AS humidity,
+       CAST(json_extract(j, '$.visibility') AS INT) AS visibility,
+       coalesce(CAST(json_extract(j, '$.wind.speed') AS DOUBLE), 0.0) AS wind_speed,
+       CAST(json_extract(j, '$.wind.deg') AS INT) AS wind_direction,
+       coalesce(CAST(json_extract(j, '$.clouds.all') AS INT), 0) AS cloudiness,
+       coalesce(CAST(json_extract(j, '$.rain."1h"') AS DOUBLE), 0.0) AS rain,
+       coalesce(CAST(json_extract(j, '$.snow."1h"') AS DOUBLE), 0.0) AS snow,
+       NOT (CAST(json_extract(j, '$.dt') AS BIGINT)
+            BETWEEN CAST(json_extract(j, '$.sys.sunrise') AS BIGINT)
+                AND CAST(json_extract(j, '$.sys.sunset') AS BIGINT)) AS is_dark,
+       CAST(json_extract(j, '$.dt') AS BIGINT) AS "timestamp"
+FROM {_WEATHER_OK}
+"""
+
+IS_DARK_SQL = f"""
+SELECT fetched_at, CAST(json_extract(j, '$.dt') AS BIGINT) AS dt,
+       CAST(json_extract(j, '$.sys.sunrise') AS BIGINT) AS sunrise,
+       CAST(json_extract(j, '$.sys.sunset') AS BIGINT) AS sunset,
+       NOT (CAST(json_extract(j, '$.dt') AS BIGINT)
+            BETWEEN CAST(json_extract(j, '$.sys.sunrise') AS BIGINT)
+                AND CAST(json_extract(j, '$.sys.sunset') AS BIGINT)) AS is_dark
+FROM {_WEATHER_OK}
+"""

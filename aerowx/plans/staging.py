@@ -131,8 +131,18 @@ def dedup_weather(snapshots: DataFrame) -> DataFrame:
     return keep_first(rows, ["timestamp"], weather_dedup_order())
 
 
+def stage_typed_weather(observations: DataFrame) -> DataFrame:
+    """One row per observation time from already typed observations.
+
+    ``observations`` carries the 12 typed observation columns and
+    ``timestamp`` in epoch seconds.
+    """
+    rows = observations.select("timestamp", *WEATHER_OBSERVATION_FIELDS)
+    kept = keep_first(rows, ["timestamp"], weather_dedup_order())
+    return kept.withColumn("timestamp", epoch_seconds_to_ntz("timestamp")).select(*STAGED_WEATHER_COLUMNS)
+
+
 def stage_weather(snapshots: DataFrame) -> DataFrame:
     """Staged weather: typed numbers, UTC timestamp, one row per observation time."""
     typed = normalize_weather(snapshots.select("timestamp", *WEATHER_OBSERVATION_FIELDS))
-    kept = keep_first(typed, ["timestamp"], weather_dedup_order())
-    return kept.withColumn("timestamp", epoch_seconds_to_ntz("timestamp")).select(*STAGED_WEATHER_COLUMNS)
+    return stage_typed_weather(typed)

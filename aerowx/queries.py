@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.plans import enrichment, history, reports, staging, weather_reports
-from aerowx.sources import tables
+from aerowx.sources import payloads, tables
 
 
 # ---------------------------------------------------------------- staging
@@ -322,3 +322,44 @@ def flight_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive delayed flights in scheduled order per direction."""
     return history.delay_episodes(staged_flights(spark, data_dir))
+
+
+# ---------------------------------------------------------------- payloads
+
+def board_payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity, updated text, direction keys and record count of each board payload."""
+    return payloads.board_shape(tables.board_payloads(spark, data_dir))
+
+
+def rejected_board_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board payloads that cannot be used, each with its first reason."""
+    return payloads.split_board_payloads(tables.board_payloads(spark, data_dir))[1]
+
+
+def board_records_for_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of accepted board payloads filed under the crawl's own date."""
+    accepted = payloads.split_board_payloads(tables.board_payloads(spark, data_dir))[0]
+    return payloads.board_today(accepted)
+
+
+def board_all_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals and departures records of the crawl date in one table."""
+    accepted = payloads.split_board_payloads(tables.board_payloads(spark, data_dir))[0]
+    return payloads.all_movements(accepted)
+
+
+def rejected_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather payloads that cannot be used, each with its first reason."""
+    return payloads.split_weather_payloads(tables.weather_payloads(spark, data_dir))[1]
+
+
+def flattened_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13-field observation of every accepted weather payload."""
+    accepted = payloads.split_weather_payloads(tables.weather_payloads(spark, data_dir))[0]
+    return payloads.flatten_weather(accepted)
+
+
+def weather_payload_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation time, sunrise, sunset and darkness of every accepted payload."""
+    accepted = payloads.split_weather_payloads(tables.weather_payloads(spark, data_dir))[0]
+    return payloads.sun_times(accepted)

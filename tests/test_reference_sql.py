@@ -64,6 +64,13 @@ CASES = [
     (q.crawl_coverage, ref.CRAWL_COVERAGE_SQL),
     (q.flight_data_profile, ref.FLIGHT_DATA_PROFILE_SQL),
     (q.delay_episodes, ref.DELAY_EPISODES_SQL),
+    (q.board_payload_shapes, ref.BOARD_PARSE_SQL),
+    (q.rejected_board_payloads, ref.BOARD_PAYLOAD_REJECTS_SQL),
+    (q.board_records_for_today, ref.BOARD_TODAY_SQL),
+    (q.board_all_movements, ref.BOARD_TODAY_SQL),
+    (q.rejected_weather_payloads, ref.WEATHER_PAYLOAD_REJECTS_SQL),
+    (q.flattened_weather_payloads, ref.WEATHER_FLATTEN_SQL),
+    (q.weather_payload_darkness, ref.IS_DARK_SQL),
 ]
 
 
