@@ -73,15 +73,38 @@ SELECT condition, condition_description, temp, pressure, humidity, visibility, w
 FROM ranked WHERE rn = 1
 """
 
+# Staged weather from already typed observations (doubles, epoch seconds).
+def _staged_typed_weather(source: str) -> str:
+    return f"""
+WITH typed AS (
+  SELECT condition, condition_description, temp, pressure, humidity, visibility, wind_speed,
+         wind_direction, cloudiness, rain, snow, is_dark, "timestamp" AS epoch FROM ({source})
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY epoch
+    ORDER BY condition ASC NULLS LAST, condition_description ASC NULLS LAST, temp ASC NULLS LAST,
+             pressure ASC NULLS LAST, humidity ASC NULLS LAST, visibility ASC NULLS LAST,
+             wind_speed ASC NULLS LAST, wind_direction ASC NULLS LAST, cloudiness ASC NULLS LAST,
+             rain ASC NULLS LAST, snow ASC NULLS LAST, is_dark ASC NULLS LAST) AS rn
+  FROM typed
+)
+SELECT condition, condition_description, temp, pressure, humidity, visibility, wind_speed,
+       wind_direction, cloudiness, rain, snow, is_dark,
+       make_timestamp(epoch * 1000000) AS "timestamp"
+FROM ranked WHERE rn = 1
+"""
+
+
 _WEATHER_COLS = ("w.condition, w.condition_description, w.temp, w.pressure, w.humidity, w.visibility, "
                  "w.wind_speed, w.wind_direction, w.cloudiness, w.rain, w.snow, w.is_dark")
 
 
-def _nearest_sql(flight_filter: str, time_expr: str) -> str:
+def _nearest_sql(flight_filter: str, time_expr: str, flights_sql: str | None = None,
+                 weather_sql: str | None = None) -> str:
     """Brute force: every flight against every observation, closest kept."""
     return f"""
-WITH f AS (SELECT * FROM ({STAGED_FLIGHTS_SQL}) WHERE {flight_filter}),
-w AS (SELECT * FROM ({STAGED_WEATHER_SQL}) WHERE "timestamp" IS NOT NULL),
+WITH f AS (SELECT * FROM ({flights_sql or STAGED_FLIGHTS_SQL}) WHERE {flight_filter}),
+w AS (SELECT * FROM ({weather_sql or STAGED_WEATHER_SQL}) WHERE "timestamp" IS NOT NULL),
 pairs AS (
   SELECT f.*, {_WEATHER_COLS}, w."timestamp" AS weather_timestamp,
          abs(epoch_us({time_expr}) - epoch_us(w."timestamp")) AS dist,
@@ -606,3 +629,48 @@ SELECT fetched_at, CAST(json_extract(j, '$.dt') AS BIGINT) AS dt,
                 AND CAST(json_extract(j, '$.sys.sunset') AS BIGINT)) AS is_dark
 FROM {_WEATHER_OK}
 """
+
+
+# ------------------------------------------------- jobs, sinks and landing
+
+_SNAPSHOT_COLS = ("flightID, badge_id, flightFLT, flightPORT, flightIATA_PORT, flightAIRLINE_NAME, "
+                  "flightARRIVALHALLS, flightBELTS, flightGATE, flightDESKS, flightSCHED_DATE, "
+                  "flightSCHED_TIME, flightSTATUS, flightSTATUS_TIME, flightVIA, direction, source_file, "
+                  "landed_at")
+
+# Written and read back unchanged: the input rows themselves.
+FLIGHT_SNAPSHOTS_SQL = f"SELECT {_SNAPSHOT_COLS} FROM flight_snapshots"
+
+_STAGED_TEXT = ["direction", "flightID", "flightFLT", "flightPORT", "flightIATA_PORT",
+                "flightAIRLINE_NAME", "flightARRIVALHALLS", "flightBELTS", "flightGATE", "flightDESKS",
+                "flightSCHED_DATE", "flightSCHED_TIME", "flightVIA", "flightSTATUS",
+                "flightSTATUS_TIME", "flightSTATUSCLASS"]
+
+
+def _empty_as_null(sql: str, text_cols: list[str]) -> str:
+    return f"SELECT * REPLACE ({', '.join(f'nullif({c}, {chr(39)}{chr(39)}) AS {c}' for c in text_cols)}) FROM ({sql})"
+
+
+# Delimited round trips: equal except that empty text may read back as NULL.
+PIPE_CSV_SQL = _empty_as_null(STAGED_FLIGHTS_SQL, _STAGED_TEXT)
+ENRICHED_CSV_SQL = _empty_as_null(ENRICHED_FLIGHTS_SQL,
+                                  _STAGED_TEXT + ["condition", "condition_description"])
+
+STAGED_ARRIVALS_SQL = f"SELECT * FROM ({STAGED_FLIGHTS_SQL}) WHERE direction = 'arrivals'"
+
+BOARD_SNAPSHOT_LANDING_SQL = f"""
+SELECT direction, date_trunc('minute', fetched_at) AS crawl_minute, count(*) AS records
+FROM ({BOARD_TODAY_SQL}) GROUP BY ALL
+"""
+
+WEATHER_SNAPSHOT_LANDING_SQL = f"""
+SELECT date_trunc('minute', fetched_at) AS poll_minute, count(*) AS observations
+FROM ({WEATHER_FLATTEN_SQL}) GROUP BY ALL
+"""
+
+_BOARD_FLIGHTS = STAGED_FLIGHTS_SQL.replace("FROM flight_snapshots", f"FROM ({BOARD_TODAY_SQL})")
+_PAYLOAD_WEATHER = _staged_typed_weather(WEATHER_FLATTEN_SQL)
+
+# Payloads to the enriched dataset: the same staging and match over payload rows.
+FLIGHT_WEATHER_DATASET_SQL = _nearest_sql("true", "f.flightSCHED_DATETIME", _BOARD_FLIGHTS,
+                                          _PAYLOAD_WEATHER)

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.plans import enrichment, history, reports, staging, weather_reports
-from aerowx.sources import payloads, tables
+from aerowx.plans import enrichment, history, jobs, landing, reports, staging, weather_reports
+from aerowx.session import new_work_dir, table_path
+from aerowx.sources import payloads, sinks, tables
 
 
 # ---------------------------------------------------------------- staging
@@ -363,3 +364,66 @@ def weather_payload_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation time, sunrise, sunset and darkness of every accepted payload."""
     accepted = payloads.split_weather_payloads(tables.weather_payloads(spark, data_dir))[0]
     return payloads.sun_times(accepted)
+
+
+# -------------------------------------------------- jobs, sinks and landing
+
+def flight_weather_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw payloads to the enriched dataset in one job; returns the written table."""
+    out = jobs.flight_weather_dataset_job(spark, table_path(data_dir, "board_payloads"),
+                                          table_path(data_dir, "weather_payloads"),
+                                          new_work_dir(spark, "dataset"))
+    return spark.read.parquet(out["enriched_flights"])
+
+
+def enriched_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched flights written as CSV with a header and read back."""
+    return jobs.export_enriched_csv(spark, enriched_flights(spark, data_dir),
+                                    new_work_dir(spark, "csv"))
+
+
+def pipe_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged flights written as one pipe-separated file and read back."""
+    staged = staged_flights(spark, data_dir)
+    path = new_work_dir(spark, "pipe")
+    sinks.write_delimited(staged, path, sep="|", single_file=True)
+    return sinks.read_delimited(spark, path, staged.schema, sep="|")
+
+
+def parquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight snapshots written as Parquet and read back."""
+    snapshots = tables.flight_snapshots(spark, data_dir)
+    path = new_work_dir(spark, "parquet")
+    sinks.write_parquet(snapshots, path, mode="errorifexists")
+    return tables.read_flight_snapshots(spark, path)
+
+
+def staged_arrivals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals queried by name from the declared external tables."""
+    staged_dir = new_work_dir(spark, "staged")
+    jobs.write_staged_folders(spark, data_dir, staged_dir)
+    names = jobs.declare_staged_tables(spark, staged_dir)
+    return spark.table(names["arrivals"])
+
+
+def board_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land board payloads as JSON-array files; records per direction and minute."""
+    out = jobs.board_landing_job(spark, table_path(data_dir, "board_payloads"),
+                                 new_work_dir(spark, "board-landing"))
+    return landing.board_landing_summary(spark, out["landing"])
+
+
+def weather_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land weather payloads as JSON-array files; observations per poll minute."""
+    out = jobs.weather_landing_job(spark, table_path(data_dir, "weather_payloads"),
+                                   new_work_dir(spark, "weather-landing"))
+    return landing.weather_landing_summary(spark, out["landing"])
+
+
+def compacted_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots compacted into a partitioned log (run twice; the rerun adds nothing)."""
+    log_dir = new_work_dir(spark, "snapshot-log")
+    source = table_path(data_dir, "flight_snapshots")
+    jobs.compaction_job(spark, source, log_dir)
+    jobs.compaction_job(spark, source, log_dir)
+    return landing.read_snapshot_log(spark, log_dir)

@@ -71,3 +71,11 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

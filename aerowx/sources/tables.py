@@ -51,3 +51,8 @@ def weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing_files(spark, table_path(data_dir, "landing_files"))
+
+
+def spark_read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet folder read with a declared schema."""
+    return spark.read.schema(schema).parquet(path)

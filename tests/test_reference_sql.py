@@ -71,6 +71,14 @@ CASES = [
     (q.rejected_weather_payloads, ref.WEATHER_PAYLOAD_REJECTS_SQL),
     (q.flattened_weather_payloads, ref.WEATHER_FLATTEN_SQL),
     (q.weather_payload_darkness, ref.IS_DARK_SQL),
+    (q.flight_weather_dataset, ref.FLIGHT_WEATHER_DATASET_SQL),
+    (q.enriched_csv_export, ref.ENRICHED_CSV_SQL),
+    (q.pipe_csv_round_trip, ref.PIPE_CSV_SQL),
+    (q.parquet_round_trip, ref.FLIGHT_SNAPSHOTS_SQL),
+    (q.staged_arrivals_table, ref.STAGED_ARRIVALS_SQL),
+    (q.board_snapshot_landing, ref.BOARD_SNAPSHOT_LANDING_SQL),
+    (q.weather_snapshot_landing, ref.WEATHER_SNAPSHOT_LANDING_SQL),
+    (q.compacted_snapshot_log, ref.FLIGHT_SNAPSHOTS_SQL),
 ]
 
 
