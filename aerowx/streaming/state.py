@@ -1,0 +1,127 @@
+"""Keyed state maintained by Structured Streaming aggregations.
+
+The newest snapshot of a flight is a pure aggregate: ``max_by`` of the
+whole row under a rank key that encodes the latest-snapshot rule as one
+sortable struct.  Spark keeps one row per key in its fault-tolerant state
+store, merges partial aggregates per micro-batch before the shuffle (so a
+hot key costs no more than any other), and emits the updated keys of every
+micro-batch, which are upserted into a keyed Parquet table.  Nothing is
+dropped for lateness: an older crawl landing after a newer one simply
+loses the comparison.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aerowx.functions.parse import strict_long
+from aerowx.schemas import FLIGHT_RECORD_FIELDS, WEATHER_OBSERVATION_FIELDS
+from aerowx.session import materialize, path_exists
+from aerowx.streaming.incremental import landed_flight_stream, landed_weather_stream
+
+LATEST_STATE_COLUMNS = (["direction", "flightID", "timestamp"]
+                        + [c for c in FLIGHT_RECORD_FIELDS if c not in ("flightID", "badge_id")])
+_TIE_COLUMNS = [c for c in FLIGHT_RECORD_FIELDS if c not in ("flightID", "flightSTATUS_TIME")]
+
+
+def descending_text(c: Column) -> Column:
+    """A string whose ascending order is the descending order of ``c``.
+
+    Each UTF-8 byte's hex digits are complemented and a terminator above
+    every hex digit is appended, so a proper prefix sorts after its
+    extensions, as it must when the order is reversed.
+    """
+    hexed = F.hex(F.encode(c, "UTF-8"))
+    return F.concat(F.translate(hexed, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+
+
+def latest_rank() -> Column:
+    """Rank key whose maximum is the snapshot the latest-snapshot rule keeps."""
+    ts = strict_long("badge_id")
+    parts = [ts.isNotNull(), ts, F.col("flightSTATUS_TIME").isNotNull(), F.col("flightSTATUS_TIME")]
+    for c in _TIE_COLUMNS:
+        parts += [F.col(c).isNotNull(), descending_text(F.col(c))]
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+
+
+def latest_state_aggregate(snapshots: DataFrame) -> DataFrame:
+    """Latest snapshot per (direction, flightID) as an aggregation (batch or stream)."""
+    row = F.struct(strict_long("badge_id").alias("timestamp"),
+                   *[F.col(c) for c in FLIGHT_RECORD_FIELDS if c not in ("flightID", "badge_id")])
+    agg = snapshots.groupBy("direction", "flightID").agg(F.max_by(row, latest_rank()).alias("_row"))
+    return agg.select("direction", "flightID", "_row.*")
+
+
+def weather_rank() -> Column:
+    """Rank key whose minimum is the row the weather dedup rule keeps."""
+    parts = []
+    for c in WEATHER_OBSERVATION_FIELDS:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+
+
+def weather_dedup_aggregate(snapshots: DataFrame) -> DataFrame:
+    """One landed weather row per observation time as an aggregation."""
+    row = F.struct(*[F.col(c) for c in WEATHER_OBSERVATION_FIELDS])
+    agg = snapshots.groupBy("timestamp").agg(F.min_by(row, weather_rank()).alias("_row"))
+    return agg.select("timestamp", "_row.*")
+
+
+def upsert(spark: SparkSession, table_path: str, updates: DataFrame, keys: list[str],
+           partitions: list[str]) -> None:
+    """Replace the rows of ``keys`` present in ``updates`` inside a partitioned table."""
+    updates = materialize(updates, "upsert")
+    if not path_exists(spark, table_path):
+        updates.write.partitionBy(*partitions).parquet(table_path)
+        return
+    current = spark.read.parquet(table_path)
+    touched = updates.select(*partitions).distinct()
+    kept = (current.join(touched, partitions, "left_semi")
+                   .join(updates.select(*keys), keys, "left_anti"))
+    rewritten = materialize(kept.unionByName(updates), "upsert-partitions")
+    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(*partitions).parquet(table_path))
+
+
+def _bucket(col: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def run_latest_flight_state(spark: SparkSession, landing_dir: str, table_path: str,
+                            checkpoint_dir: str, buckets: int = 64,
+                            files_per_batch: int | None = None) -> None:
+    """One run of the latest-state stream: new files in, updated keys upserted."""
+    state = latest_state_aggregate(landed_flight_stream(spark, landing_dir, files_per_batch))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        upsert(spark, table_path, batch.withColumn("key_bucket", _bucket("flightID", buckets)),
+               ["direction", "flightID"], ["direction", "key_bucket"])
+
+    query = (state.writeStream.queryName("latest-flight-state").outputMode("update")
+                  .foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+                  .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def run_weather_dedup(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
+                      files_per_batch: int | None = None) -> None:
+    """One run of the weather dedup stream."""
+    dedup = weather_dedup_aggregate(landed_weather_stream(spark, landing_dir, files_per_batch))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        day = F.floor(F.col("timestamp") / 86_400).cast("long")
+        upsert(spark, table_path, batch.withColumn("obs_day", day), ["timestamp"], ["obs_day"])
+
+    query = (dedup.writeStream.queryName("weather-dedup").outputMode("update")
+                  .foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+                  .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def read_latest_flight_state(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(*LATEST_STATE_COLUMNS)
+
+
+def read_weather_dedup(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select("timestamp", *WEATHER_OBSERVATION_FIELDS)
