@@ -91,8 +91,9 @@ class CellIndex:
         return cls(build_cells(right, right_time, value_cols), value_cols)
 
     def _bucket(self, micros: Column) -> Column:
+        """Bucket of a time, clamped to the buckets holding observations; NULL stays NULL."""
         b = floor_div(micros, self.width)
-        return F.least(F.greatest(b, F.lit(self.b_min)), F.lit(self.b_max))
+        return F.when(micros.isNotNull(), F.least(F.greatest(b, F.lit(self.b_min)), F.lit(self.b_max)))
 
     def exploded(self, mode: str, broadcast_bytes: int) -> DataFrame:
         """Cells copied into every bucket their query interval covers."""

@@ -107,7 +107,8 @@ def _flights_near(flights: DataFrame, weather: DataFrame, changed: DataFrame) ->
     q = ntz_to_micros("flightSCHED_DATETIME")
     probe = flights.withColumn("_q", q).withColumn("_qb", floor_div("_q", DAY_US))
     bounds = ranges.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")).first()
-    probe = probe.withColumn("_qb", F.least(F.greatest("_qb", F.lit(bounds["lo"])), F.lit(bounds["hi"])))
+    probe = probe.withColumn("_qb", F.when(F.col("_q").isNotNull(), F.least(
+        F.greatest("_qb", F.lit(bounds["lo"])), F.lit(bounds["hi"]))))
     hit = ((F.col("_qb") == F.col("_b"))
            & ((F.col("_q") >= F.col("_lo")) | F.col("_open_lo"))
            & ((F.col("_q") <= F.col("_hi")) | F.col("_open_hi")))
