@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.plans import enrichment, history, jobs, landing, reports, staging, weather_reports
+from aerowx.plans import enrichment, history, jobs, landing, models, reports, staging, weather_reports
 from aerowx.session import new_work_dir, table_path
 from aerowx.sources import payloads, sinks, tables
 
@@ -427,3 +427,21 @@ def compacted_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.compaction_job(spark, source, log_dir)
     jobs.compaction_job(spark, source, log_dir)
     return landing.read_snapshot_log(spark, log_dir)
+
+
+# ------------------------------------------------------------------ models
+
+def delay_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay classifier trained on 4/5 of the flights; predictions for all."""
+    return models.delay_classifier(_enriched(spark, data_dir))
+
+
+def delay_minutes_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares effects of the matched weather on delay minutes."""
+    return models.delay_regression(_enriched(spark, data_dir))
+
+
+def weather_regime_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather regimes by k-means and the delay rate of flights in each."""
+    flights, weather = _staged(spark, data_dir)
+    return models.weather_regimes(weather, enrichment.enriched_flights(flights, weather), k=4)
