@@ -59,41 +59,46 @@ def weather_at_actual_time(staged_flights: DataFrame, staged_weather: DataFrame)
                            time_col="flightSTATUS_DATETIME")
 
 
-def _utc_offset_us(utc_wall: Column, zone: str) -> Column:
+def _utc_offset_us(utc_micros: Column, zone: str) -> Column:
     """Offset of ``zone`` from UTC, in microseconds, at a UTC instant."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
-    return ntz_to_micros(local) - ntz_to_micros(utc_wall)
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), micros_to_ntz(utc_micros))
+    return ntz_to_micros(local) - utc_micros
 
 
-def board_time_as_utc(local: Column, board_tz: str) -> Column:
-    """Board wall time in ``board_tz`` converted to UTC wall time.
+def with_board_time_as_utc(df: DataFrame, local_col: str, board_tz: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the board wall time ``local_col`` in ``board_tz`` as UTC wall time.
 
     The two candidate instants use the offsets in force a day before and a
     day after; a candidate is valid when the zone really shows that wall time
     at that instant.  The later valid candidate wins, so a time repeated when
     clocks go back takes its second occurrence.  A time skipped when clocks go
-    forward has no valid candidate and takes the later one, too.
+    forward has no valid candidate and takes the later one, too.  Each step
+    is its own column so the optimiser evaluates every step once.
     """
     day = 86_400_000_000
-    t = ntz_to_micros(local)
-    off_before = _utc_offset_us(micros_to_ntz(t - day), board_tz)
-    off_after = _utc_offset_us(micros_to_ntz(t + day), board_tz)
-    cand_before = t - off_before
-    cand_after = t - off_after
-    ok_before = _utc_offset_us(micros_to_ntz(cand_before), board_tz) == off_before
-    ok_after = _utc_offset_us(micros_to_ntz(cand_after), board_tz) == off_after
-    chosen = (F.when(ok_before & ok_after, F.greatest(cand_before, cand_after))
-                .when(ok_before, cand_before)
-                .when(ok_after, cand_after)
-                .otherwise(F.greatest(cand_before, cand_after)))
-    return F.when(local.isNotNull(), micros_to_ntz(chosen))
+    steps = (df.withColumn("_tz_t", ntz_to_micros(local_col))
+               .withColumn("_tz_off_a", _utc_offset_us(F.col("_tz_t") - day, board_tz))
+               .withColumn("_tz_off_b", _utc_offset_us(F.col("_tz_t") + day, board_tz))
+               .withColumn("_tz_a", F.col("_tz_t") - F.col("_tz_off_a"))
+               .withColumn("_tz_b", F.col("_tz_t") - F.col("_tz_off_b"))
+               .withColumn("_tz_ok_a", _utc_offset_us(F.col("_tz_a"), board_tz) == F.col("_tz_off_a"))
+               .withColumn("_tz_ok_b", _utc_offset_us(F.col("_tz_b"), board_tz) == F.col("_tz_off_b")))
+    a, b = F.col("_tz_a"), F.col("_tz_b")
+    chosen = (F.when(F.col("_tz_ok_a") & F.col("_tz_ok_b"), F.greatest(a, b))
+               .when(F.col("_tz_ok_a"), a)
+               .when(F.col("_tz_ok_b"), b)
+               .otherwise(F.greatest(a, b)))
+    out = steps.withColumn(out_col, F.when(F.col("_tz_t").isNotNull(), micros_to_ntz(chosen)))
+    return out.drop("_tz_t", "_tz_off_a", "_tz_off_b", "_tz_a", "_tz_b", "_tz_ok_a", "_tz_ok_b")
 
 
 def board_timezone_alignment(staged_flights: DataFrame, staged_weather: DataFrame,
                              board_tz: str = "Europe/Berlin") -> DataFrame:
     """Nearest observation to the scheduled time read as ``board_tz`` wall time."""
-    utc_sched = board_time_as_utc(F.col("flightSCHED_DATETIME"), board_tz)
-    return nearest_weather(staged_flights, weather_index(staged_weather), time_col=utc_sched)
+    flights = with_board_time_as_utc(staged_flights.select(*STAGED_FLIGHT_COLUMNS),
+                                     "flightSCHED_DATETIME", board_tz, "_sched_utc")
+    out = attach_by_time(flights, weather_index(staged_weather), "_sched_utc", mode="nearest")
+    return out.select(*ENRICHED_COLUMNS)
 
 
 def weather_asof_backward(staged_flights: DataFrame, staged_weather: DataFrame) -> DataFrame:
