@@ -141,20 +141,24 @@ def compaction_job(spark: SparkSession, input_path: str, log_dir: str) -> None:
 
 
 def board_landing_job(spark: SparkSession, board_path: str, output_dir: str,
-                      mode: str = "overwrite") -> dict[str, str]:
-    """Board payloads to landed snapshot files; rejected payloads to quarantine."""
+                      mode: str = "overwrite") -> tuple[dict[str, str], DataFrame]:
+    """Board payloads to landed snapshot files; rejected payloads to quarantine.
+
+    Returns the output folders and the summary of the written files.
+    """
     out = {"quarantine": _join(output_dir, "quarantine"), "landing": _join(output_dir, "landing")}
     accepted, rejected = payloads.split_board_payloads(tables.read_payloads(spark, board_path))
     sinks.write_parquet(rejected, out["quarantine"], mode=mode)
-    landing.land_board_snapshots(accepted, out["landing"], mode=mode)
-    return out
+    return out, landing.land_board_snapshots(accepted, out["landing"], mode=mode)
 
 
 def weather_landing_job(spark: SparkSession, weather_path: str, output_dir: str,
-                        mode: str = "overwrite") -> dict[str, str]:
-    """Weather payloads to landed observation files; rejected payloads to quarantine."""
+                        mode: str = "overwrite") -> tuple[dict[str, str], DataFrame]:
+    """Weather payloads to landed observation files; rejected payloads to quarantine.
+
+    Returns the output folders and the summary of the written files.
+    """
     out = {"quarantine": _join(output_dir, "quarantine"), "landing": _join(output_dir, "landing")}
     accepted, rejected = payloads.split_weather_payloads(tables.read_payloads(spark, weather_path))
     sinks.write_parquet(rejected, out["quarantine"], mode=mode)
-    landing.land_weather_snapshots(accepted, out["landing"], mode=mode)
-    return out
+    return out, landing.land_weather_snapshots(accepted, out["landing"], mode=mode)

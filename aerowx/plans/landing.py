@@ -41,8 +41,11 @@ def _truncate_minute(ts: str) -> F.Column:
     return micros_to_ntz(floor_div(ntz_to_micros(ts), MINUTE_US) * MINUTE_US)
 
 
-def land_board_snapshots(accepted_board: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """One JSON array file of the crawl date's records per direction and crawl minute."""
+def land_board_snapshots(accepted_board: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """One JSON array file of the crawl date's records per direction and crawl minute.
+
+    Returns the written files' summary: direction, crawl_minute, records.
+    """
     records = payloads.board_today(accepted_board).withColumn("_minute", _truncate_minute("fetched_at"))
     record_json = F.to_json(F.struct(*[F.col(c) for c in FLIGHT_RECORD_FIELDS]))
     rows = records.select("direction", *_minute_folders(F.col("_minute")), "fetched_at",
@@ -50,6 +53,8 @@ def land_board_snapshots(accepted_board: DataFrame, out_dir: str, mode: str = "e
     sinks.write_json_arrays(rows, out_dir, ["direction", "year", "month", "day", "minute"],
                             [F.col("fetched_at"), *[F.col(c).asc_nulls_first() for c in FLIGHT_RECORD_FIELDS]],
                             mode=mode)
+    return (records.groupBy("direction", F.col("_minute").alias("crawl_minute"))
+                   .agg(F.count(F.lit(1)).alias("records")))
 
 
 WEATHER_LANDED_SCHEMA = T.StructType([
@@ -63,8 +68,11 @@ WEATHER_LANDED_SCHEMA = T.StructType([
 ])
 
 
-def land_weather_snapshots(accepted_weather: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """One JSON array file of flattened observations per poll minute."""
+def land_weather_snapshots(accepted_weather: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """One JSON array file of flattened observations per poll minute.
+
+    Returns the written files' summary: poll_minute, observations.
+    """
     flat = payloads.flatten_weather(accepted_weather).withColumn("_minute", _truncate_minute("fetched_at"))
     fields = WEATHER_LANDED_SCHEMA.fieldNames()
     obs_json = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
@@ -72,6 +80,7 @@ def land_weather_snapshots(accepted_weather: DataFrame, out_dir: str, mode: str
     sinks.write_json_arrays(rows, out_dir, ["year", "month", "day", "minute"],
                             [F.col("fetched_at"), *[F.col(c).asc_nulls_first() for c in fields]],
                             mode=mode)
+    return flat.groupBy(F.col("_minute").alias("poll_minute")).agg(F.count(F.lit(1)).alias("observations"))
 
 
 def _folder_minute(path: F.Column) -> tuple[F.Column, F.Column]:

@@ -408,16 +408,16 @@ def staged_arrivals_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land board payloads as JSON-array files; records per direction and minute."""
-    out = jobs.board_landing_job(spark, table_path(data_dir, "board_payloads"),
-                                 new_work_dir(spark, "board-landing"))
-    return landing.board_landing_summary(spark, out["landing"])
+    _, summary = jobs.board_landing_job(spark, table_path(data_dir, "board_payloads"),
+                                        new_work_dir(spark, "board-landing"))
+    return summary
 
 
 def weather_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land weather payloads as JSON-array files; observations per poll minute."""
-    out = jobs.weather_landing_job(spark, table_path(data_dir, "weather_payloads"),
-                                   new_work_dir(spark, "weather-landing"))
-    return landing.weather_landing_summary(spark, out["landing"])
+    _, summary = jobs.weather_landing_job(spark, table_path(data_dir, "weather_payloads"),
+                                          new_work_dir(spark, "weather-landing"))
+    return summary
 
 
 def compacted_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,11 @@ def write_json_arrays(df: DataFrame, path: str, group_cols: Sequence[str], order
     """
     groups = list(group_cols)
     w = Window.partitionBy(*groups).orderBy(*order_cols)
-    lines = (df.repartition(*groups)
+    # Every group is a file, so tasks are sized by file count, not bytes: an
+    # explicit partition count keeps adaptive execution from packing the many
+    # small groups into one task that would write all files one by one.
+    tasks = df.sparkSession.sparkContext.defaultParallelism * 4
+    lines = (df.repartition(tasks, *groups)
                .withColumn("_pos", F.row_number().over(w))
                .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
     text = F.concat(F.when(F.col("_pos") == 1, F.lit("[")).otherwise(F.lit(",")),
