@@ -1,17 +1,14 @@
-"""Keyed upserts into staged tables stored as partitioned Parquet.
-
-A staged store is a Parquet folder partitioned so that each key lives in
-exactly one partition: flights by ``direction`` and a hash bucket of
-``flightID``, weather by observation date.  A merge ranks, per touched key,
-the stored row against the incoming candidates with the same rule the full
-rebuild uses, keeps the stored row on a tie, and rewrites only the
-partitions that hold a changed key (dynamic partition overwrite).  Untouched
-partitions keep their files, and a batch that changes nothing writes
-nothing, so merging the same batch again is a no-op.
-
-The rewritten partitions are first materialised to shared storage, which
-cuts the lineage from the store being replaced and lets a failed job be
-rerun safely.
+"""Keyed upserts of newly landed snapshots into staged tables.
+
+The staged tables are :class:`aerowx.operators.upsert.KeyedStore` folders:
+flights keyed by ``(direction, flightID)`` with the scheduled date as home
+partition, weather keyed by observation time with its date as home.  A
+merge ranks, per incoming key, the stored row against the incoming
+candidates with the rule the full rebuild uses, keeps the stored row on a
+tie, and rewrites only the home partitions of keys whose row changed.  A
+batch that changes nothing writes nothing, so merging the same batch again
+is a no-op, and the staged table always equals a full rebuild over
+everything merged so far.
 """
 
 from __future__ import annotations
@@ -19,116 +16,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.functions.timefn import floor_div, ntz_to_micros
 from aerowx.operators.dedup import asc_last, keep_first
+from aerowx.operators.upsert import HOME, KeyedStore
 from aerowx.plans import staging
 from aerowx.schemas import STAGED_FLIGHT_COLUMNS, STAGED_WEATHER_COLUMNS
-from aerowx.session import materialize, path_exists
+from aerowx.session import materialize
 
-DEFAULT_KEY_BUCKETS = 64
-FLIGHT_PARTITIONS = ["direction", "key_bucket"]
-WEATHER_PARTITIONS = ["obs_day"]
+FLIGHT_KEY = ["direction", "flightID"]
 
 
-def _write_partitions(df: DataFrame, path: str, partitions: list[str], first: bool) -> None:
-    writer = df.write.partitionBy(*partitions)
-    if first:
-        writer.mode("errorifexists").parquet(path)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def flight_store(spark: SparkSession, path: str) -> KeyedStore:
+    return KeyedStore(spark, path, FLIGHT_KEY)
 
 
-# ------------------------------------------------------------------ flights
+def weather_store(spark: SparkSession, path: str) -> KeyedStore:
+    return KeyedStore(spark, path, ["timestamp"])
 
-def flight_store_rows(snapshots: DataFrame, buckets: int) -> DataFrame:
-    """Latest snapshot per flight, in store layout (staged columns, badge_id, bucket)."""
+
+def flight_store_rows(snapshots: DataFrame) -> DataFrame:
+    """Latest snapshot per flight as a staged row, with ``badge_id`` for exact ties."""
     latest = staging.latest_snapshots(snapshots)
     staged = staging.add_flight_times(latest.withColumn("flightSTATUSCLASS", F.lit(None).cast("string")))
-    bucket = F.pmod(F.xxhash64("flightID"), F.lit(buckets)).cast("int")
-    return staged.select(*STAGED_FLIGHT_COLUMNS, "badge_id", bucket.alias("key_bucket"))
-
-
-def read_flight_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def staged_from_flight_store(store: DataFrame) -> DataFrame:
-    return store.select(*STAGED_FLIGHT_COLUMNS)
-
-
-def merge_flights(spark: SparkSession, store_path: str, batch: DataFrame,
-                  buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame | None:
-    """Upsert a batch of raw snapshots into the flight store.
-
-    Returns the changed store rows (materialised), or None when nothing changed.
-
-    A flight absent from the store is inserted; a stored flight is replaced
-    when the batch holds a snapshot the latest-snapshot rule ranks above the
-    stored one.
-    """
-    candidates = flight_store_rows(batch, buckets)
-    if not path_exists(spark, store_path):
-        candidates = materialize(candidates, "flight-store-init")
-        _write_partitions(candidates, store_path, FLIGHT_PARTITIONS, first=True)
-        return candidates
-
-    store = read_flight_store(spark, store_path)
-    keys = ["direction", "flightID"]
-    current = store.join(candidates.select(*keys), keys, "left_semi").withColumn("_src", F.lit(0))
-    ranked = current.unionByName(candidates.withColumn("_src", F.lit(1)))
-    order = staging.latest_snapshot_order() + [F.col("_src").asc()]
-    winners = keep_first(ranked, keys, order)
-    changed = materialize(winners.filter(F.col("_src") == 1).drop("_src"), "flight-changes")
+    return staged.select(*STAGED_FLIGHT_COLUMNS, "badge_id")
+
+
+def _merge(store: KeyedStore, candidates: DataFrame, order, new_home) -> DataFrame | None:
+    if not store.exists():
+        rows = materialize(candidates, "store-init")
+        store.apply(rows.withColumn(HOME, F.coalesce(new_home.cast("string"), F.lit("none"))))
+        return rows
+    current, homes = store.current(candidates)
+    ranked = (current.drop(HOME).withColumn("_src", F.lit(0))
+                     .unionByName(candidates.withColumn("_src", F.lit(1))))
+    winners = keep_first(ranked, store.keys, order + [F.col("_src").asc()])
+    changed = materialize(winners.filter(F.col("_src") == 1).drop("_src"), "store-merge")
     if changed.isEmpty():
         return None
-    touched = changed.select(*FLIGHT_PARTITIONS).distinct()
-    kept = (store.join(touched, FLIGHT_PARTITIONS, "left_semi")
-                 .join(changed.select(*keys), keys, "left_anti"))
-    rewritten = materialize(kept.unionByName(changed), "flight-partitions")
-    _write_partitions(rewritten, store_path, FLIGHT_PARTITIONS, first=False)
+    store.apply(store.assign_homes(changed, new_home, homes))
     return changed
 
 
-# ------------------------------------------------------------------ weather
+def merge_flights(spark: SparkSession, store_path: str, batch: DataFrame) -> DataFrame | None:
+    """Upsert raw snapshots into the staged flight store.
 
-def weather_store_rows(typed_observations: DataFrame) -> DataFrame:
-    """One typed row per observation time in store layout (with ``obs_day``)."""
-    staged = staging.stage_typed_weather(typed_observations)
-    day = floor_div(ntz_to_micros("timestamp"), 86_400_000_000).cast("int")
-    return staged.withColumn("obs_day", day)
+    A flight absent from the store is inserted; a stored flight is replaced
+    when the batch holds a snapshot the latest-snapshot rule ranks above the
+    stored one.  Returns the changed rows, or None when nothing changed.
+    """
+    return _merge(flight_store(spark, store_path), flight_store_rows(batch),
+                  staging.latest_snapshot_order(), F.col("flightSCHED_DATE"))
 
 
 def merge_weather(spark: SparkSession, store_path: str, typed_observations: DataFrame) -> DataFrame | None:
-    """Upsert typed observations into the weather store.
-
-    Returns the changed store rows (materialised), or None when nothing changed.
+    """Upsert typed observations into the staged weather store.
 
     A new observation time is inserted; an existing one keeps whichever row
     the staging tie rule ranks first among the stored row and the batch rows.
+    Returns the changed rows, or None when nothing changed.
     """
-    candidates = weather_store_rows(typed_observations)
-    if not path_exists(spark, store_path):
-        candidates = materialize(candidates, "weather-store-init")
-        _write_partitions(candidates, store_path, WEATHER_PARTITIONS, first=True)
-        return candidates
-
-    store = spark.read.parquet(store_path)
-    current = store.join(candidates.select("timestamp"), ["timestamp"], "left_semi")
-    ranked = current.withColumn("_src", F.lit(0)).unionByName(candidates.withColumn("_src", F.lit(1)))
-    order = [asc_last(c) for c in STAGED_WEATHER_COLUMNS[:-1]] + [F.col("_src").asc()]
-    winners = keep_first(ranked, ["timestamp"], order)
-    changed = materialize(winners.filter(F.col("_src") == 1).drop("_src"), "weather-changes")
-    if changed.isEmpty():
-        return None
-    touched = changed.select(*WEATHER_PARTITIONS).distinct()
-    kept = (store.join(touched, WEATHER_PARTITIONS, "left_semi")
-                 .join(changed.select("timestamp"), ["timestamp"], "left_anti"))
-    rewritten = materialize(kept.unionByName(changed), "weather-partitions")
-    _write_partitions(rewritten, store_path, WEATHER_PARTITIONS, first=False)
-    return changed
+    candidates = staging.stage_typed_weather(typed_observations)
+    order = [asc_last(c) for c in STAGED_WEATHER_COLUMNS[:-1]]
+    return _merge(weather_store(spark, store_path), candidates, order,
+                  F.to_date("timestamp").cast("string"))
 
 
-def staged_from_weather_store(store: DataFrame) -> DataFrame:
-    return store.select(*STAGED_WEATHER_COLUMNS)
+def staged_flights(spark: SparkSession, store_path: str) -> DataFrame:
+    return flight_store(spark, store_path).read().select(*STAGED_FLIGHT_COLUMNS)
 
 
+def staged_weather(spark: SparkSession, store_path: str) -> DataFrame:
+    return weather_store(spark, store_path).read().select(*STAGED_WEATHER_COLUMNS)

@@ -25,10 +25,11 @@ from aerowx.functions.timefn import floor_div, micros_to_ntz, ntz_to_micros
 from aerowx.operators.nearest import CellIndex
 from aerowx.operators.sequence import with_neighbors
 from aerowx.plans import enrichment, merge, staging
-from aerowx.schemas import ENRICHED_COLUMNS, WEATHER_VALUE_COLUMNS
+from aerowx.operators.upsert import HOME, KeyedStore
+from aerowx.schemas import ENRICHED_COLUMNS, STAGED_FLIGHT_COLUMNS, WEATHER_VALUE_COLUMNS
 from aerowx.session import materialize, path_exists
 from aerowx.streaming.incremental import landed_flight_stream, landed_weather_stream
-from aerowx.streaming.state import _bucket, latest_state_aggregate, upsert
+from aerowx.streaming.state import latest_state_aggregate, latest_state_store
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
@@ -45,26 +46,25 @@ def _hourly_contribution(state: DataFrame, sign: int) -> DataFrame:
                           (F.col("flightIS_DELAYED").cast("long") * sign).alias("delayed")))
 
 
-def run_hourly_delays(spark: SparkSession, landing_dir: str, work_dir: str, buckets: int = 64,
+def run_hourly_delays(spark: SparkSession, landing_dir: str, work_dir: str,
                       files_per_batch: int | None = None) -> None:
     """One run of the hourly delay stream under ``work_dir``."""
-    state_path, delta_dir = f"{work_dir}/state", f"{work_dir}/deltas"
-    keys = ["direction", "flightID"]
+    delta_dir = f"{work_dir}/deltas"
+    store = latest_state_store(spark, f"{work_dir}/state")
     state = latest_state_aggregate(landed_flight_stream(spark, landing_dir, files_per_batch))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        updates = materialize(batch.withColumn("key_bucket", _bucket("flightID", buckets)), "state-updates")
+        updates = materialize(batch, "state-updates")
         delta_path = f"{delta_dir}/epoch={epoch_id}"
         if not path_exists(spark, f"{delta_path}/_SUCCESS"):
-            parts = [_hourly_contribution(updates, +1)]
-            if path_exists(spark, state_path):
-                previous = spark.read.parquet(state_path).join(updates.select(*keys), keys, "left_semi")
-                parts.append(_hourly_contribution(previous, -1))
-            delta = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            delta = _hourly_contribution(updates, +1)
+            if store.exists():
+                previous, _ = store.current(updates)
+                delta = delta.unionByName(_hourly_contribution(previous.drop(HOME), -1))
             (delta.groupBy("direction", "window_start")
                   .agg(F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"))
                   .write.mode("overwrite").parquet(delta_path))
-        upsert(spark, state_path, updates, keys, ["direction", "key_bucket"])
+        store.upsert(updates, F.col("flightSCHED_DATE"))
 
     query = (state.writeStream.queryName("hourly-delays").outputMode("update")
                   .foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -82,13 +82,8 @@ def hourly_delays(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- enriched dataset
 
-def _flight_rows(store_rows: DataFrame) -> DataFrame:
-    return merge.staged_from_flight_store(store_rows)
-
-
-def _upsert_enriched(spark: SparkSession, path: str, enriched: DataFrame, buckets: int) -> None:
-    upsert(spark, path, enriched.withColumn("key_bucket", _bucket("flightID", buckets)),
-           ["direction", "flightID"], ["direction", "key_bucket"])
+def _enriched_store(spark: SparkSession, work_dir: str) -> KeyedStore:
+    return KeyedStore(spark, f"{work_dir}/enriched", ["direction", "flightID"])
 
 
 def _flights_near(flights: DataFrame, weather: DataFrame, changed: DataFrame) -> DataFrame:
@@ -116,30 +111,31 @@ def _flights_near(flights: DataFrame, weather: DataFrame, changed: DataFrame) ->
 
 
 def run_enriched(spark: SparkSession, flight_landing: str, weather_landing: str, work_dir: str,
-                 buckets: int = 64, files_per_batch: int | None = None) -> None:
+                 files_per_batch: int | None = None) -> None:
     """One run of the enriched-dataset streams (weather first, then flights)."""
     flight_store, weather_store = f"{work_dir}/flights", f"{work_dir}/weather"
-    enriched_path = f"{work_dir}/enriched"
+    out = _enriched_store(spark, work_dir)
+
+    def index() -> CellIndex:
+        weather = merge.staged_weather(spark, weather_store)
+        return CellIndex.of(weather, "timestamp", WEATHER_VALUE_COLUMNS)
 
     def weather_batch(batch: DataFrame, epoch_id: int) -> None:
-        was_empty = not path_exists(spark, weather_store)
+        was_empty = not merge.weather_store(spark, weather_store).exists()
         changed = merge.merge_weather(spark, weather_store, staging.normalize_weather(batch))
-        if changed is None or not path_exists(spark, flight_store):
+        if changed is None or not merge.flight_store(spark, flight_store).exists():
             return
-        weather = merge.staged_from_weather_store(spark.read.parquet(weather_store))
-        flights = _flight_rows(merge.read_flight_store(spark, flight_store))
-        affected = flights if was_empty else _flights_near(flights, weather, changed)
-        index = CellIndex.of(weather, "timestamp", WEATHER_VALUE_COLUMNS)
-        _upsert_enriched(spark, enriched_path, enrichment.nearest_weather(affected, index), buckets)
+        flights = merge.staged_flights(spark, flight_store)
+        affected = flights if was_empty else _flights_near(
+            flights, merge.staged_weather(spark, weather_store), changed)
+        out.upsert(enrichment.nearest_weather(affected, index()), F.col("flightSCHED_DATE"))
 
     def flight_batch(batch: DataFrame, epoch_id: int) -> None:
-        changed = merge.merge_flights(spark, flight_store, batch, buckets)
-        if changed is None or not path_exists(spark, weather_store):
+        changed = merge.merge_flights(spark, flight_store, batch)
+        if changed is None or not merge.weather_store(spark, weather_store).exists():
             return
-        weather = merge.staged_from_weather_store(spark.read.parquet(weather_store))
-        index = CellIndex.of(weather, "timestamp", WEATHER_VALUE_COLUMNS)
-        _upsert_enriched(spark, enriched_path, enrichment.nearest_weather(_flight_rows(changed), index),
-                         buckets)
+        out.upsert(enrichment.nearest_weather(changed.select(*STAGED_FLIGHT_COLUMNS), index()),
+                   F.col("flightSCHED_DATE"))
 
     for stream, handler, name in [
             (landed_weather_stream(spark, weather_landing, files_per_batch), weather_batch, "weather"),
@@ -152,4 +148,4 @@ def run_enriched(spark: SparkSession, flight_landing: str, weather_landing: str,
 
 def enriched(spark: SparkSession, work_dir: str) -> DataFrame:
     """The enriched dataset after the runs so far."""
-    return spark.read.parquet(f"{work_dir}/enriched").select(*ENRICHED_COLUMNS)
+    return _enriched_store(spark, work_dir).read().select(*ENRICHED_COLUMNS)

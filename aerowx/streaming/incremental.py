@@ -45,10 +45,10 @@ def landed_weather_stream(spark: SparkSession, landing_dir: str, files_per_batch
 
 
 def run_flight_staging(spark: SparkSession, landing_dir: str, store_path: str, checkpoint_dir: str,
-                       buckets: int = merge.DEFAULT_KEY_BUCKETS, files_per_batch: int | None = None) -> None:
+                       files_per_batch: int | None = None) -> None:
     """One run: merge every newly landed flight snapshot file into the store."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge.merge_flights(spark, store_path, batch, buckets)
+        merge.merge_flights(spark, store_path, batch)
 
     _run(landed_flight_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir,
          "incremental-flight-staging")
@@ -66,9 +66,9 @@ def run_weather_staging(spark: SparkSession, landing_dir: str, store_path: str,
 
 def staged_flights(spark: SparkSession, store_path: str) -> DataFrame:
     """The staged flights table after the runs so far."""
-    return merge.staged_from_flight_store(merge.read_flight_store(spark, store_path))
+    return merge.staged_flights(spark, store_path)
 
 
 def staged_weather(spark: SparkSession, store_path: str) -> DataFrame:
     """The staged weather table after the runs so far."""
-    return merge.staged_from_weather_store(spark.read.parquet(store_path))
+    return merge.staged_weather(spark, store_path)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from aerowx.functions.parse import strict_long
 from aerowx.schemas import FLIGHT_RECORD_FIELDS, WEATHER_OBSERVATION_FIELDS
-from aerowx.session import materialize, path_exists
+from aerowx.functions.timefn import epoch_seconds_to_ntz
+from aerowx.operators.upsert import KeyedStore
 from aerowx.streaming.incremental import landed_flight_stream, landed_weather_stream
 
 LATEST_STATE_COLUMNS = (["direction", "flightID", "timestamp"]
@@ -68,35 +69,18 @@ def weather_dedup_aggregate(snapshots: DataFrame) -> DataFrame:
     return agg.select("timestamp", "_row.*")
 
 
-def upsert(spark: SparkSession, table_path: str, updates: DataFrame, keys: list[str],
-           partitions: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` inside a partitioned table."""
-    updates = materialize(updates, "upsert")
-    if not path_exists(spark, table_path):
-        updates.write.partitionBy(*partitions).parquet(table_path)
-        return
-    current = spark.read.parquet(table_path)
-    touched = updates.select(*partitions).distinct()
-    kept = (current.join(touched, partitions, "left_semi")
-                   .join(updates.select(*keys), keys, "left_anti"))
-    rewritten = materialize(kept.unionByName(updates), "upsert-partitions")
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partitions).parquet(table_path))
-
-
-def _bucket(col: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+def latest_state_store(spark: SparkSession, table_path: str) -> KeyedStore:
+    return KeyedStore(spark, table_path, ["direction", "flightID"])
 
 
 def run_latest_flight_state(spark: SparkSession, landing_dir: str, table_path: str,
-                            checkpoint_dir: str, buckets: int = 64,
-                            files_per_batch: int | None = None) -> None:
+                            checkpoint_dir: str, files_per_batch: int | None = None) -> None:
     """One run of the latest-state stream: new files in, updated keys upserted."""
     state = latest_state_aggregate(landed_flight_stream(spark, landing_dir, files_per_batch))
+    store = latest_state_store(spark, table_path)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        upsert(spark, table_path, batch.withColumn("key_bucket", _bucket("flightID", buckets)),
-               ["direction", "flightID"], ["direction", "key_bucket"])
+        store.upsert(batch, F.col("flightSCHED_DATE"))
 
     query = (state.writeStream.queryName("latest-flight-state").outputMode("update")
                   .foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
@@ -108,10 +92,10 @@ def run_weather_dedup(spark: SparkSession, landing_dir: str, table_path: str, ch
                       files_per_batch: int | None = None) -> None:
     """One run of the weather dedup stream."""
     dedup = weather_dedup_aggregate(landed_weather_stream(spark, landing_dir, files_per_batch))
+    store = KeyedStore(spark, table_path, ["timestamp"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        day = F.floor(F.col("timestamp") / 86_400).cast("long")
-        upsert(spark, table_path, batch.withColumn("obs_day", day), ["timestamp"], ["obs_day"])
+        store.upsert(batch, F.to_date(epoch_seconds_to_ntz("timestamp")))
 
     query = (dedup.writeStream.queryName("weather-dedup").outputMode("update")
                   .foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
