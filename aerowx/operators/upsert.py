@@ -54,7 +54,7 @@ class KeyedStore:
         if not self.exists():
             empty = keys_df.limit(0)
             return empty, empty.select(*self.keys).withColumn(HOME, F.lit(None).cast("string"))
-        homes = materialize(self.homes_of(keys_df), "store-homes")
+        homes = self.homes_of(keys_df)
         touched = [r[HOME] for r in homes.select(HOME).distinct().collect()]
         rows = self.rows_in(touched).join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
         return rows, homes
@@ -67,9 +67,14 @@ class KeyedStore:
                        .withColumn(HOME, F.coalesce(F.col("_stored_home"), fresh))
                        .drop("_stored_home"))
 
-    def apply(self, changed: DataFrame) -> None:
-        """Write ``changed`` rows (with ``home``) over their stored versions."""
-        changed = materialize(changed, "store-changes")
+    def apply(self, changed: DataFrame, materialized: bool = False) -> None:
+        """Write ``changed`` rows (with ``home``) over their stored versions.
+
+        ``changed`` must not depend on the partitions it replaces unless it is
+        already ``materialized``.
+        """
+        if not materialized:
+            changed = materialize(changed, "store-changes")
         if not self.exists():
             changed.write.partitionBy(HOME).parquet(self.path)
             return

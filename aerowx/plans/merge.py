@@ -42,18 +42,20 @@ def flight_store_rows(snapshots: DataFrame) -> DataFrame:
 
 def _merge(store: KeyedStore, candidates: DataFrame, order, new_home) -> DataFrame | None:
     if not store.exists():
-        rows = materialize(candidates, "store-init")
-        store.apply(rows.withColumn(HOME, F.coalesce(new_home.cast("string"), F.lit("none"))))
-        return rows
+        rows = materialize(candidates.withColumn(HOME, F.coalesce(new_home.cast("string"), F.lit("none"))),
+                           "store-init")
+        store.apply(rows, materialized=True)
+        return rows.drop(HOME)
     current, homes = store.current(candidates)
     ranked = (current.drop(HOME).withColumn("_src", F.lit(0))
                      .unionByName(candidates.withColumn("_src", F.lit(1))))
     winners = keep_first(ranked, store.keys, order + [F.col("_src").asc()])
-    changed = materialize(winners.filter(F.col("_src") == 1).drop("_src"), "store-merge")
+    changed = materialize(store.assign_homes(winners.filter(F.col("_src") == 1).drop("_src"),
+                                             new_home, homes), "store-merge")
     if changed.isEmpty():
         return None
-    store.apply(store.assign_homes(changed, new_home, homes))
-    return changed
+    store.apply(changed, materialized=True)
+    return changed.drop(HOME)
 
 
 def merge_flights(spark: SparkSession, store_path: str, batch: DataFrame) -> DataFrame | None:
