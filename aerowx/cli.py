@@ -1,4 +1,4 @@
-"""Command line for the submitted jobs: ``spark-submit -m aerowx.cli <job> ...``.
+"""Command line for the submitted jobs: ``spark-submit aerowx/cli.py <job> ...``.
 
 Each job reads its input locations and writes its output locations; see
 :mod:`aerowx.plans.jobs` and :mod:`aerowx.streaming`.

@@ -22,6 +22,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _value(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_value(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if pd.api.types.is_scalar(v) and pd.isna(v):
         return None
     if isinstance(v, (bool,)):
