@@ -54,15 +54,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Cut the lineage of ``df`` by writing it to shared storage.
+    """Cut the lineage of ``df`` by writing it as a Parquet table to shared storage.
 
-    Uses ``DataFrame.checkpoint`` when the context has a checkpoint folder,
-    otherwise writes Parquet under the work root and reads it back.  Either
-    way the result survives the loss of executors, unlike a local checkpoint.
+    The table goes under the work root (the checkpoint folder when one is
+    set) and is read back, so later plans start from it, see its real size,
+    and survive the loss of executors, unlike a local checkpoint.  Unlike an
+    RDD checkpoint, the plan is computed once.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
