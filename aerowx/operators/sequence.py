@@ -131,3 +131,40 @@ def positions(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence
     out = data.join(counts.select(*part, "_bucket", "_offset"), on=[*part, "_bucket"])
     return (out.withColumn(out_col, (F.col("_offset") + F.col("_local_pos")).cast("long"))
                .drop("_bucket", "_local_pos", "_offset"))
+
+
+def balanced_bucket(df: DataFrame, order_cols: Sequence[str], buckets: int = 256,
+                    sample_rows: int = 20_000, seed: int = 17) -> Column:
+    """A bucket column, monotone along ``order_cols``, with about equal rows per bucket.
+
+    Boundaries are quantiles of a seeded sample of the order key, so even a
+    single order value held by a large share of the rows is split across
+    buckets (the trailing order columns break the tie).  The boundary list is
+    bounded by ``buckets``; the expression is deterministic, so every branch
+    of a plan computes the same bucket for a row.  ``order_cols`` must not be
+    NULL.
+    """
+    key = F.struct(*[F.col(c) for c in order_cols])
+    total = df.count()
+    if total == 0:
+        return F.lit(0)
+    fraction = min(1.0, sample_rows / total)
+    sample = sorted(tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed).collect())
+    if not sample:
+        return F.lit(0)
+    step = max(1, len(sample) // buckets)
+    bounds = sorted(set(sample[i] for i in range(step, len(sample), step)))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    literals = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order_cols, b)])
+                for b in bounds]
+
+    # Binary search over the sorted boundaries: the bucket is the number of
+    # boundaries at or below the key; each row makes about log2(buckets)
+    # comparisons and the expression stays shallow.
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= literals[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(literals))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from aerowx.functions.parse import CLOCK_HH_MM
 from aerowx.functions.timefn import epoch_seconds_to_ntz, floor_div, ntz_to_micros
 from aerowx.operators.dedup import keep_first
-from aerowx.operators.sequence import label_runs, with_neighbors
+from aerowx.operators.sequence import balanced_bucket, label_runs, with_neighbors
+from aerowx.session import materialize
 from aerowx.plans.staging import FLIGHT_KEY, latest_snapshot_order, with_timestamp
 from aerowx.schemas import FLIGHT_RECORD_FIELDS
 
@@ -160,7 +161,10 @@ def delay_episodes(staged: DataFrame) -> DataFrame:
                    .select("direction", "flightID", "flightSCHED_DATETIME", "flightIS_DELAYED",
                            "flightDIFF_TIME")
                    .withColumn("_t", ntz_to_micros("flightSCHED_DATETIME")))
-    bucket = floor_div("_t", 3_600_000_000)
+    # Balanced buckets of the scheduled order: a scheduled time shared by a
+    # large share of the flights is still split across tasks.
+    timed = materialize(timed, "scheduled-order")
+    bucket = balanced_bucket(timed, ["direction", "_t", "flightID"])
     runs = label_runs(timed, ["direction"], ["_t", "flightID"], bucket, ["flightIS_DELAYED"], "_run")
     delayed = runs.filter(F.col("flightIS_DELAYED"))
     return (delayed.groupBy("direction", "_run")

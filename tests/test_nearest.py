@@ -117,3 +117,28 @@ def test_plan_has_no_cross_product(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_sequence_scan_with_balanced_buckets_on_a_hot_time(spark):
+    from aerowx.operators.sequence import balanced_bucket, label_runs, with_neighbors
+
+    # Invented series: a third of the rows share one time value.
+    rows = [(i, 1000 if i % 3 == 0 else i, i % 7 < 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, t long, flag boolean").repartition(5)
+    bucket = balanced_bucket(df, ["t", "id"], buckets=16, sample_rows=1000)
+    sizes = [r["count"] for r in df.groupBy(bucket.alias("b")).count().collect()]
+    assert max(sizes) < len(rows) / 4
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    prev = {r[0]: None for r in ordered}
+    for a, b in zip(ordered, ordered[1:]):
+        prev[b[0]] = a[0]
+    got = {r["id"]: r["prev_id"] for r in with_neighbors(df, [], ["t", "id"], bucket, ["id"]).collect()}
+    assert got == prev
+    runs = label_runs(df, [], ["t", "id"], bucket, ["flag"], "run").collect()
+    starts = {}
+    current = None
+    for i, r in enumerate(ordered):
+        if i == 0 or r[2] != ordered[i - 1][2]:
+            current = (r[1], r[0])
+        starts[r[0]] = current
+    assert {r["id"]: (r["run"]["t"], r["run"]["id"]) for r in runs} == starts
