@@ -674,3 +674,22 @@ _PAYLOAD_WEATHER = _staged_typed_weather(WEATHER_FLATTEN_SQL)
 # Payloads to the enriched dataset: the same staging and match over payload rows.
 FLIGHT_WEATHER_DATASET_SQL = _nearest_sql("true", "f.flightSCHED_DATETIME", _BOARD_FLIGHTS,
                                           _PAYLOAD_WEATHER)
+
+# Delay statistics by scheduled weekday (1 = Monday) and hour.
+WEEKDAY_HOUR_PROFILE_SQL = f"""
+SELECT direction, CAST(isodow(flightSCHED_DATETIME) AS INT) AS weekday,
+       CAST(hour(flightSCHED_DATETIME) AS INT) AS sched_hour, {_STATS}
+FROM ({STAGED_FLIGHTS_SQL}) WHERE flightSCHED_DATETIME IS NOT NULL GROUP BY ALL
+"""
+
+# Monthly delay rate per airline with the change from its previous month.
+AIRLINE_MONTHLY_TREND_SQL = f"""
+WITH m AS (
+  SELECT direction, flightAIRLINE_NAME, substr(flightSCHED_DATE, 1, 7) AS month, {_STATS}
+  FROM ({STAGED_FLIGHTS_SQL}) GROUP BY ALL
+)
+SELECT direction, flightAIRLINE_NAME, month, flights, delayed, delay_rate, avg_delay,
+       delay_rate - lag(delay_rate) OVER (PARTITION BY direction, flightAIRLINE_NAME ORDER BY month)
+         AS rate_change
+FROM m
+"""

@@ -181,3 +181,23 @@ def approx_delay_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFra
                  .agg(F.count(F.lit(1)).alias("n"), q.alias("_q")))
     return agg.select("direction", "month", "n", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def weekday_hour_profile(staged: DataFrame) -> DataFrame:
+    """Delay rate and mean delay per direction, scheduled weekday (1 = Monday) and hour."""
+    sched = F.col("flightSCHED_DATETIME")
+    weekday = ((F.dayofweek(sched) + 5) % 7 + 1).alias("weekday")
+    return (staged.filter(sched.isNotNull())
+                  .groupBy("direction", weekday, F.hour(sched).alias("sched_hour"))
+                  .agg(*delay_stats()))
+
+
+def airline_monthly_trend(staged: DataFrame) -> DataFrame:
+    """Monthly delay rate per direction and airline, with the change from the airline's previous month."""
+    month = F.substring("flightSCHED_DATE", 1, 7)
+    monthly = staged.groupBy("direction", "flightAIRLINE_NAME", month.alias("month")).agg(*delay_stats())
+    w = Window.partitionBy("direction", "flightAIRLINE_NAME").orderBy("month")
+    return (monthly.withColumn("prev_delay_rate", F.lag("delay_rate").over(w))
+                   .withColumn("rate_change", F.col("delay_rate") - F.col("prev_delay_rate"))
+                   .select("direction", "flightAIRLINE_NAME", "month", "flights", "delayed",
+                           "delay_rate", "avg_delay", "rate_change"))

@@ -445,3 +445,13 @@ def weather_regime_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather regimes by k-means and the delay rate of flights in each."""
     flights, weather = _staged(spark, data_dir)
     return models.weather_regimes(weather, enrichment.enriched_flights(flights, weather), k=4)
+
+
+def weekday_hour_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate by scheduled weekday and hour, per direction."""
+    return reports.weekday_hour_profile(staged_flights(spark, data_dir))
+
+
+def airline_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delay rate per airline and its change from the previous month."""
+    return reports.airline_monthly_trend(staged_flights(spark, data_dir))

@@ -79,6 +79,8 @@ CASES = [
     (q.board_snapshot_landing, ref.BOARD_SNAPSHOT_LANDING_SQL),
     (q.weather_snapshot_landing, ref.WEATHER_SNAPSHOT_LANDING_SQL),
     (q.compacted_snapshot_log, ref.FLIGHT_SNAPSHOTS_SQL),
+    (q.weekday_hour_delay_profile, ref.WEEKDAY_HOUR_PROFILE_SQL),
+    (q.airline_monthly_trend, ref.AIRLINE_MONTHLY_TREND_SQL),
 ]
 
 
