@@ -28,3 +28,19 @@ def test_cli_parser_knows_the_jobs():
     parser = cli._parser()
     args = parser.parse_args(["stage-weather", "--input", "a", "--output", "b"])
     assert (args.job, args.input, args.output) == ("stage-weather", "a", "b")
+
+
+def test_dataset_job_quarantines_rejected_payloads(spark, data_root, scratch):
+    from aerowx.sources import payloads, tables
+
+    data_dir = os.path.join(data_root, "odd")
+    out = jobs.flight_weather_dataset_job(spark, table_path(data_dir, "board_payloads"),
+                                          table_path(data_dir, "weather_payloads"), scratch)
+    _, board_bad = payloads.split_board_payloads(tables.board_payloads(spark, data_dir))
+    _, weather_bad = payloads.split_weather_payloads(tables.weather_payloads(spark, data_dir))
+    assert spark.read.parquet(out["quarantine_board"]).count() == board_bad.count()
+    assert spark.read.parquet(out["quarantine_weather"]).count() == weather_bad.count() > 0
+    enriched = spark.read.parquet(out["enriched_flights"])
+    staged = spark.read.parquet(out["staged_flights"])
+    assert enriched.count() == staged.count()
+    assert enriched.select("direction", "flightID").distinct().count() == enriched.count()
