@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerowx.functions.timefn import micros_to_ntz, ntz_to_micros
 from aerowx.operators.nearest import CellIndex, attach_by_time
 from aerowx.operators.rangeagg import range_join_aggregate
+from aerowx.plans.reports import delay_stats
 from aerowx.schemas import ENRICHED_COLUMNS, STAGED_FLIGHT_COLUMNS, WEATHER_VALUE_COLUMNS
 
 
@@ -126,3 +127,28 @@ def weather_before_departure(staged_flights: DataFrame, staged_weather: DataFram
     return range_join_aggregate(deps, obs, ["flightID", "flightSCHED_DATETIME"],
                                 "flightSCHED_DATETIME", "_obs_time",
                                 before_us=minutes * 60_000_000, after_us=0, aggregates=aggs)
+
+
+def condition_change_impact(staged_flights: DataFrame, staged_weather: DataFrame,
+                            minutes: int = 60) -> DataFrame:
+    """Delays of flights after a weather condition change versus in stable weather.
+
+    A flight's hour before its scheduled time is ``changing`` when the
+    observations in ``[sched - minutes, sched]`` show more than one
+    condition, ``stable`` when they show one, and NULL when there are none.
+    One row per (direction, weather_state) with flights, delayed, delay_rate
+    and avg_delay.
+    """
+    flights = (staged_flights.filter(F.col("flightSCHED_DATETIME").isNotNull())
+                             .select("direction", "flightID", "flightSCHED_DATETIME",
+                                     "flightIS_DELAYED", "flightDIFF_TIME"))
+    obs = staged_weather.select(F.col("timestamp").alias("_obs_time"), "condition")
+    per_flight = range_join_aggregate(
+        flights, obs, ["direction", "flightID", "flightIS_DELAYED", "flightDIFF_TIME"],
+        "flightSCHED_DATETIME", "_obs_time", before_us=minutes * 60_000_000, after_us=0,
+        aggregates=[F.count("_obs_time").alias("_n"),
+                    F.countDistinct("condition").alias("_conditions")])
+    state = (F.when(F.col("_n") == 0, F.lit(None))
+              .when(F.col("_conditions") > 1, F.lit("changing"))
+              .otherwise(F.lit("stable")))
+    return per_flight.groupBy("direction", state.alias("weather_state")).agg(*delay_stats())

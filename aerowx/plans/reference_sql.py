@@ -693,3 +693,21 @@ SELECT direction, flightAIRLINE_NAME, month, flights, delayed, delay_rate, avg_d
          AS rate_change
 FROM m
 """
+
+# Flights whose hour before departure shows more than one condition versus one.
+CONDITION_CHANGE_IMPACT_SQL = f"""
+WITH f AS (SELECT * FROM ({STAGED_FLIGHTS_SQL}) WHERE flightSCHED_DATETIME IS NOT NULL),
+w AS (SELECT * FROM ({STAGED_WEATHER_SQL}) WHERE "timestamp" IS NOT NULL),
+per_flight AS (
+  SELECT f.direction, f.flightID, any_value(f.flightIS_DELAYED) AS flightIS_DELAYED,
+         any_value(f.flightDIFF_TIME) AS flightDIFF_TIME, count(w."timestamp") AS n,
+         count(DISTINCT w.condition) AS conditions
+  FROM f LEFT JOIN w ON w."timestamp" BETWEEN f.flightSCHED_DATETIME - INTERVAL 60 MINUTE
+                                          AND f.flightSCHED_DATETIME
+  GROUP BY f.direction, f.flightID
+)
+SELECT direction,
+       CASE WHEN n = 0 THEN NULL WHEN conditions > 1 THEN 'changing' ELSE 'stable' END AS weather_state,
+       {_STATS}
+FROM per_flight GROUP BY ALL
+"""

@@ -455,3 +455,9 @@ def weekday_hour_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delay rate per airline and its change from the previous month."""
     return reports.airline_monthly_trend(staged_flights(spark, data_dir))
+
+
+def condition_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate after a weather condition change in the past hour versus stable weather."""
+    flights, weather = _staged(spark, data_dir)
+    return enrichment.condition_change_impact(flights, weather, minutes=60)
