@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerowx.session import materialize, path_exists
 
@@ -39,7 +40,11 @@ class KeyedStore:
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The stored rows; ``home`` is read as text whatever its folder names look like."""
+        inferred = self.spark.read.parquet(self.path).schema
+        schema = T.StructType([T.StructField(f.name, T.StringType(), True) if f.name == HOME else f
+                               for f in inferred.fields])
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def homes_of(self, keys_df: DataFrame) -> DataFrame:
         """(keys, home) of the stored keys among ``keys_df``; key columns only are scanned."""
