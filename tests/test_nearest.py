@@ -142,3 +142,25 @@ def test_sequence_scan_with_balanced_buckets_on_a_hot_time(spark):
             current = (r[1], r[0])
         starts[r[0]] = current
     assert {r["id"]: (r["run"]["t"], r["run"]["id"]) for r in runs} == starts
+
+
+def test_broadcast_only_below_the_size_limit(spark):
+    rng = random.Random(11)
+    obs = _series(rng, 300)
+    queries = _queries(rng, obs, 400)
+    right = spark.createDataFrame([(_ts(t), float(i)) for i, t in enumerate(obs)],
+                                  "obs_time timestamp_ntz, value double")
+    left = spark.createDataFrame([(i, _ts(q)) for i, q in enumerate(queries)], "id int, q timestamp_ntz")
+    index = CellIndex.of(right, "obs_time", ["value"])
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = attach_by_time(left, index, "q")
+        large = attach_by_time(left, index, "q", broadcast_bytes=1)
+        small_plan = small._jdf.queryExecution().executedPlan().toString()
+        large_plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in small_plan
+        assert "BroadcastHashJoin" not in large_plan
+        assert sorted(small.collect()) == sorted(large.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
