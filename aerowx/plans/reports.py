@@ -201,3 +201,28 @@ def airline_monthly_trend(staged: DataFrame) -> DataFrame:
                    .withColumn("rate_change", F.col("delay_rate") - F.col("prev_delay_rate"))
                    .select("direction", "flightAIRLINE_NAME", "month", "flights", "delayed",
                            "delay_rate", "avg_delay", "rate_change"))
+
+
+def seasonal_delay_baseline(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Each flight against its flight number's typical delay at that weekday and hour.
+
+    The baseline is the approximate median delay (a value present in the
+    group, rank within ``1 / accuracy`` of the exact one) of the flights
+    sharing direction, flight number (trailing white space ignored),
+    scheduled weekday (1 = Monday) and hour; ``deviation`` is the flight's
+    delay minus it.  Flights without a delay or scheduled time are left out.
+    """
+    sched = F.col("flightSCHED_DATETIME")
+    flights = (staged.filter(sched.isNotNull() & F.col("flightDIFF_TIME").isNotNull())
+                     .select("direction", "flightID",
+                             F.regexp_replace("flightFLT", r"\s+$", "").alias("flight_number"),
+                             ((F.dayofweek(sched) + 5) % 7 + 1).alias("weekday"),
+                             F.hour(sched).alias("sched_hour"), "flightDIFF_TIME"))
+    keys = ["direction", "flight_number", "weekday", "sched_hour"]
+    baseline = flights.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("group_flights"),
+        F.percentile_approx("flightDIFF_TIME", 0.5, accuracy).alias("baseline_delay"))
+    return (flights.join(baseline, keys)
+                   .withColumn("deviation", F.col("flightDIFF_TIME") - F.col("baseline_delay"))
+                   .select("direction", "flightID", *keys[1:], "flightDIFF_TIME", "group_flights",
+                           "baseline_delay", "deviation"))

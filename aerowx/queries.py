@@ -461,3 +461,8 @@ def condition_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay rate after a weather condition change in the past hour versus stable weather."""
     flights, weather = _staged(spark, data_dir)
     return enrichment.condition_change_impact(flights, weather, minutes=60)
+
+
+def seasonal_delay_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's delay against its flight number's typical weekday-hour delay."""
+    return reports.seasonal_delay_baseline(staged_flights(spark, data_dir))

@@ -42,3 +42,20 @@ def test_daily_distinct_flights_within_five_percent(spark, data_root):
     assert (merged.snapshots_x == merged.snapshots_y).all()
     error = (merged.approx_flights - merged.flights).abs() / merged.flights
     assert (error <= 0.05).mean() >= 0.95
+
+
+def test_seasonal_baseline_is_the_group_median(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = q.seasonal_delay_baseline(spark, data_dir).toPandas()
+    staged = q.staged_flights(spark, data_dir).toPandas().dropna(
+        subset=["flightSCHED_DATETIME", "flightDIFF_TIME"])
+    assert len(got) == len(staged)
+    keys = ["direction", "flight_number", "weekday", "sched_hour"]
+    for _, group in got.groupby(keys):
+        values = sorted(group["flightDIFF_TIME"].astype(int))
+        baseline = int(group["baseline_delay"].iloc[0])
+        assert (group["group_flights"] == len(values)).all()
+        assert baseline in values
+        ranks = [i + 1 for i, v in enumerate(values) if v == baseline]
+        assert min(abs(r - 0.5 * len(values)) for r in ranks) <= 1
+        assert ((group["flightDIFF_TIME"] - group["baseline_delay"]) == group["deviation"]).all()
