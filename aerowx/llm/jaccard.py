@@ -101,7 +101,7 @@ def _frequency_sketch(docs: DataFrame, rule: Similarity) -> np.ndarray:
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism  # each sends one sketch
     sketches = map_rows(docs.select("text").coalesce(tasks), count, "first int, counts array<long>")
     sums = (sketches.select("first", F.posexplode("counts").alias("at", "n"))
-            .groupBy((F.col("first") + F.col("at")).alias("slot")).agg(F.sum("n").alias("n")).toPandas())
+            .groupBy((F.col("first") + F.col("at")).alias("slot")).agg(F.sum("n").alias("n")).toArrow().to_pandas())
     sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
     sketch[sums.slot.to_numpy()] = np.minimum(sums.n.to_numpy(), (1 << 32) - 1)
     return sketch

@@ -69,7 +69,7 @@ def train_text_model(labelled: DataFrame) -> TextModel:
                 yield lang, bucket, int(counts[bucket])
 
     sums = map_rows(chosen.select("lang", "text"), count, "lang string, bucket int, n long") \
-        .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     texts = sums[sums.bucket < 0].set_index("lang").n
     languages = sorted(texts[texts >= LEAST_ROWS].index)
     table = np.full((BUCKETS, len(languages)), 0.5)

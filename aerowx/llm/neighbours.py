@@ -195,8 +195,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
         return distinct.select(F.col("key").alias("query_id"), F.lit(1).alias("rank"), F.col("key").alias("vec_id"),
                                F.lit(0.0).alias("score"))
     drawn = F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 30)) < int(min(1.0, SAMPLE_ROWS / total) * (1 << 30))
-    sample = np.array([r.embedding for r in distinct.where(drawn).select("embedding").collect()]
-                      or [distinct.first().embedding], np.float32)
+    sample = distinct.where(drawn).select("embedding").toArrow()["embedding"].to_pylist()
+    sample = np.array(sample or [distinct.first().embedding], np.float32)
     grown = grow_forest(_unit(sample), total)
     reach = max(20.0 * k * TREES, total * search_share(grown, _unit(sample), total, k))
     forest = vectors.sparkSession.sparkContext.broadcast(grown)

@@ -82,8 +82,8 @@ def argument_errors(arguments: Column, schema: Column) -> Column:
     missing = F.transform(F.filter(required, lambda r: ~F.array_contains(F.map_keys(given), r)),
                           lambda r: F.concat(F.lit("missing: "), r))
     faults = F.filter(F.transform(F.map_entries(given), fault), lambda x: x.isNotNull())
-    return F.concat(F.when(value.isNull() | ~F.schema_of_variant(value).startswith("OBJECT"), F.array(F.lit("not an object")))
-                    .otherwise(F.array().cast("array<string>")), F.array_sort(missing), faults)
+    whole = F.when(value.isNull() | ~F.schema_of_variant(value).startswith("OBJECT"), F.array(F.lit("not an object")))
+    return F.concat(whole.otherwise(F.array().cast("array<string>")), F.array_sort(missing), faults)
 
 
 def call_levels(calls: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def _telling_buckets(texts: DataFrame) -> np.ndarray:
 
     sums = (map_rows(texts, count, "bucket int, toxic long, unlabelled long").groupBy("bucket")
             .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-            .where("toxic + unlabelled >= 5").toPandas())
+            .where("toxic + unlabelled >= 5").toArrow().to_pandas())
     whole = sums[sums.bucket == BUCKETS]
     if whole.empty or not whole.toxic.item() or not whole.unlabelled.item():
         return np.empty(0, np.int64)
@@ -145,7 +145,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             found = text_features(set(text.lower().split()))
             yield confirmed, drawn, np.array([place[b] for b in found if b in place], "<i4").tobytes()
 
-    sample = map_rows(texts, vectors, "confirmed boolean, drawn boolean, found binary").toPandas()
+    sample = map_rows(texts, vectors, "confirmed boolean, drawn boolean, found binary").toArrow().to_pandas()
     if not place or not len(sample):
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
     found = [np.frombuffer(f, "<i4") for f in sample.found]
