@@ -8,7 +8,7 @@ estimated frequency of its n-grams (adaptive multi-match prefixes), and a
 pair is compared in full only if it shares as many as the shorter one asks for.
 
 Copies don't multiply the work.  Documents with equal sets become one node.
-Of documents that share an n-gram, each is first compared with the first and last
+Of documents that share an n-gram, each is first compared with the most typical
 of them, which joins nearly all copies of a text.  After that only pairs whose
 components still differ are compared, so groups aren't expanded into all
 pairs, and yet no link between two groups is lost.
@@ -170,16 +170,28 @@ def _verified(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     return materialize(map_rows(sides.select("a", "b", "of_a", "of_b"), compare, "a long, b long"), "linked")
 
 
-def _enough(shared: DataFrame, rule: Similarity) -> DataFrame:
-    """Pairs (a, b) that share as many n-grams of their prefixes as they must."""
-    return (shared.where(f"100 * least(size_a, size_b) >= {rule.percent} * greatest(size_a, size_b)")
-            .groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("asked"))
-            .where("n >= asked").select("a", "b"))
+def _may_link(rule: Similarity) -> str:
+    """Whether two sets can be linked if the given n-gram is the first that they share.
+
+    ``rest`` counts a set's n-grams from that one on, and bounds the overlap.
+    """
+    p = rule.percent
+    return (f"100 * least(size_a, size_b) >= {p} * greatest(size_a, size_b) "
+            f"and {100 + p} * least(rest_a, rest_b) >= {p} * (size_a + size_b)")
+
+
+def _enough(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share as many n-grams of their prefixes as the shorter one asks for."""
+    sides = pairs.select("a", "b").distinct()
+    for name in ("a", "b"):
+        sides = sides.join(nodes.select(F.col("node").alias(name), F.col("matches").alias(f"matches_{name}"),
+                                        F.col("prefix").alias(f"prefix_{name}")), name)
+    return sides.where("size(array_intersect(prefix_a, prefix_b)) >= least(matches_a, matches_b)").select("a", "b")
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select("gram", F.col("node").alias(name), F.col("size").alias(f"size_{name}"),
-                       F.col("matches").alias(f"matches_{name}"), *(["component"] if "component" in rows.columns else []))
+    """The columns of ``rows`` under names that end in ``name``; ``gram`` stays."""
+    return rows.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "gram"])
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -190,32 +202,35 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     nothing.  Repeated rows are copies of each other.
     """
     table = materialize(prefix_table(docs, rule), "prefixes")
-    nodes = table.where("size > 0").groupBy("digest").agg(
+    nodes = materialize(table.where("size > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("matches").alias("matches"),
-        F.first("prefix").alias("prefix"))
-    grams = nodes.select("node", "size", "matches", F.explode("prefix").alias("gram"))
-    common = grams.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("node", "size", "matches")).alias("first"),
-                                       F.max(F.struct("node", "size", "matches")).alias("last")).where("n > 1")
+        F.first("prefix").alias("prefix")), "gram-nodes")
+    grams = nodes.select("node", "size", F.posexplode("prefix").alias("place", "gram")) \
+        .select("gram", "node", "size", (F.col("size") - F.col("place")).alias("rest"))
+    # The text with the fewest rare n-grams before this one is nearest to what all have in common.
+    centre = F.struct((F.col("rest") / F.col("size")).alias("share"), -F.col("node"), "node", "size", "rest")
+    common = grams.groupBy("gram").agg(F.count("*").alias("n"), F.max(centre).alias("centre")).where("n > 1")
     met = materialize(grams.join(common, "gram").drop("n"), "shared-grams")
 
-    ends = met.select("gram", "node", "size", "matches", F.explode(F.array_distinct(F.array("first", "last"))).alias("end"))
-    pairs = ends.where("node != end.node").select(
-        F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b"), "gram",
-        F.col("size").alias("size_a"), F.col("end.size").alias("size_b"),
-        F.col("matches").alias("matches_a"), F.col("end.matches").alias("matches_b")).distinct()
-    links = _verified(_enough(pairs, rule), docs, rule)
+    centred = met.select("node", "centre.node", *[F.col(c).alias(f"{c}_a") for c in ("size", "rest")],
+                         *[F.col(f"centre.{c}").alias(f"{c}_b") for c in ("size", "rest")]).toDF(
+        "one", "other", "size_a", "rest_a", "size_b", "rest_b")
+    pairs = centred.where("one != other").where(_may_link(rule)).select(
+        F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    links = _verified(_enough(pairs, nodes), docs, rule)
     groups = connected_components(links)
 
-    placed = met.select("gram", "node", "size", "matches").join(groups, "node", "left") \
-        .withColumn("component", F.coalesce("component", "node"))
+    placed = met.drop("centre").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low != high").select("gram")
     open_ = materialize(placed.join(mixed, "gram"), "open-grams")
-    held = open_.select("gram", "component").distinct()
-    apart = held.join(held.withColumnRenamed("component", "other"), "gram").where("component < other")
-    across = (apart.join(_side(open_, "a"), ["gram", "component"]).drop("component")
-              .join(_side(open_, "b").withColumnRenamed("component", "other"), ["gram", "other"]))
-    late = _verified(_enough(across, rule), docs, rule)
+    held = open_.groupBy("gram", "component", "size").agg(F.max("rest").alias("rest"))
+    apart = _side(held, "a").join(_side(held, "b"), "gram").where("component_a < component_b").where(_may_link(rule)) \
+        .drop("rest_a", "rest_b")
+    across = (apart.join(_side(open_, "a"), ["gram", "component_a", "size_a"])
+              .join(_side(open_, "b"), ["gram", "component_b", "size_b"]).where(_may_link(rule))
+              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
+    late = _verified(_enough(across, nodes), docs, rule)
     if not late.isEmpty():
         groups = connected_components(links.union(late))
 
