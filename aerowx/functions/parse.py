@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text forms.
-DIGITS = r"^[0-9]+$"
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_HH_MM = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+# Accepted text forms; \z is the very end, while $ would let a line break follow.
+DIGITS = r"^[0-9]+\z"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_HH_MM = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -47,3 +47,14 @@ def strict_clock_minutes(c: str | Column) -> Column:
         c.rlike(CLOCK_HH_MM),
         F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 4, 2).cast("int"),
     )
+
+
+def strict_json(c: str | Column) -> Column:
+    """The VARIANT value of a text that is one JSON value and nothing else, else NULL.
+
+    The parser itself stops at the end of the first value.  Inside an array that
+    is closed after it, whatever follows the value breaks the array.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(',"end"]')))
+    parts = F.try_variant_get(whole, "$", "array<variant>")
+    return F.when((F.size(parts) == 2) & (F.to_json(parts[1]) == '"end"'), parts[0])

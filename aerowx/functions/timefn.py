@@ -22,8 +22,9 @@ def _col(c: str | Column) -> Column:
 
 
 def epoch_seconds_to_ntz(c: str | Column) -> Column:
-    """UTC wall-clock time of epoch seconds, as ``timestamp_ntz``."""
-    return F.timestamp_add("SECOND", _col(c), epoch_ntz())
+    """UTC wall-clock time of epoch seconds, as ``timestamp_ntz``; NULL outside the years 1 to 9999."""
+    c = _col(c)
+    return F.timestamp_add("SECOND", F.when(c.between(-62_135_596_800, 253_402_300_799), c), epoch_ntz())
 
 
 def ntz_to_micros(c: str | Column) -> Column:

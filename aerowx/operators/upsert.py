@@ -1,59 +1,68 @@
-"""A keyed table on Parquet with in-place upserts of changed keys.
+"""A keyed table on Parquet with upserts that a stop at any point can't damage.
 
 Rows live in partitions named by a *home* value that each key receives when
 it is first written (for flights, the scheduled date it first had) and keeps
 for good, so a key never moves between partitions and never leaves a stale
-copy behind.  An upsert touches only the home partitions of the keys that
-changed: it finds the stored rows of the incoming keys by scanning only the
-key and home columns, prunes the scan of whole rows to the touched homes,
-and rewrites just those partitions with dynamic partition overwrite.  The
-work per upsert therefore grows with the batch and the partitions it
-touches, not with the table.
+copy behind.  An upsert writes new versions of the partitions it touches beside
+the old ones.  A small manifest lists the folder of each partition's current
+version, and the table's schema; publishing the next manifest is one
+rename.  A run that stops before it leaves the table as it was, and running it
+again gives the same rows.
+
+Replaced versions stay on storage for readers that still use them; delete
+folders that no recent manifest lists when no job runs.
 
 The list of touched homes is collected to the driver to prune partitions;
 it is bounded by the number of distinct home values (dates) in one batch.
-Rewritten partitions are materialised to shared storage first, so the
-write does not read the folder it replaces and a failed job can be rerun.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerowx.session import materialize, path_exists
+from aerowx.session import list_names, materialize, read_small_file, write_small_file
 
 HOME = "home"
 _NULL_HOME = "none"
 
 
 class KeyedStore:
-    """A Parquet folder of rows unique per ``keys``, partitioned by ``home``."""
+    """A table of rows unique per ``keys``, in partitions by ``home``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark, self.path, self.keys = spark, path, list(keys)
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+    def _manifest(self) -> dict | None:
+        """The newest manifest: number, schema, and folder by home."""
+        names = sorted(n for n in list_names(self.spark, f"{self.path}/manifests") if n.endswith(".json"))
+        return json.loads(read_small_file(self.spark, f"{self.path}/manifests/{names[-1]}")) if names else None
 
-    def read(self) -> DataFrame:
-        """The stored rows; ``home`` is read as text whatever its folder names look like."""
-        inferred = self.spark.read.parquet(self.path).schema
-        schema = T.StructType([T.StructField(f.name, T.StringType(), True) if f.name == HOME else f
-                               for f in inferred.fields])
-        return self.spark.read.schema(schema).parquet(self.path)
+    def exists(self) -> bool:
+        """Whether a first write has been completed, if only of no rows."""
+        return self._manifest() is not None
+
+    def read(self, homes: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows with ``home``, of all partitions or the given ones."""
+        manifest = self._manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        folders = [folder for home, folder in manifest["partitions"].items() if homes is None or home in homes]
+        schema = T.StructType.fromJson(manifest["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def homes_of(self, keys_df: DataFrame) -> DataFrame:
         """(keys, home) of the stored keys among ``keys_df``; key columns only are scanned."""
         stored = self.read().select(*self.keys, HOME)
         return stored.join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
 
-    def rows_in(self, homes: list[str]) -> DataFrame:
-        return self.read().filter(F.col(HOME).isin(homes))
-
     def current(self, keys_df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(stored rows of the keys in ``keys_df``, their (keys, home))."""
         if not self.exists():
@@ -61,7 +70,7 @@ class KeyedStore:
             return empty, empty.select(*self.keys).withColumn(HOME, F.lit(None).cast("string"))
         homes = self.homes_of(keys_df)
         touched = [r[HOME] for r in homes.select(HOME).distinct().collect()]
-        rows = self.rows_in(touched).join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
+        rows = self.read(touched).join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
         return rows, homes
 
     def assign_homes(self, updates: DataFrame, new_home: Column, homes: DataFrame) -> DataFrame:
@@ -73,23 +82,29 @@ class KeyedStore:
                        .drop("_stored_home"))
 
     def apply(self, changed: DataFrame, materialized: bool = False) -> None:
-        """Write ``changed`` rows (with ``home``) over their stored versions.
+        """Put ``changed`` rows (with ``home``) in the place of their stored versions.
 
-        ``changed`` must not depend on the partitions it replaces unless it is
-        already ``materialized``.
+        Applying the same rows again changes nothing.
         """
         if not materialized:
             changed = materialize(changed, "store-changes")
-        if not self.exists():
-            changed.write.partitionBy(HOME).parquet(self.path)
-            return
+        manifest = self._manifest() or {"number": 0, "schema": changed.schema.jsonValue(), "partitions": {}}
         touched = [r[HOME] for r in changed.select(HOME).distinct().collect()]
-        if not touched:
+        if manifest["number"] and not touched:
             return
-        kept = self.rows_in(touched).join(changed.select(*self.keys), self.keys, "left_anti")
-        rewritten = materialize(kept.unionByName(changed.select(*kept.columns)), "store-partitions")
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(HOME).parquet(self.path))
+        partitions = dict(manifest["partitions"])
+        if touched:
+            rows = changed
+            if manifest["number"]:
+                kept = self.read(touched).join(changed.select(*self.keys), self.keys, "left_anti")
+                rows = kept.unionByName(changed.select(*kept.columns))
+            version = f"versions/{uuid.uuid4().hex}"
+            folder = F.concat(F.lit("p-"), F.hex(F.encode(HOME, "UTF-8")))  # any text, empty or long, as a folder name
+            rows.withColumn("folder", folder).write.partitionBy("folder").parquet(f"{self.path}/{version}")
+            partitions |= {home: f"{version}/folder=p-{home.encode().hex().upper()}" for home in touched}
+        number = manifest["number"] + 1
+        write_small_file(self.spark, f"{self.path}/manifests/{number:012d}.json", json.dumps(
+            {"number": number, "schema": manifest["schema"], "partitions": partitions}))
 
     def upsert(self, updates: DataFrame, new_home: Column) -> None:
         """Replace (or insert) the rows of the keys in ``updates``."""

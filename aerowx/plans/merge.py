@@ -20,7 +20,7 @@ from aerowx.operators.dedup import asc_last, keep_first
 from aerowx.operators.upsert import HOME, KeyedStore
 from aerowx.plans import staging
 from aerowx.schemas import STAGED_FLIGHT_COLUMNS, STAGED_WEATHER_COLUMNS
-from aerowx.session import materialize
+from aerowx.session import materialize, path_exists
 
 FLIGHT_KEY = ["direction", "flightID"]
 
@@ -40,46 +40,52 @@ def flight_store_rows(snapshots: DataFrame) -> DataFrame:
     return staged.select(*STAGED_FLIGHT_COLUMNS, "badge_id")
 
 
-def _merge(store: KeyedStore, candidates: DataFrame, order, new_home) -> DataFrame | None:
-    if not store.exists():
-        rows = materialize(candidates.withColumn(HOME, F.coalesce(new_home.cast("string"), F.lit("none"))),
-                           "store-init")
-        store.apply(rows, materialized=True)
-        return rows.drop(HOME)
-    current, homes = store.current(candidates)
-    ranked = (current.drop(HOME).withColumn("_src", F.lit(0))
-                     .unionByName(candidates.withColumn("_src", F.lit(1))))
-    winners = keep_first(ranked, store.keys, order + [F.col("_src").asc()])
-    changed = materialize(store.assign_homes(winners.filter(F.col("_src") == 1).drop("_src"),
-                                             new_home, homes), "store-merge")
-    if changed.isEmpty():
-        return None
+def _merge(store: KeyedStore, candidates: DataFrame, order, new_home, changes_path: str | None) -> DataFrame | None:
+    spark = candidates.sparkSession
+    if changes_path and path_exists(spark, f"{changes_path}/_SUCCESS"):
+        changed = spark.read.parquet(changes_path)  # this batch was begun before
+    else:
+        current, homes = store.current(candidates)
+        ranked = (current.drop(HOME).withColumn("_src", F.lit(0))
+                         .unionByName(candidates.withColumn("_src", F.lit(1))))
+        winners = keep_first(ranked, store.keys, order + [F.col("_src").asc()])
+        changed = store.assign_homes(winners.filter(F.col("_src") == 1).drop("_src"), new_home, homes)
+        if changes_path:
+            changed.write.mode("overwrite").parquet(changes_path)
+            changed = spark.read.parquet(changes_path)
+        else:
+            changed = materialize(changed, "store-merge")
     store.apply(changed, materialized=True)
-    return changed.drop(HOME)
+    return None if changed.isEmpty() else changed.drop(HOME)
 
 
-def merge_flights(spark: SparkSession, store_path: str, batch: DataFrame) -> DataFrame | None:
+def merge_flights(spark: SparkSession, store_path: str, batch: DataFrame,
+                  changes_path: str | None = None) -> DataFrame | None:
     """Upsert raw snapshots into the staged flight store.
 
     A flight absent from the store is inserted; a stored flight is replaced
     when the batch holds a snapshot the latest-snapshot rule ranks above the
     stored one.  Returns the changed rows, or None when nothing changed.
+    They are kept at ``changes_path``, if given, before the store changes: a
+    batch that runs again after a stop then returns the same rows.
     """
     return _merge(flight_store(spark, store_path), flight_store_rows(batch),
-                  staging.latest_snapshot_order(), F.col("flightSCHED_DATE"))
+                  staging.latest_snapshot_order(), F.col("flightSCHED_DATE"), changes_path)
 
 
-def merge_weather(spark: SparkSession, store_path: str, typed_observations: DataFrame) -> DataFrame | None:
+def merge_weather(spark: SparkSession, store_path: str, typed_observations: DataFrame,
+                  changes_path: str | None = None) -> DataFrame | None:
     """Upsert typed observations into the staged weather store.
 
     A new observation time is inserted; an existing one keeps whichever row
     the staging tie rule ranks first among the stored row and the batch rows.
-    Returns the changed rows, or None when nothing changed.
+    Returns the changed rows, or None when nothing changed; ``changes_path``
+    works as for flights.
     """
     candidates = staging.stage_typed_weather(typed_observations)
     order = [asc_last(c) for c in STAGED_WEATHER_COLUMNS[:-1]]
     return _merge(weather_store(spark, store_path), candidates, order,
-                  F.to_date("timestamp").cast("string"))
+                  F.to_date("timestamp").cast("string"), changes_path)
 
 
 def staged_flights(spark: SparkSession, store_path: str) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerowx.functions.parse import strict_json
 from aerowx.schemas import FLIGHT_RECORD_SCHEMA
 
+
 def _without_scheme(path: str) -> str:
     return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", path).lstrip("/")
 
@@ -39,7 +41,8 @@ def read_json_arrays(spark: SparkSession, root: str, schema: T.StructType) -> tu
                   .select(relative_path(F.col("_metadata.file_path"), root).alias("path"),
                           F.col("value")))
     parsed = files.withColumn("_items", F.from_json("value", T.ArrayType(schema), {"mode": "PERMISSIVE"}))
-    is_array = F.col("value").rlike(r"^\s*\[") & F.col("_items").isNotNull()
+    is_array = F.coalesce(F.try_variant_get(strict_json("value"), "$", "array<variant>").isNotNull(), F.lit(False)) \
+        & F.col("_items").isNotNull()
     rows = parsed.filter(is_array).select(F.inline("_items"), "path")
     quarantine = parsed.filter(~is_array).select(
         "path", F.lit("not a complete JSON array").alias("reason"))

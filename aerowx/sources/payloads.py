@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerowx.functions.parse import strict_json
 from aerowx.schemas import DIRECTIONS, FLIGHT_RECORD_FIELDS
 
 RECORD_DDL = "struct<" + ",".join(f"`{c}`:string" for c in FLIGHT_RECORD_FIELDS) + ">"
@@ -45,7 +46,7 @@ def parse_board(payloads: DataFrame) -> DataFrame:
     """Add ``_doc``: the payload minus its first and last character, as VARIANT."""
     p = F.col("payload")
     inner = F.when(F.length(p) >= 2, F.expr("substring(payload, 2, length(payload) - 2)")).otherwise("")
-    return payloads.withColumn("_doc", F.try_parse_json(inner))
+    return payloads.withColumn("_doc", strict_json(inner))
 
 
 def _direction_lists(doc: Column, direction: str) -> Column:
@@ -140,7 +141,7 @@ WEATHER_REQUIRED = {
 
 
 def parse_weather(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("_doc", F.try_parse_json(F.col("payload")))
+    return payloads.withColumn("_doc", strict_json("payload"))
 
 
 def weather_reject_reason(doc: Column) -> Column:

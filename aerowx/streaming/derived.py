@@ -112,7 +112,12 @@ def _flights_near(flights: DataFrame, weather: DataFrame, changed: DataFrame) ->
 
 def run_enriched(spark: SparkSession, flight_landing: str, weather_landing: str, work_dir: str,
                  files_per_batch: int | None = None) -> None:
-    """One run of the enriched-dataset streams (weather first, then flights)."""
+    """One run of the enriched-dataset streams (weather first, then flights).
+
+    Each batch first saves which staged rows it changes.  If the run stops after
+    the staged table is updated and before the enriched one is, the next run
+    finds them there and completes the batch.
+    """
     flight_store, weather_store = f"{work_dir}/flights", f"{work_dir}/weather"
     out = _enriched_store(spark, work_dir)
 
@@ -121,17 +126,17 @@ def run_enriched(spark: SparkSession, flight_landing: str, weather_landing: str,
         return CellIndex.of(weather, "timestamp", WEATHER_VALUE_COLUMNS)
 
     def weather_batch(batch: DataFrame, epoch_id: int) -> None:
-        was_empty = not merge.weather_store(spark, weather_store).exists()
-        changed = merge.merge_weather(spark, weather_store, staging.normalize_weather(batch))
+        changed = merge.merge_weather(spark, weather_store, staging.normalize_weather(batch),
+                                      f"{work_dir}/weather-changes/epoch={epoch_id}")
         if changed is None or not merge.flight_store(spark, flight_store).exists():
             return
         flights = merge.staged_flights(spark, flight_store)
-        affected = flights if was_empty else _flights_near(
+        affected = flights if not out.exists() else _flights_near(
             flights, merge.staged_weather(spark, weather_store), changed)
         out.upsert(enrichment.nearest_weather(affected, index()), F.col("flightSCHED_DATE"))
 
     def flight_batch(batch: DataFrame, epoch_id: int) -> None:
-        changed = merge.merge_flights(spark, flight_store, batch)
+        changed = merge.merge_flights(spark, flight_store, batch, f"{work_dir}/flight-changes/epoch={epoch_id}")
         if changed is None or not merge.weather_store(spark, weather_store).exists():
             return
         out.upsert(enrichment.nearest_weather(changed.select(*STAGED_FLIGHT_COLUMNS), index()),

@@ -104,8 +104,8 @@ def run_weather_dedup(spark: SparkSession, landing_dir: str, table_path: str, ch
 
 
 def read_latest_flight_state(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*LATEST_STATE_COLUMNS)
+    return latest_state_store(spark, table_path).read().select(*LATEST_STATE_COLUMNS)
 
 
 def read_weather_dedup(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("timestamp", *WEATHER_OBSERVATION_FIELDS)
+    return KeyedStore(spark, table_path, ["timestamp"]).read().select("timestamp", *WEATHER_OBSERVATION_FIELDS)
