@@ -56,6 +56,18 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--landing", required=True)
     s.add_argument("--store", required=True)
     s.add_argument("--checkpoint", required=True)
+
+    s = sub.add_parser("stage-landed-weather", help="landed JSON-array files -> staged weather")
+    s.add_argument("--landing", required=True)
+    s.add_argument("--output", required=True)
+
+    s = sub.add_parser("enrich", help="staged tables -> enriched arrivals and departures (CSV)")
+    for name in ("--arrivals", "--departures", "--weather", "--output"):
+        s.add_argument(name, required=True)
+
+    s = sub.add_parser("incremental-landed", help="stage flights and weather from new landed JSON files")
+    s.add_argument("--landing", required=True)
+    s.add_argument("--work", required=True)
     return p
 
 
@@ -80,6 +92,12 @@ def main(argv: list[str] | None = None) -> int:
         incremental.run_flight_staging(spark, args.landing, args.store, args.checkpoint)
     elif args.job == "incremental-weather":
         incremental.run_weather_staging(spark, args.landing, args.store, args.checkpoint)
+    elif args.job == "stage-landed-weather":
+        jobs.stage_landed_weather_job(spark, args.landing, args.output)
+    elif args.job == "enrich":
+        jobs.enrich_staged_tables_job(spark, args.arrivals, args.departures, args.weather, args.output)
+    elif args.job == "incremental-landed":
+        incremental.run_landed_files(spark, args.landing, args.work)
     spark.stop()
     return 0
 

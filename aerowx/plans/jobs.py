@@ -1,7 +1,7 @@
 """Submitted jobs: read from input locations, write tables to output locations.
 
-Each job is a function of a SparkSession and paths, and each is exposed by
-``python -m aerowx.jobs`` (see :mod:`aerowx.cli`) for ``spark-submit``.
+Each job is a function of a SparkSession and paths; :mod:`aerowx.cli` runs
+them with ``spark-submit``.
 Staged tables are written sorted by their time column; rejected payloads
 and unreadable files go to quarantine tables next to the outputs.
 """
@@ -22,7 +22,7 @@ from aerowx.schemas import (
     WEATHER_COLUMN_COMMENTS,
 )
 from aerowx.sources import catalog, payloads, sinks, tables
-from aerowx.sources.landing import read_flight_records
+from aerowx.sources.landing import read_flight_records, read_weather_records
 
 
 def _join(base: str, name: str) -> str:
@@ -98,6 +98,34 @@ def stage_landed_files_job(spark: SparkSession, landing_root: str, output_dir: s
     return out
 
 
+def stage_landed_weather_job(spark: SparkSession, landing_root: str, output_dir: str,
+                             mode: str = "overwrite") -> dict[str, str]:
+    """Landed weather files (``weather/...``) to the staged weather table, sorted by time.
+
+    Unreadable files are written to ``quarantine_weather`` with their path.
+    """
+    out = {name: _join(output_dir, name) for name in ("weather", "quarantine_weather")}
+    rows, bad = read_weather_records(spark, _join(landing_root, "weather"))
+    write_staged_weather(staging.stage_weather(rows), out["weather"], mode)
+    sinks.write_parquet(bad, out["quarantine_weather"], mode=mode)
+    return out
+
+
+def enrich_staged_tables_job(spark: SparkSession, arrivals: str, departures: str, weather: str, output_dir: str,
+                             mode: str = "overwrite") -> DataFrame:
+    """Join stored staged tables on demand; write arrivals and departures as CSV.
+
+    Only the three tables are read.  Returns both outputs read back.
+    """
+    observed = tables.spark_read_parquet(spark, weather, STAGED_WEATHER_SCHEMA).where("timestamp is not null")
+    written = []
+    for name, path in ((DIRECTIONS[0], arrivals), (DIRECTIONS[1], departures)):
+        flights = tables.spark_read_parquet(spark, path, STAGED_FLIGHT_SCHEMA)
+        written.append(export_enriched_csv(spark, enrichment.enriched_flights(flights, observed),
+                                           _join(output_dir, name), mode))
+    return written[0].unionByName(written[1])
+
+
 def export_enriched_csv(spark: SparkSession, enriched: DataFrame, output_dir: str,
                         mode: str = "overwrite", single_file: bool = False) -> DataFrame:
     """Write the enriched dataset as comma-separated text; return it read back."""
@@ -146,10 +174,10 @@ def board_landing_job(spark: SparkSession, board_path: str, output_dir: str,
 
     Returns the output folders and the summary of the written files.
     """
-    out = {"quarantine": _join(output_dir, "quarantine"), "landing": _join(output_dir, "landing")}
+    out = {"quarantine": _join(output_dir, "quarantine"), "landing": _join(output_dir, "landing/flights")}
     accepted, rejected = payloads.split_board_payloads(tables.read_payloads(spark, board_path))
     sinks.write_parquet(rejected, out["quarantine"], mode=mode)
-    return out, landing.land_board_snapshots(accepted, out["landing"], mode=mode)
+    return out, landing.land_board_snapshots(accepted, out["landing"])
 
 
 def weather_landing_job(spark: SparkSession, weather_path: str, output_dir: str,
@@ -158,7 +186,7 @@ def weather_landing_job(spark: SparkSession, weather_path: str, output_dir: str,
 
     Returns the output folders and the summary of the written files.
     """
-    out = {"quarantine": _join(output_dir, "quarantine"), "landing": _join(output_dir, "landing")}
+    out = {"quarantine": _join(output_dir, "quarantine"), "landing": _join(output_dir, "landing/weather")}
     accepted, rejected = payloads.split_weather_payloads(tables.read_payloads(spark, weather_path))
     sinks.write_parquet(rejected, out["quarantine"], mode=mode)
-    return out, landing.land_weather_snapshots(accepted, out["landing"], mode=mode)
+    return out, landing.land_weather_snapshots(accepted, out["landing"])

@@ -3,8 +3,8 @@
 ``land_board_snapshots`` writes, per direction and crawl minute, one JSON
 array file of the crawl date's records; ``land_weather_snapshots`` writes
 one JSON array file of flattened observations per poll minute.  Folders
-follow the landing layout ``[direction/]yyyy/MM/dd/HH.mm`` as partition
-folders.  ``compact_snapshots`` appends landed snapshot rows to a Parquet log
+follow the landing layout ``[direction/]yyyy/MM/dd/HH.mm``.
+``compact_snapshots`` appends landed snapshot rows to a Parquet log
 partitioned by direction and scheduled date, skipping deliveries already in
 the log, so reruns add nothing.
 """
@@ -23,38 +23,36 @@ from aerowx.sources import payloads, sinks
 from aerowx.sources.landing import read_json_arrays
 
 MINUTE_US = 60_000_000
-_FOLDER = r"(?:^|/)(?:direction=([^/]+)/)?year=(\d{4})/month=(\d{2})/day=(\d{2})/minute=(\d{2})\.(\d{2})/"
+_FILE = r"(?:^|/)(?:(arrivals|departures)/)?(\d{4})/(\d{2})/(\d{2})/(\d{2})\.(\d{2})\.json$"
 
 
 def _two(c: F.Column) -> F.Column:
     return F.lpad(c.cast("string"), 2, "0")
 
 
-def _minute_folders(minute: F.Column) -> list[F.Column]:
-    """Folder values of a minute, from its own date and clock fields."""
-    return [F.year(minute).cast("string").alias("year"), _two(F.month(minute)).alias("month"),
-            _two(F.dayofmonth(minute)).alias("day"),
-            F.concat(_two(F.hour(minute)), F.lit("."), _two(F.minute(minute))).alias("minute")]
+def _minute_file(minute: F.Column) -> F.Column:
+    """``yyyy/MM/dd/HH.mm.json`` of a minute, from its own date and clock fields."""
+    return F.concat(F.year(minute), F.lit("/"), _two(F.month(minute)), F.lit("/"), _two(F.dayofmonth(minute)),
+                    F.lit("/"), _two(F.hour(minute)), F.lit("."), _two(F.minute(minute)), F.lit(".json"))
 
 
 def _truncate_minute(ts: str) -> F.Column:
     return micros_to_ntz(floor_div(ntz_to_micros(ts), MINUTE_US) * MINUTE_US)
 
 
-def land_board_snapshots(accepted_board: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+def land_board_snapshots(accepted_board: DataFrame, out_dir: str) -> DataFrame:
     """One JSON array file of the crawl date's records per direction and crawl minute.
 
     Returns the written files' summary: direction, crawl_minute, records.
     """
     records = payloads.board_today(accepted_board).withColumn("_minute", _truncate_minute("fetched_at"))
     record_json = F.to_json(F.struct(*[F.col(c) for c in FLIGHT_RECORD_FIELDS]))
-    rows = records.select("direction", *_minute_folders(F.col("_minute")), "fetched_at",
-                          *FLIGHT_RECORD_FIELDS, record_json.alias("_json"))
-    sinks.write_json_arrays(rows, out_dir, ["direction", "year", "month", "day", "minute"],
-                            [F.col("fetched_at"), *[F.col(c).asc_nulls_first() for c in FLIGHT_RECORD_FIELDS]],
-                            mode=mode)
-    return (records.groupBy("direction", F.col("_minute").alias("crawl_minute"))
-                   .agg(F.count(F.lit(1)).alias("records")))
+    rows = records.select("direction", "_minute", "fetched_at", *FLIGHT_RECORD_FIELDS, record_json.alias("_json"))
+    files = sinks.write_json_arrays(
+        rows, out_dir, F.concat("direction", F.lit("/"), _minute_file(F.col("_minute"))),
+        [F.col("fetched_at"), *[F.col(c).asc_nulls_first() for c in FLIGHT_RECORD_FIELDS]])
+    direction, minute = _folder_minute(F.col("file"))
+    return files.select(direction.alias("direction"), minute.alias("crawl_minute"), "records")
 
 
 WEATHER_LANDED_SCHEMA = T.StructType([
@@ -68,7 +66,7 @@ WEATHER_LANDED_SCHEMA = T.StructType([
 ])
 
 
-def land_weather_snapshots(accepted_weather: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+def land_weather_snapshots(accepted_weather: DataFrame, out_dir: str) -> DataFrame:
     """One JSON array file of flattened observations per poll minute.
 
     Returns the written files' summary: poll_minute, observations.
@@ -76,16 +74,15 @@ def land_weather_snapshots(accepted_weather: DataFrame, out_dir: str, mode: str
     flat = payloads.flatten_weather(accepted_weather).withColumn("_minute", _truncate_minute("fetched_at"))
     fields = WEATHER_LANDED_SCHEMA.fieldNames()
     obs_json = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
-    rows = flat.select(*_minute_folders(F.col("_minute")), "fetched_at", *fields, obs_json.alias("_json"))
-    sinks.write_json_arrays(rows, out_dir, ["year", "month", "day", "minute"],
-                            [F.col("fetched_at"), *[F.col(c).asc_nulls_first() for c in fields]],
-                            mode=mode)
-    return flat.groupBy(F.col("_minute").alias("poll_minute")).agg(F.count(F.lit(1)).alias("observations"))
+    rows = flat.select("_minute", "fetched_at", *fields, obs_json.alias("_json"))
+    files = sinks.write_json_arrays(rows, out_dir, _minute_file(F.col("_minute")),
+                                    [F.col("fetched_at"), *[F.col(c).asc_nulls_first() for c in fields]])
+    return files.select(_folder_minute(F.col("file"))[1].alias("poll_minute"), F.col("records").alias("observations"))
 
 
 def _folder_minute(path: F.Column) -> tuple[F.Column, F.Column]:
     """(direction, minute) encoded in a landed file's folders."""
-    parts = [F.regexp_extract(path, _FOLDER, i) for i in range(1, 7)]
+    parts = [F.regexp_extract(path, _FILE, i) for i in range(1, 7)]
     text = F.concat(parts[1], F.lit("-"), parts[2], F.lit("-"), parts[3], F.lit(" "),
                     parts[4], F.lit(":"), parts[5])
     minute = F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm"))
@@ -106,18 +103,6 @@ def read_landed_weather(spark: SparkSession, out_dir: str) -> tuple[DataFrame, D
     return rows.withColumn("poll_minute", minute), quarantine
 
 
-def board_landing_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Records per landed board file: direction, crawl_minute, records."""
-    rows, _ = read_landed_board(spark, out_dir)
-    return rows.groupBy("direction", "crawl_minute").agg(F.count(F.lit(1)).alias("records"))
-
-
-def weather_landing_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Observations per landed weather file: poll_minute, observations."""
-    rows, _ = read_landed_weather(spark, out_dir)
-    return rows.groupBy("poll_minute").agg(F.count(F.lit(1)).alias("observations"))
-
-
 # ------------------------------------------------------------- compaction
 
 LOG_PARTITIONS = ["direction", "flightSCHED_DATE"]
@@ -138,8 +123,10 @@ def compact_snapshots(snapshots: DataFrame, log_dir: str) -> None:
         incoming = incoming.join(present, ["source_file", "landed_at"], "left_anti")
     # Rebalance on the partition columns: few files per partition folder,
     # while adaptive execution splits a partition holding a large share of rows.
-    (incoming.hint("rebalance", *LOG_PARTITIONS)
-             .write.mode("append").partitionBy(*LOG_PARTITIONS).parquet(log_dir))
+    # The folders have columns of their own, as a folder name can't tell an empty text from NULL.
+    folders = {f"in_{c}": F.col(c) for c in LOG_PARTITIONS}
+    (incoming.withColumns(folders).hint("rebalance", *folders)
+             .write.mode("append").partitionBy(*folders).parquet(log_dir))
 
 
 def read_snapshot_log(spark: SparkSession, log_dir: str) -> DataFrame:

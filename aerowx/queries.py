@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.plans import enrichment, history, jobs, landing, models, reports, staging, weather_reports
-from aerowx.session import new_work_dir, table_path
+from aerowx.session import materialize, new_work_dir, table_path
 from aerowx.sources import payloads, sinks, tables
 
 
@@ -91,9 +91,10 @@ def deduplicated_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_weather_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged weather in ascending time with its 1-based position."""
-    from aerowx.plans.weather_reports import with_positions
-    return with_positions(staged_weather(spark, data_dir))
+    """Staged weather, stored in ascending time, with its 1-based position."""
+    path = new_work_dir(spark, "ordered-weather")
+    jobs.write_staged_weather(staged_weather(spark, data_dir), path)
+    return weather_reports.with_positions(spark.read.parquet(path))
 
 
 # ------------------------------------------------------------- enrichment
@@ -333,8 +334,9 @@ def board_payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_board_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Board payloads that cannot be used, each with its first reason."""
-    return payloads.split_board_payloads(tables.board_payloads(spark, data_dir))[1]
+    """Quarantine table of board payloads that cannot be used, each with its first reason."""
+    rejected = payloads.split_board_payloads(tables.board_payloads(spark, data_dir))[1]
+    return materialize(rejected, "quarantine-board")
 
 
 def board_records_for_today(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,8 +352,9 @@ def board_all_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather payloads that cannot be used, each with its first reason."""
-    return payloads.split_weather_payloads(tables.weather_payloads(spark, data_dir))[1]
+    """Quarantine table of weather payloads that cannot be used, each with its first reason."""
+    rejected = payloads.split_weather_payloads(tables.weather_payloads(spark, data_dir))[1]
+    return materialize(rejected, "quarantine-weather")
 
 
 def flattened_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,10 +386,10 @@ def enriched_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pipe_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged flights written as one pipe-separated file and read back."""
+    """Staged flights written as pipe-separated text and read back."""
     staged = staged_flights(spark, data_dir)
     path = new_work_dir(spark, "pipe")
-    sinks.write_delimited(staged, path, sep="|", single_file=True)
+    sinks.write_delimited(staged, path, sep="|")
     return sinks.read_delimited(spark, path, staged.schema, sep="|")
 
 

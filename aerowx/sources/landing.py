@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerowx.functions.parse import strict_json
-from aerowx.schemas import FLIGHT_RECORD_SCHEMA
+from aerowx.schemas import FLIGHT_RECORD_SCHEMA, WEATHER_SNAPSHOT_SCHEMA
 
 
 def _without_scheme(path: str) -> str:
@@ -28,27 +28,48 @@ def relative_path(file_path: F.Column, root: str) -> F.Column:
     return F.regexp_extract(file_path, rf"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*{prefix}/(.*)$", 1)
 
 
-def read_json_arrays(spark: SparkSession, root: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(rows, quarantine) of every JSON-array file under ``root``.
+def parse_json_arrays(files: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) of files given as ``path`` and whole text ``value``.
 
-    Each file is read whole and parsed against ``array<schema>``, so a file
-    is either valid as a whole or quarantined as a whole.  ``rows`` has the
-    ``schema`` columns plus ``path`` (relative to ``root``); numbers in text
-    fields keep their JSON spelling.  ``quarantine`` has one row per
-    unreadable file: ``path`` and ``reason``.
+    Each file is parsed against ``array<schema>``, so it is either valid as a whole
+    or quarantined as a whole.  ``rows`` has the ``schema`` columns plus
+    ``path``; numbers in text fields keep their JSON spelling.  ``quarantine``
+    has one row per unreadable file: ``path`` and ``reason``.
     """
-    files = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-                  .select(relative_path(F.col("_metadata.file_path"), root).alias("path"),
-                          F.col("value")))
     parsed = files.withColumn("_items", F.from_json("value", T.ArrayType(schema), {"mode": "PERMISSIVE"}))
     is_array = F.coalesce(F.try_variant_get(strict_json("value"), "$", "array<variant>").isNotNull(), F.lit(False)) \
         & F.col("_items").isNotNull()
     rows = parsed.filter(is_array).select(F.inline("_items"), "path")
-    quarantine = parsed.filter(~is_array).select(
-        "path", F.lit("not a complete JSON array").alias("reason"))
-    return rows, quarantine
+    return rows, parsed.filter(~is_array).select("path", F.lit("not a complete JSON array").alias("reason"))
+
+
+def read_json_arrays(spark: SparkSession, root: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) of every JSON-array file under ``root``; paths are relative to it."""
+    files = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+                  .select(relative_path(F.col("_metadata.file_path"), root).alias("path"), F.col("value")))
+    return parse_json_arrays(files, schema)
+
+
+def stream_landed_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the whole files below ``root``: ``path`` relative to it, and ``value``.
+
+    A file is read once, however late it lands.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True).option("wholetext", True).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(root).select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "value")
 
 
 def read_flight_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Flight records (15 text fields and ``path``) under ``root``, and the quarantine."""
     return read_json_arrays(spark, root, FLIGHT_RECORD_SCHEMA)
+
+
+WEATHER_RECORD_SCHEMA = T.StructType(
+    [f for f in WEATHER_SNAPSHOT_SCHEMA.fields if f.name not in ("source_file", "landed_at")])
+
+
+def read_weather_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Weather observations (13 fields and ``path``) under ``root``, and the quarantine."""
+    return read_json_arrays(spark, root, WEATHER_RECORD_SCHEMA)

@@ -7,12 +7,16 @@ mode (``errorifexists``, ``overwrite``, ``append`` or ``ignore``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerowx.session import materialize
+from aerowx.sources.files import write_file
+
 # Delimited-text options that make values round-trip exactly: quote only
 # where needed with RFC 4180 doubled quotes (an empty quote character would
 # write NUL bytes), keep leading and trailing spaces, allow line breaks
@@ -55,28 +59,36 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
                  .option("enforceSchema", "false").csv(path))
 
 
-def write_json_arrays(df: DataFrame, path: str, group_cols: Sequence[str], order_cols: Sequence[str],
-                      record: str = "_json", mode: str = "errorifexists") -> None:
-    """Write each group of ``df`` as one JSON-array file under its group folders.
+def write_json_arrays(df: DataFrame, root: str, file: Column, order_cols: Sequence[Column],
+                      record: str = "_json") -> DataFrame:
+    """Write rows as JSON-array files under ``root``, one for each value of ``file``.
 
-    ``record`` holds each row's JSON object text.  Rows of a group are routed
-    to one task and written as lines ``[`` rec, ``,`` rec, ... ``]``, so a
-    file is one valid JSON array without collecting the group into a single
-    value.  The group columns become the folder path.
+    ``record`` holds each row's JSON object text.  Rows of a file go to one task,
+    sorted, which writes file after file.  A file appears at once under its
+    exact path and replaces an earlier one, so tasks and jobs can run again.
+    Returns the files written: file and records.
     """
-    groups = list(group_cols)
-    w = Window.partitionBy(*groups).orderBy(*order_cols)
-    # Every group is a file, so tasks are sized by file count, not bytes: an
-    # explicit partition count keeps adaptive execution from packing the many
-    # small groups into one task that would write all files one by one.
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, held = None, []
+
+        def close() -> pd.DataFrame:
+            write_file(f"{root}/{current}", ("[" + ",\n".join(held) + "]").encode())
+            return pd.DataFrame({"file": [current], "records": [len(held)]})
+
+        for batch in batches:
+            for name, text in zip(batch["_file"], batch["_text"]):
+                if name != current and held:
+                    yield close()
+                    held = []
+                current = name
+                held.append(text)
+        if held:
+            yield close()
+
+    # Tasks are sized by the number of files, not bytes: an explicit count keeps
+    # adaptive execution from packing many small files into one task.
     tasks = df.sparkSession.sparkContext.defaultParallelism * 4
-    lines = (df.repartition(tasks, *groups)
-               .withColumn("_pos", F.row_number().over(w))
-               .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
-    text = F.concat(F.when(F.col("_pos") == 1, F.lit("[")).otherwise(F.lit(",")),
-                    F.col(record),
-                    F.when(F.col("_last"), F.lit("]")).otherwise(F.lit("")))
-    (lines.select(*groups, "_pos", text.alias("value"))
-          .sortWithinPartitions(*groups, "_pos")
-          .drop("_pos")
-          .write.mode(mode).partitionBy(*groups).text(path))
+    lines = (df.withColumn("_file", file).withColumn("_text", F.col(record)).repartition(tasks, "_file")
+             .sortWithinPartitions("_file", *order_cols).select("_file", "_text"))
+    return materialize(lines.mapInPandas(write, "file string, records long"), "landed-files")

@@ -14,9 +14,12 @@ idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.plans import merge, staging
-from aerowx.schemas import FLIGHT_SNAPSHOT_SCHEMA, WEATHER_SNAPSHOT_SCHEMA
+from aerowx.schemas import FLIGHT_RECORD_SCHEMA, FLIGHT_SNAPSHOT_SCHEMA, WEATHER_SNAPSHOT_SCHEMA
+from aerowx.session import path_exists
+from aerowx.sources.landing import WEATHER_RECORD_SCHEMA, parse_json_arrays, stream_landed_files
 
 
 def _run(stream: DataFrame, handler, checkpoint_dir: str, name: str) -> None:
@@ -72,3 +75,28 @@ def staged_flights(spark: SparkSession, store_path: str) -> DataFrame:
 def staged_weather(spark: SparkSession, store_path: str) -> DataFrame:
     """The staged weather table after the runs so far."""
     return merge.staged_weather(spark, store_path)
+
+
+def run_landed_files(spark: SparkSession, landing_root: str, work_dir: str,
+                     files_per_batch: int | None = None) -> None:
+    """One run over landed JSON files: stage flights and weather from those that are new.
+
+    Reads ``flights/<direction>/...`` and ``weather/...`` below ``landing_root``.
+    Keeps the staged tables, the progress of both feeds, and the quarantine
+    of unreadable files under ``work_dir``.
+    """
+    def flights(batch: DataFrame, epoch_id: int) -> None:
+        rows, bad = parse_json_arrays(batch, FLIGHT_RECORD_SCHEMA)
+        bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/flights/epoch={epoch_id}")
+        direction = F.regexp_extract("path", r"^([^/]+)/", 1)
+        merge.merge_flights(spark, f"{work_dir}/flights", rows.withColumn("direction", direction))
+
+    def weather(batch: DataFrame, epoch_id: int) -> None:
+        rows, bad = parse_json_arrays(batch, WEATHER_RECORD_SCHEMA)
+        bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/weather/epoch={epoch_id}")
+        merge.merge_weather(spark, f"{work_dir}/weather", staging.normalize_weather(rows))
+
+    for name, handle in (("flights", flights), ("weather", weather)):
+        if path_exists(spark, f"{landing_root}/{name}"):
+            _run(stream_landed_files(spark, f"{landing_root}/{name}", files_per_batch), handle,
+                 f"{work_dir}/progress-{name}", f"landed-{name}")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from aerowx.plans import jobs, landing
+from aerowx.plans import jobs, landing, staging
 from aerowx.schemas import FLIGHT_RECORD_FIELDS
 from aerowx.session import table_path
 from aerowx.sources import payloads, tables
@@ -38,6 +38,29 @@ def test_weather_landing_round_trip(spark, data_root, scratch):
     assert rows(from_files.toPandas()) == rows(summary.toPandas())
 
 
+def test_landed_payloads_can_be_staged(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    jobs.board_landing_job(spark, table_path(data_dir, "board_payloads"), scratch)
+    jobs.weather_landing_job(spark, table_path(data_dir, "weather_payloads"), scratch)
+    staged = f"{scratch}/staged"
+    out = jobs.stage_landed_files_job(spark, f"{scratch}/landing", staged)
+    out |= jobs.stage_landed_weather_job(spark, f"{scratch}/landing", staged)
+    accepted, _ = payloads.split_board_payloads(tables.board_payloads(spark, data_dir))
+    expected = staging.stage_flights(payloads.board_today(accepted))
+    got = spark.read.parquet(out["arrivals"]).unionByName(spark.read.parquet(out["departures"]))
+    assert rows(got.toPandas()) == rows(expected.toPandas())
+    observed, _ = payloads.split_weather_payloads(tables.weather_payloads(spark, data_dir))
+    weather = staging.stage_typed_weather(payloads.flatten_weather(observed))
+    assert rows(spark.read.parquet(out["weather"]).toPandas()) == rows(weather.toPandas())
+
+
+def test_compaction_keeps_empty_dates(spark, data_root, scratch):
+    some = tables.flight_snapshots(spark, os.path.join(data_root, "odd")).limit(20)
+    some = some.withColumn("flightSCHED_DATE", F.lit(""))
+    landing.compact_snapshots(some, f"{scratch}/log")
+    assert {r.flightSCHED_DATE for r in landing.read_snapshot_log(spark, f"{scratch}/log").collect()} == {""}
+
+
 def test_compaction_is_idempotent_and_incremental(spark, data_root, scratch):
     snapshots = tables.flight_snapshots(spark, os.path.join(data_root, "odd"))
     early = snapshots.filter(F.col("landed_at") < F.lit("2024-02-01").cast("timestamp_ntz"))
