@@ -55,10 +55,11 @@ def stream_landed_files(spark: SparkSession, root: str, files_per_batch: int | N
 
     A file is read once, however late it lands.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True).option("wholetext", True).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(root).select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "value")
+    files = reader.text(root, wholetext=True, recursiveFileLookup=True)
+    return files.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "value")
 
 
 def read_flight_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
