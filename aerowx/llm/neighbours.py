@@ -26,7 +26,8 @@ TREES = 8
 LEAF_ROWS = 64
 RECALL = 0.95  # share of the true nearest vectors to find, measured on the sample
 TRIAL_QUERIES = 100
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 32_768
+BLOCK_QUERIES = 256
 CENTRE_ROWS = 200  # vectors that place a plane
 CENTRE_STEPS = 8
 
@@ -240,7 +241,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
             yield from zip(*(x.tolist() for x in _nearest_per_query(*map(np.concatenate, zip(*best)), k + 1)))
 
     searched = distinct.select("key", "embedding").join(queries.select("key").distinct(), "key", "left_semi")
-    indexed = map_rows(distinct.select("key", "embedding"), index, "leaf int, keys binary, vectors binary")
+    # Fewer, fuller partitions make fewer blocks to join; neither needs a shuffle.
+    searched = searched.coalesce(-(-searched.count() // BLOCK_QUERIES) or 1)
+    indexed = map_rows(distinct.select("key", "embedding").coalesce(-(-total // BLOCK_ROWS)), index, "leaf int, keys binary, vectors binary")
     probes = map_rows(searched, probe, "leaf int, asked binary, queries binary")
     met = probes.join(indexed, "leaf").select("asked", "queries", "keys", "vectors")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
