@@ -38,15 +38,17 @@ class ToxicityModel:
     bias: float
 
 
-@functools.lru_cache(maxsize=200_000)
 def word_features(word: str) -> frozenset[int]:
-    """Buckets of a lower-case word and of its runs of four to six letters."""
-    letters = "".join(c for c in word if c.isalpha())
+    """Buckets of a lower-case word and of its runs of four to six bytes."""
+    letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
     if not letters:
         return frozenset()
-    marked = f"^{letters}$"
-    runs = {marked, *(marked[i:i + n] for n in (4, 5, 6) for i in range(len(marked) - n + 1))}
-    return frozenset(zlib.crc32(run.encode()) % BUCKETS for run in runs)
+    marked = f"^{letters}$".encode()
+    return frozenset([zlib.crc32(marked) % BUCKETS, *(
+        zlib.crc32(marked[i:i + n]) % BUCKETS for n in (4, 5, 6) for i in range(len(marked) - n + 1))])
+
+
+known_features = functools.lru_cache(maxsize=50_000)(word_features)
 
 
 def often(bucket: int) -> int:
@@ -54,7 +56,7 @@ def often(bucket: int) -> int:
     return (bucket * 7919 + 1) % BUCKETS
 
 
-def text_features(words: Iterable[str], features: Callable[[str], Iterable[int]] = word_features) -> set[int]:
+def text_features(words: Iterable[str], features: Callable[[str], Iterable[int]] = known_features) -> set[int]:
     """Buckets of a text's distinct words, and of what several of them share."""
     counts = Counter(chain.from_iterable(map(features, words)))
     return {*counts, *(often(b) for b, n in counts.items() if n >= OFTEN)}
@@ -166,14 +168,15 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         weights, bias = shared.value.weights, shared.value.bias
         known: dict[str, frozenset[int]] = {}
+        nothing: frozenset[int] = frozenset()
+        bases = {b for b in range(BUCKETS) if b in weights or often(b) in weights}
 
         def useful(word: str) -> frozenset[int]:
             own = known.get(word)
             if own is None:
                 if len(known) > 500_000:
                     known.clear()
-                own = known[word] = frozenset(
-                    b for b in word_features(word) if b in weights or often(b) in weights)
+                own = known[word] = word_features(word) & bases or nothing
             return own
 
         for doc_id, text in rows:
