@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.llm.rows import map_rows
-from aerowx.llm.words import BYTE_LEVEL_PATTERN, ByteLevelText, WordMemo
+from aerowx.llm.words import BYTE_LEVEL_PATTERN, TextEncoder, WordMemo, pack_ids
 
 _WORD = (1 << 64) - 1
 _MIX = 0x9E3779B97F4A7C15  # odd constant of multiplicative hashing
@@ -94,9 +94,9 @@ class BytePairCodec:
         self.single = [ids[bytes((b,))] for b in range(256)]
         self.merges = {(ids[token[:cut]], ids[token[cut:]]): i for i, token in enumerate(vocabulary)
                        for cut in range(1, len(token)) if token[:cut] in ids and token[cut:] in ids}
-        pieces = WordMemo(lambda p: np.array(self.encode_piece(p.encode()), "<u4").tobytes(), limit=400_000)
+        pieces = WordMemo(lambda p: pack_ids(self.encode_piece(p.encode())), limit=400_000)
         find = regex.compile(BYTE_LEVEL_PATTERN).findall
-        self.encode = ByteLevelText(lambda text: b"".join(map(pieces.__getitem__, find(text)))).encode
+        self.texts = TextEncoder(lambda word: b"".join(map(pieces.__getitem__, find(word))))
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one pre-token."""
@@ -154,8 +154,7 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         codec = worker_codec(shared)
-        for doc_id, text in rows:
-            ids = codec.encode(text or "")
+        for doc_id, ids in codec.texts.encode_rows(rows):
             yield doc_id, ids, codec.decode(ids)
 
     return map_rows(docs.select("doc_id", "text"), run, "doc_id long, ids binary, decoded binary")

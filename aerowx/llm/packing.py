@@ -81,9 +81,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, most: in
     ending = np.array([end_id], "<u4").tobytes()
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encode = word_end_encoder(content.value)
-        for doc_id, text in rows:
-            ids = encode(text or "") + ending
+        for doc_id, encoded in word_end_encoder(content.value).encode_rows(rows):
+            ids = encoded + ending
             for piece, at in enumerate(range(0, len(ids), 4 * most)):
                 part = ids[at:at + 4 * most]
                 yield doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)

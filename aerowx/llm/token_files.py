@@ -43,16 +43,21 @@ def _pack(blocks: np.ndarray) -> tuple[bytes, np.ndarray]:
     reach = np.partition(rest, int(COVERED * (BLOCK - 1)), axis=1)[:, int(COVERED * (BLOCK - 1))]
     widths = np.ceil(np.log2(reach.astype(np.float64) + 1)).astype(np.uint8)
     high = rest >> widths[:, None].astype(np.uint32)
+    rows, places = np.nonzero(high)
+    odd = np.bincount(rows, minlength=len(blocks))
+    ends = np.cumsum(odd).tolist()
+    places, above = places.astype(np.uint8).tobytes(), high[high > 0].astype("<u4").tobytes()
+    lows, heads = low.astype("<u4").tobytes(), np.stack([widths, odd], axis=1).astype(np.uint8).tobytes()
     packed: list[bytes] = [b""] * len(blocks)
     for width in np.unique(widths):
         rows = np.flatnonzero(widths == width)
         bits = rest[rows][:, :, None] >> np.arange(width, dtype=np.uint32) & 1
-        lines = np.packbits(bits.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little")
-        for row, line in zip(rows, lines):
-            places = np.flatnonzero(high[row])
-            packed[row] = b"".join((low[row].astype("<u4").tobytes(), bytes((width, len(places))),
-                                    places.astype(np.uint8).tobytes(),
-                                    high[row][places].astype("<u4").tobytes(), line.tobytes()))
+        lines = np.packbits(bits.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little").tobytes()
+        size = BLOCK // 8 * int(width)
+        for i, row in enumerate(rows.tolist()):
+            first, last = ends[row - 1] if row else 0, ends[row]
+            packed[row] = b"".join((lows[4 * row:4 * row + 4], heads[2 * row:2 * row + 2], places[first:last],
+                                    above[4 * first:4 * last], lines[size * i:size * i + size]))
     return b"".join(packed), np.array([len(p) for p in packed], np.uint64)
 
 
@@ -144,10 +149,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         from pyspark import TaskContext
 
-        encode, doc_ids, ids = byte_level_encoder(content.value), [], []
-        for doc_id, text in rows:
+        doc_ids, ids = [], []
+        for doc_id, encoded in byte_level_encoder(content.value).encode_rows(rows):
             doc_ids.append(doc_id)
-            ids.append(encode(text or "") + ending)
+            ids.append(encoded + ending)
         if doc_ids:
             task = TaskContext.get()
             file = f"{path}/tokens-{task.partitionId():06d}-{task.taskAttemptId()}.bin"

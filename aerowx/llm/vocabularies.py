@@ -10,9 +10,7 @@ import functools
 import os
 from pathlib import Path
 
-import numpy as np
-
-from aerowx.llm.words import BYTE_LEVEL_PATTERN, ByteLevelText, WordMemo
+from aerowx.llm.words import BYTE_LEVEL_PATTERN, TextEncoder, pack_ids
 
 # Pre-tokens of the lower-casing vocabulary with word ends.
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -45,33 +43,28 @@ class _PieceEncoder:
         self.model = self.tokenizer.model
         self.find = regex.compile(pattern).findall
         self.letters = byte_letters()
-        self.pieces = WordMemo(self._piece, limit=400_000)
-
-    def _piece(self, piece: str) -> bytes:
-        mapped = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(mapped)], "<u4").tobytes()
+        self.space = self.letters[ord(" ")]
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.find(text)))
+    def encode(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            mapped = [piece.replace(" ", self.space) for piece in self.find(word)]
+        else:
+            mapped = [piece.encode().decode("latin-1").translate(self.letters) for piece in self.find(word)]
+        return pack_ids([token.id for piece in mapped for token in self.model.tokenize(piece)])
 
 
 @functools.lru_cache(maxsize=2)
-def byte_level_encoder(content: str):
-    """Function from a text to its packed ids, for a byte-level tokenizer file.
+def byte_level_encoder(content: str) -> TextEncoder:
+    """Encoder of whole texts for a byte-level tokenizer file.
 
     Strings of special tokens inside a text are ordinary text.
     """
-    return ByteLevelText(_PieceEncoder(content, BYTE_LEVEL_PATTERN).encode).encode
+    return TextEncoder(_PieceEncoder(content, BYTE_LEVEL_PATTERN).encode)
 
 
 @functools.lru_cache(maxsize=2)
-def word_end_encoder(content: str):
+def word_end_encoder(content: str) -> TextEncoder:
     """The same for a lower-casing tokenizer with word ends, which drops white space."""
     pieces = _PieceEncoder(content, WORD_END_PATTERN)
     normalize = pieces.tokenizer.normalizer.normalize_str
-    words = WordMemo(lambda w: pieces.encode(normalize(w)) if w else b"")
-
-    def encode(text: str) -> bytes:
-        return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
-
-    return encode
+    return TextEncoder(lambda word: pieces.encode(word.lower() if word.isascii() else normalize(word)))

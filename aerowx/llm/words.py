@@ -1,23 +1,37 @@
-"""Encode long texts through a bounded memory of the words already seen.
+"""Encode whole texts by their distinct words, a batch of texts at a time.
 
 Sub-word tokenizers split a text into pre-tokens first and never merge across
 them, so the ids of a text are the joined ids of its words.  A corpus repeats
-most of its words; each worker process therefore encodes a word once and
-joins the stored bytes afterwards.  The memory is emptied when it is full,
-which costs time and never changes a result.
+most of its words.  A batch is therefore cut into words as one array of bytes, each
+distinct word is encoded once, and the ids are gathered from there.  Words already
+seen stay in a bounded memory, which is emptied when it is full; that costs
+time and never changes a result.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 
 # Pre-tokens of the byte-level vocabularies (a published split pattern).
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+BATCH_CHARS = 8 << 20
+
+_SPACE, _LINE = 32, 10
+# Bytes that surely begin a character other than white space.  C2 and E1 to E3 begin some
+# white space too, so a word that begins with them stays joined to the one before.
+_BEGINS_WORD = np.ones(256, bool)
+_BEGINS_WORD[[*range(33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+
 
-_SPACE_RUN = re.compile(r"(\s{2,})")
+def pack_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordMemo(dict):
@@ -35,38 +49,65 @@ class WordMemo(dict):
         return value
 
 
-class ByteLevelText:
-    """Ids of whole texts under the byte-level split pattern.
+def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Places where a text can be cut without changing its pre-tokens.
+
+    The last white space before a word always starts a pre-token; a line break
+    there is one by itself, so the word after it starts another.
+    """
+    follows = _BEGINS_WORD[data[1:]]
+    line = (data[:-1] == _LINE) & follows
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = (data[:-1] == _SPACE) & follows | line
+    cut[1:-1] |= line
+    cut[text_starts] = True
+    return np.flatnonzero(cut[:-1])
+
+
+class TextEncoder:
+    """Packed 32-bit ids of whole texts, given a function that encodes one word.
 
-    ``encode_piece`` gives the packed ids of any text that starts at a
-    pre-token border.  A single space before a word always starts a
-    pre-token and a line break between two words is one by itself, so the text
-    is cut there.  Of a longer run of white space, the last character goes
-    with what follows and the rest is a pre-token.
+    A word is any part between two places of ``_word_starts``, white space included.
     """
 
-    def __init__(self, encode_piece: Callable[[str], bytes]):
-        self.encode_piece = encode_piece
-        self.after_space = WordMemo(
-            lambda w: encode_piece(w if w[:1] == "\n" else " " + w))
-
-    def encode(self, text: str) -> bytes:
-        parts = _SPACE_RUN.split(text)
-        if len(parts) == 1:
-            return self._simple(text)
-        out, lead = [self._simple(parts[0])], ""
-        for run, rest in zip(parts[1::2], parts[2::2]):
-            if not rest:
-                out.append(self.encode_piece(run))
-                continue
-            lead = run[-1]
-            out += [self.encode_piece(run[:-1]), self._simple(lead + rest)]
-        return b"".join(out)
-
-    def _simple(self, text: str) -> bytes:
-        """A text in which no two white-space characters are neighbours."""
-        if not text:
-            return b""
-        first, *rest = text.replace("\n", " \n").split(" ")
-        head = self.encode_piece(first) if first else b""
-        return head + b"".join(map(self.after_space.__getitem__, rest))
+    def __init__(self, encode_word: Callable[[str], bytes]):
+        self.words = WordMemo(encode_word)
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; a NULL text has none."""
+        encoded = [(text or "").encode() for text in texts]
+        ends = np.cumsum([len(e) for e in encoded])
+        joined = b"".join(encoded)
+        if not joined:
+            return [b""] * len(texts)
+        begins = np.concatenate([[0], ends])
+        starts = _word_starts(np.frombuffer(joined, np.uint8), begins)
+        borders = np.append(starts, len(joined)).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(joined)])
+        distinct = words.dictionary_encode()
+        known = [self.words[w] for w in distinct.dictionary.to_pylist()]
+        table = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.array([len(k) // 4 for k in known], np.int64)
+        codes = distinct.indices.to_numpy()
+        counts = sizes[codes]
+        after = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[codes] - after[:-1], counts)
+        places += np.arange(len(places))
+        ids = table[places].tobytes()
+        cuts = (4 * after[np.searchsorted(borders, begins)]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def encode(self, text: str | None) -> bytes:
+        return self.encode_all([text])[0]
+
+    def encode_rows(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        """(key, ids) for rows of a key and a text, in their order."""
+        keys, texts, held = [], [], 0
+        for key, text in rows:
+            keys.append(key)
+            texts.append(text)
+            held += len(text or "")
+            if held > BATCH_CHARS:
+                yield from zip(keys, self.encode_all(texts))
+                keys, texts, held = [], [], 0
+        yield from zip(keys, self.encode_all(texts))

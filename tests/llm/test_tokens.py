@@ -37,9 +37,11 @@ def test_encoders_equal_the_library(name, encoder):
     content = open(vocabulary_file(name), encoding="utf-8").read()
     library = Tokenizer.from_str(content)
     library.encode_special_tokens = True
-    encode = encoder(content)
-    for text in filter(None, TEXTS):
-        assert encode(text) == _packed(library.encode(text, add_special_tokens=False).ids)
+    expected = [_packed(library.encode(text or "", add_special_tokens=False).ids) for text in TEXTS]
+    texts = encoder(content)
+    assert [texts.encode(text) for text in TEXTS] == expected
+    assert list(texts.encode_rows(enumerate(TEXTS))) == list(enumerate(expected))
+    assert list(texts.encode_rows([])) == [] and texts.encode_all([None, ""]) == [b"", b""]
 
 
 def test_full_memory_changes_nothing():
@@ -83,7 +85,7 @@ def test_token_file_round_trip():
 
 def test_stored_corpus(docs):
     path = vocabulary_file("byte_bpe_50k.json")
-    encode = byte_level_encoder(open(path, encoding="utf-8").read())
+    encode = byte_level_encoder(open(path, encoding="utf-8").read()).encode
     rows = sorted(token_files.stored_token_digests(docs, path, end_id=2).collect(), key=lambda r: (r.start, r.doc_id))
     assert [r.doc_id for r in rows] == sorted([0, *range(len(TEXTS))])
     start = 0
