@@ -12,6 +12,7 @@ for itself and a short one leans on its surroundings.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from aerowx.llm.rows import map_rows
 from aerowx.session import materialize
 
-TRAINING_ROWS = 2_000  # labelled texts per language at most, chosen by hash
+TRAINING_ROWS = 2_000  # distinct labelled texts per language at most, chosen by hash
 LEAST_ROWS = 5  # languages with fewer labelled texts aren't modelled
 BUCKETS = 1 << 15
+KNOWN_WORDS = 300_000  # words whose evidence a task remembers
+WORDS_AT_ONCE = 1 << 15  # of a long text
 FREE_WORDS = 30.0  # a text speaks with the weight of so many independent words at most
 SMOOTHING = 20.0  # records that a host's domain counts for, and a domain's surroundings
 UNDETERMINED = "und"
@@ -48,37 +51,74 @@ def letter_sequences(word: str) -> list[int]:
             for i in range(len(letters) - n + 1)]
 
 
+def _training_texts(labelled: DataFrame) -> DataFrame:
+    """The ``TRAINING_ROWS`` distinct texts of each language that come first by hash.
+
+    Hashes are spread evenly, so a bound on them leaves about twice as many texts
+    before any are sorted.  The table of languages is as small as the model's list.
+    """
+    texts = labelled.where("lang is not null and lang != '' and text is not null") \
+        .select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n"), F.count("*").alias("texts")) \
+        .where(F.col("texts") >= LEAST_ROWS).drop("texts")
+    near = texts.join(F.broadcast(sizes), "lang") \
+        .where((F.col("hash") / 2.0**64 + 0.5) * F.col("n") <= 2 * TRAINING_ROWS) \
+        .groupBy("lang", "hash", "text").agg(F.count("*").alias("copies"))
+    order = Window.partitionBy("lang").orderBy("hash", "text")
+    return near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRAINING_ROWS)
+
+
 def train_text_model(labelled: DataFrame) -> TextModel:
-    """Learn from ``text`` and ``lang``, of at most ``TRAINING_ROWS`` rows per language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = (labelled.where("lang is not null and lang != '' and text is not null").select("lang", "text")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRAINING_ROWS))
+    """Learn from ``text`` and ``lang``, of at most ``TRAINING_ROWS`` distinct texts per language."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        found: dict[str, np.ndarray] = {}
-        texts: dict[str, int] = {}
+        words: dict[str, Counter] = {}
         for lang, text in rows:
-            counts = found.setdefault(lang, np.zeros(BUCKETS, np.int64))
-            texts[lang] = texts.get(lang, 0) + 1
-            for word in text.lower().split():
+            words.setdefault(lang, Counter()).update(text.lower().split())
+        for lang, found in words.items():
+            counts = Counter()
+            for word, n in found.items():
                 for bucket in letter_sequences(word):
-                    counts[bucket] += 1
-        for lang, counts in found.items():
-            yield lang, -1, texts[lang]
-            for bucket in np.flatnonzero(counts).tolist():
-                yield lang, bucket, int(counts[bucket])
+                    counts[bucket] += n
+            for bucket, n in counts.items():
+                yield lang, bucket, n
 
-    sums = map_rows(chosen.select("lang", "text"), count, "lang string, bucket int, n long") \
+    sums = map_rows(_training_texts(labelled).select("lang", "text"), count, "lang string, bucket int, n long") \
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    texts = sums[sums.bucket < 0].set_index("lang").n
-    languages = sorted(texts[texts >= LEAST_ROWS].index)
+    languages = sorted(sums.lang.unique())
     table = np.full((BUCKETS, len(languages)), 0.5)
     for i, lang in enumerate(languages):
-        own = sums[(sums.lang == lang) & (sums.bucket >= 0)]
+        own = sums[sums.lang == lang]
         table[own.bucket.to_numpy(), i] += own.n.to_numpy()
     return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
+class WordEvidence(dict):
+    """Row number of each known word in ``rows``: its log-likelihoods, then 1 if it has letters."""
+
+    def __init__(self, table: np.ndarray):
+        super().__init__()
+        self.table, self.rows = table, np.zeros((KNOWN_WORDS, table.shape[1] + 1), np.float32)
+
+    def __missing__(self, word: str) -> int:
+        at, found = len(self), letter_sequences(word)
+        self.rows[at, :-1] = self.table[found].sum(axis=0)
+        self.rows[at, -1] = bool(found)
+        self[word] = at
+        return at
+
+    def total(self, text: str | None) -> tuple[np.ndarray, int]:
+        """Log-likelihood of a whole text in each language, and its number of words with letters."""
+        words, total = (text or "").lower().split(), np.zeros(self.rows.shape[1])
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part = words[start:start + WORDS_AT_ONCE]
+            if len(self) + len(part) > KNOWN_WORDS:
+                self.clear()
+            places = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+            total += self.rows[places].sum(axis=0, dtype=np.float64)
+        return total[:-1], int(total[-1])
+
+
 def text_evidence(records: DataFrame, keys: list[str], model: TextModel) -> DataFrame:
     """Add ``evidence``, a log-likelihood per language from the whole text, and ``guess``.
 
@@ -87,20 +127,9 @@ def text_evidence(records: DataFrame, keys: list[str], model: TextModel) -> Data
     shared = records.sparkSession.sparkContext.broadcast(model)
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        table = shared.value.table
-        known: dict[str, np.ndarray | None] = {}
+        words = WordEvidence(shared.value.table)
         for *rest, text in rows:
-            total, n = np.zeros(table.shape[1]), 0
-            for word in (text or "").lower().split():
-                value = known.get(word, known)
-                if value is known:
-                    if len(known) > 300_000:
-                        known.clear()
-                    found = letter_sequences(word)
-                    value = known[word] = table[found].sum(axis=0) if found else None
-                if value is not None:
-                    total += value
-                    n += 1
+            total, n = words.total(text)
             if not n or not len(total):
                 yield *rest, None, None
                 continue

@@ -103,6 +103,14 @@ def test_language_weighs_its_evidence(spark):
     assert not found[62].kept and found[61].kept and len(found) == 65
 
 
+def test_training_texts_are_distinct_and_bounded(spark):
+    rows = [(f"made up text {i}", "de") for i in range(5_000)] + [("one copied text", "en")] * 3_000 + [
+        ("a rare one", "fr"), (None, "en"), ("no language", None), ("empty language", "")]
+    chosen = language._training_texts(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert sorted({(r.lang, r.text) for r in chosen if r.lang != "de"}) == [("en", "one copied text")]
+    assert len({r.text for r in chosen if r.lang == "de"}) == language.TRAINING_ROWS == len(chosen) - 1
+
+
 def test_jump_hash_moves_rows_only_into_the_new_shard(spark):
     keys = np.random.default_rng(1).integers(-1 << 62, 1 << 62, 20_000)
     for shards in (1, 7, 40):
