@@ -127,9 +127,12 @@ def _cells(stats: DataFrame) -> DataFrame:
 def robust_distances(stats: DataFrame) -> DataFrame:
     """Add ``distance``: squared, scaled so that half of a normal group lies below the chi-square median."""
     names, d = list(FEATURES), len(FEATURES)
-    raw = stats.join(_cells(stats), ["lang", "source"]).select("doc_id", "cell", "n_words", *[
+    # Stored tables have a known size, so Spark broadcasts the small ones and no large group is shuffled.
+    cells = materialize(_cells(stats), "groups")
+    raw = stats.join(cells, ["lang", "source"]).select("doc_id", "cell", "n_words", *[
         c.alias(n) for n, c in _features().items()])
-    middle = raw.groupBy("cell").agg(*[F.percentile_approx(n, 0.5).alias(f"mid_{n}") for n in names])
+    middle = materialize(
+        raw.groupBy("cell").agg(*[F.percentile_approx(n, 0.5).alias(f"mid_{n}") for n in names]), "medians")
     share = F.col("n_words") / (F.col("n_words") + SHRINK_WORDS)
     rows = materialize(raw.join(middle, "cell").select("doc_id", "cell", *[
         (F.col(n) * share + F.col(f"mid_{n}") * (1 - share)).alias(n) for n in names]), "rates")
