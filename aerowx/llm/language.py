@@ -11,10 +11,9 @@ for itself and a short one leans on its surroundings.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -25,13 +24,14 @@ from aerowx.session import materialize
 
 TRAINING_ROWS = 2_000  # distinct labelled texts per language at most, chosen by hash
 LEAST_ROWS = 5  # languages with fewer labelled texts aren't modelled
-BUCKETS = 1 << 15
-KNOWN_WORDS = 300_000  # words whose evidence a task remembers
-WORDS_AT_ONCE = 1 << 15  # of a long text
+BUCKET_BITS = 15
+BUCKETS = 1 << BUCKET_BITS
+PART_CHARS = 1 << 20  # of a long text, counted at once
 FREE_WORDS = 30.0  # a text speaks with the weight of so many independent words at most
 SMOOTHING = 20.0  # records that a host's domain counts for, and a domain's surroundings
 UNDETERMINED = "und"
 LEAST_CONFIDENCE = 0.5
+_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,39 @@ class TextModel:
     table: np.ndarray  # buckets x languages
 
 
-def letter_sequences(word: str) -> list[int]:
-    """Buckets of the runs of one to three letters in a word, its borders included."""
-    letters = f"^{''.join(c for c in word if c.isalpha())}$"
-    if len(letters) == 2:
-        return []
-    return [zlib.crc32(letters[i:i + n].encode()) % BUCKETS for n in (1, 2, 3)
-            for i in range(len(letters) - n + 1)]
+@cache
+def _kinds() -> np.ndarray:
+    """For every character: 1 for letters, 2 for white space, 0 for others."""
+    return np.array([1 if c.isalpha() else 2 if c.isspace() else 0 for c in map(chr, range(0x110000))], np.uint8)
+
+
+def letter_sequences(text: str) -> tuple[np.ndarray, int]:
+    """Buckets of the runs of one to three letters, word borders included, and the number of words.
+
+    Only letters count: other characters are left out, and so are words without letters.
+    """
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _kinds()[codes]
+    codes = np.where(kinds == 1, codes, 0).astype(np.uint32)[kinds > 0]
+    codes = codes[(codes > 0) | (np.append(1, codes[:-1]) > 0)]  # one border between words
+    one = codes * _MULTIPLIER
+    two = (one[:-1] ^ codes[1:]) * _MULTIPLIER
+    three = (two[:-1] ^ codes[2:]) * _MULTIPLIER
+    found = np.concatenate([one[codes > 0], two, three[codes[1:-1] > 0]])
+    return found >> np.uint32(32 - BUCKET_BITS), int((codes == 0).sum()) - 1
+
+
+def count_sequences(text: str | None) -> tuple[np.ndarray, int]:
+    """How often a whole text holds the sequences of each bucket, and its number of words.
+
+    Long texts are counted part by part; a word cut there counts as two.
+    """
+    counts, words = np.zeros(BUCKETS, np.int64), 0
+    for start in range(0, len(text or ""), PART_CHARS):
+        found, n = letter_sequences(text[start:start + PART_CHARS])
+        counts += np.bincount(found, minlength=BUCKETS)
+        words += n
+    return counts, words
 
 
 def _training_texts(labelled: DataFrame) -> DataFrame:
@@ -72,16 +98,12 @@ def train_text_model(labelled: DataFrame) -> TextModel:
     """Learn from ``text`` and ``lang``, of at most ``TRAINING_ROWS`` distinct texts per language."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        words: dict[str, Counter] = {}
+        sums: dict[str, np.ndarray] = {}
         for lang, text in rows:
-            words.setdefault(lang, Counter()).update(text.lower().split())
-        for lang, found in words.items():
-            counts = Counter()
-            for word, n in found.items():
-                for bucket in letter_sequences(word):
-                    counts[bucket] += n
-            for bucket, n in counts.items():
-                yield lang, bucket, n
+            sums[lang] = sums.get(lang, 0) + count_sequences(text)[0]
+        for lang, counts in sums.items():
+            for bucket in np.flatnonzero(counts).tolist():
+                yield lang, bucket, int(counts[bucket])
 
     sums = map_rows(_training_texts(labelled).select("lang", "text"), count, "lang string, bucket int, n long") \
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
@@ -93,32 +115,6 @@ def train_text_model(labelled: DataFrame) -> TextModel:
     return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
-class WordEvidence(dict):
-    """Row number of each known word in ``rows``: its log-likelihoods, then 1 if it has letters."""
-
-    def __init__(self, table: np.ndarray):
-        super().__init__()
-        self.table, self.rows = table, np.zeros((KNOWN_WORDS, table.shape[1] + 1), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        at, found = len(self), letter_sequences(word)
-        self.rows[at, :-1] = self.table[found].sum(axis=0)
-        self.rows[at, -1] = bool(found)
-        self[word] = at
-        return at
-
-    def total(self, text: str | None) -> tuple[np.ndarray, int]:
-        """Log-likelihood of a whole text in each language, and its number of words with letters."""
-        words, total = (text or "").lower().split(), np.zeros(self.rows.shape[1])
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            part = words[start:start + WORDS_AT_ONCE]
-            if len(self) + len(part) > KNOWN_WORDS:
-                self.clear()
-            places = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
-            total += self.rows[places].sum(axis=0, dtype=np.float64)
-        return total[:-1], int(total[-1])
-
-
 def text_evidence(records: DataFrame, keys: list[str], model: TextModel) -> DataFrame:
     """Add ``evidence``, a log-likelihood per language from the whole text, and ``guess``.
 
@@ -127,9 +123,10 @@ def text_evidence(records: DataFrame, keys: list[str], model: TextModel) -> Data
     shared = records.sparkSession.sparkContext.broadcast(model)
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        words = WordEvidence(shared.value.table)
+        table = shared.value.table.astype(np.float64)
         for *rest, text in rows:
-            total, n = words.total(text)
+            counts, n = count_sequences(text)
+            total = counts @ table
             if not n or not len(total):
                 yield *rest, None, None
                 continue

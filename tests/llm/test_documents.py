@@ -88,11 +88,11 @@ def test_toxicity_on_held_out_labels(spark, data_root):
 def test_language_weighs_its_evidence(spark):
     model = language.TextModel(["de", "en"], np.full((language.BUCKETS, 2), -5.0, np.float32))
     for word in ("und", "ich"):
-        model.table[language.letter_sequences(word), 0] += 2
-        model.table[language.letter_sequences(word), 1] -= 2
+        model.table[language.letter_sequences(word)[0], 0] += 2
+        model.table[language.letter_sequences(word)[0], 1] -= 2
     for word in ("the", "why"):
-        model.table[language.letter_sequences(word), 1] += 2
-        model.table[language.letter_sequences(word), 0] -= 2
+        model.table[language.letter_sequences(word)[0], 1] += 2
+        model.table[language.letter_sequences(word)[0], 0] -= 2
     rows = [(i, "und ich und", "de", "http://a.example.de/x") for i in range(30)] + [
         (i, "why the", "en", "http://b.example.com/") for i in range(30, 60)] + [
         (60, "zz", "de", "http://a.example.de/y"), (61, "zz", "en-GB", "b.example.com"),
@@ -103,6 +103,16 @@ def test_language_weighs_its_evidence(spark):
     assert not found[62].kept and found[61].kept and len(found) == 65
 
 
+def test_letter_sequences_ignore_all_but_letters():
+    def count(text):
+        counts, words = language.count_sequences(text)
+        return counts.tolist(), words
+
+    assert count("Ab  c") == count(" a1b 22\nC!") and count("Ab c")[1] == 2
+    assert sum(count("ab c")[0]) == 3 + 5 + 3  # letters, pairs and triples with borders
+    assert count(None) == count("") == count("12 ?") == ([0] * language.BUCKETS, 0)
+
+
 def test_training_texts_are_distinct_and_bounded(spark):
     rows = [(f"made up text {i}", "de") for i in range(5_000)] + [("one copied text", "en")] * 3_000 + [
         ("a rare one", "fr"), (None, "en"), ("no language", None), ("empty language", "")]
