@@ -142,14 +142,14 @@ def robust_distances(stats: DataFrame) -> DataFrame:
         .withColumn("whiten", F.array(*map(F.lit, unit)))
     for _ in range(STEPS):
         near = rows.join(model, "cell").withColumn("distance", _distance())
-        cut = near.groupBy("cell").agg(F.percentile_approx("distance", SUPPORT).alias("cut"))
+        cut = materialize(near.groupBy("cell").agg(F.percentile_approx("distance", SUPPORT).alias("cut")), "cuts")
         off = [F.col(n) - F.col("centre")[i] for i, n in enumerate(names)]
         sums = near.join(cut, "cell").where("distance <= cut").groupBy("cell").agg(
             F.count("*").alias("n"), F.array(*map(F.sum, off)).alias("first"),
             F.array(*[F.sum(a * b) for a in off for b in off]).alias("second"), F.first("centre").alias("centre"))
         model = materialize(_estimates(sums), "centres")
     near = rows.join(model, "cell").withColumn("distance", _distance())
-    scale = near.groupBy("cell").agg(F.percentile_approx("distance", 0.5).alias("median"))
+    scale = materialize(near.groupBy("cell").agg(F.percentile_approx("distance", 0.5).alias("median")), "scales")
     usual = chi_square_quantile(0.5, d)
     return near.join(scale, "cell").select(
         "doc_id", (F.col("distance") * F.least(F.lit(1.0), usual / F.greatest("median", F.lit(1e-9))))
