@@ -2,10 +2,10 @@
 
 Text statistics vary by language and source, so each such group has its own
 centre and covariance.  They are minimum-covariance-determinant estimates: from a
-start at the medians, the rows nearest the centre (three quarters of the group)
-determine the next centre and covariance, and so on.  Junk therefore doesn't
-widen the limits that are to catch it.  Every step is a grouped
-aggregation over all documents.
+start at the medians, the half of the group that is nearest the centre
+determines the next centre and covariance, and so on.  Junk therefore doesn't
+widen the limits that are to catch it, even if a third of a group is copies of
+one junk text.  Every step is a grouped aggregation over all documents.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 # Statistics of the outlier test, each with the spread it is given at least.
 FEATURES = {"word_length": 0.25, "symbol_rate": 0.05, "upper_rate": 0.05, "mark_rate": 0.08,
             "dup_line_rate": 0.10}
-SUPPORT = 0.75  # share of a group that determines its centre and covariance
+SUPPORT = 0.5  # share of a group that determines its centre and covariance
 STEPS = 3
 GROUP_ROWS = 200  # smaller groups are judged with their language, or with all documents
 SHRINK_WORDS = 50  # a text of this length counts half, its group's median the other half

@@ -68,6 +68,26 @@ def test_document_statistics(spark):
     assert outliers.judge_documents(docs.limit(0)).count() == 0
 
 
+def _made_up_texts(seed, count, words, symbols=0):
+    """Random words with some capitals and full stops; ``symbols`` of ten words carry two symbols."""
+    rng = np.random.default_rng(seed)
+    return [" ".join(w.title() + "." if i % 9 == 0 else f"{w}|#" if i % 10 < symbols else w
+                     for i, w in enumerate(rng.choice(WORDS, rng.integers(*words)))) for _ in range(count)]
+
+
+def _kept(spark, groups):
+    """Share of kept documents for each (texts, lang, source)."""
+    rows = [(g, t, lang, source) for g, (texts, lang, source) in enumerate(groups) for t in texts]
+    docs = spark.createDataFrame([(i, *row[1:], "x") for i, row in enumerate(rows)], DOCS)
+    kept = {r.doc_id: r.kept for r in outliers.judge_documents(docs).collect()}
+    return [np.mean([kept[i] for i, row in enumerate(rows) if row[0] == g]) for g in range(len(groups))]
+
+
+def test_copies_of_junk_in_a_third_of_a_group_are_rejected(spark):
+    junk = _made_up_texts(1, 1, (80, 81), symbols=9) * 200
+    assert _kept(spark, [(_made_up_texts(2, 400, (60, 300)), "en", "a"), (junk, "en", "a")]) == [1, 0]
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     sample = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "quality")
