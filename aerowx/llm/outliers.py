@@ -1,7 +1,8 @@
 """Quality rules: fixed limits, then robust multivariate outliers.
 
 Text statistics vary by language and source, so each such group has its own
-centre and covariance.  They are minimum-covariance-determinant estimates: from a
+centre and covariance; a small group is judged by those of all rows of its
+language, or of all documents.  They are minimum-covariance-determinant estimates: from a
 start at the medians, the half of the group that is nearest the centre
 determines the next centre and covariance, and so on.  Junk therefore doesn't
 widen the limits that are to catch it, even if a third of a group is copies of
@@ -115,26 +116,33 @@ def _estimates(sums: DataFrame) -> DataFrame:
 
 
 def _cells(stats: DataFrame) -> DataFrame:
-    """Group of each (lang, source): itself, its language or everything, by the number of rows."""
+    """Cells of each (lang, source): itself, its language and everything, as far as they are needed.
+
+    The rows of a source count in all its cells and are judged in one, where
+    ``judged`` is true: the smallest cell of ``GROUP_ROWS`` rows or more.
+    """
     counts = stats.groupBy("lang", "source").count()
     by_lang = counts.groupBy("lang").agg(F.sum("count").alias("of_lang"))
-    return counts.join(by_lang, "lang").select(
-        "lang", "source",
-        F.when(F.col("count") >= GROUP_ROWS, F.to_json(F.struct("lang", "source")))
-        .when(F.col("of_lang") >= GROUP_ROWS, F.to_json(F.struct("lang"))).otherwise("").alias("cell"))
+    source, lang, everything = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang")), F.lit("")
+    own = materialize(counts.join(by_lang, "lang").select(
+        "lang", "source", F.when(F.col("count") >= GROUP_ROWS, source)
+        .when(F.col("of_lang") >= GROUP_ROWS, lang).otherwise(everything).alias("own")), "groups")
+    needed = own.select(F.col("own").alias("cell")).distinct()
+    return own.withColumn("cell", F.explode(F.array(source, lang, everything))).join(needed, "cell") \
+        .select("lang", "source", "cell", (F.col("cell") == F.col("own")).alias("judged"))
 
 
 def robust_distances(stats: DataFrame) -> DataFrame:
     """Add ``distance``: squared, scaled so that half of a normal group lies below the chi-square median."""
     names, d = list(FEATURES), len(FEATURES)
     # Stored tables have a known size, so Spark broadcasts the small ones and no large group is shuffled.
-    cells = materialize(_cells(stats), "groups")
-    raw = stats.join(cells, ["lang", "source"]).select("doc_id", "cell", "n_words", *[
+    cells = materialize(_cells(stats), "cells")
+    raw = stats.join(cells, ["lang", "source"]).select("doc_id", "cell", "judged", "n_words", *[
         c.alias(n) for n, c in _features().items()])
     middle = materialize(
         raw.groupBy("cell").agg(*[F.percentile_approx(n, 0.5).alias(f"mid_{n}") for n in names]), "medians")
     share = F.col("n_words") / (F.col("n_words") + SHRINK_WORDS)
-    rows = materialize(raw.join(middle, "cell").select("doc_id", "cell", *[
+    rows = materialize(raw.join(middle, "cell").select("doc_id", "cell", "judged", *[
         (F.col(n) * share + F.col(f"mid_{n}") * (1 - share)).alias(n) for n in names]), "rates")
 
     unit = [1 / list(FEATURES.values())[i] if i == j else 0.0 for i in range(d) for j in range(d)]
@@ -151,7 +159,7 @@ def robust_distances(stats: DataFrame) -> DataFrame:
     near = rows.join(model, "cell").withColumn("distance", _distance())
     scale = materialize(near.groupBy("cell").agg(F.percentile_approx("distance", 0.5).alias("median")), "scales")
     usual = chi_square_quantile(0.5, d)
-    return near.join(scale, "cell").select(
+    return near.where("judged").join(scale, "cell").select(
         "doc_id", (F.col("distance") * F.least(F.lit(1.0), usual / F.greatest("median", F.lit(1e-9))))
         .alias("distance"))
 

@@ -88,6 +88,11 @@ def test_copies_of_junk_in_a_third_of_a_group_are_rejected(spark):
     assert _kept(spark, [(_made_up_texts(2, 400, (60, 300)), "en", "a"), (junk, "en", "a")]) == [1, 0]
 
 
+def test_small_groups_are_judged_with_all_rows_of_their_language(spark):
+    good, junk = _made_up_texts(3, 400, (60, 300)), _made_up_texts(4, 20, (60, 300), symbols=9)
+    assert _kept(spark, [(good, "en", "a"), (junk, "en", "b"), (junk[:3], "xx", "c")]) == [1, 0, 0]
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     sample = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "quality")
