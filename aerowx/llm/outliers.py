@@ -27,13 +27,14 @@ WINDOW = 8  # words
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 
-# Statistics of the outlier test, each with the spread it is given at least.
-FEATURES = {"word_length": 0.25, "symbol_rate": 0.05, "upper_rate": 0.05, "mark_rate": 0.08,
-            "dup_line_rate": 0.10}
+# Statistics of the outlier test, each with the spread it has in long texts at least, the variance that
+# a single unit of text adds, and the column that counts these units.  Roots of counts vary by a quarter.
+FEATURES = {"word_length": (0.25, 7.0, "n_words"), "symbol_rate": (0.05, 0.25, "n_words"),
+            "upper_rate": (0.05, 0.25, "word_chars"), "mark_rate": (0.08, 0.25, "n_words"),
+            "dup_line_rate": (0.10, 0.05, "n_lines")}
 SUPPORT = 0.5  # share of a group that determines its centre and covariance
 STEPS = 3
 GROUP_ROWS = 200  # smaller groups are judged with their language, or with all documents
-SHRINK_WORDS = 50  # a text of this length counts half, its group's median the other half
 CONFIDENCE = 1 - 1e-7
 
 _MULTIPLIERS = np.random.default_rng(8).integers(1, 1 << 63, WINDOW, dtype=np.uint64) | np.uint64(1)
@@ -92,6 +93,12 @@ def _features() -> dict[str, Column]:
             "dup_line_rate": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))}
 
 
+def _spreads() -> dict[str, Column]:
+    """Spread to expect of each rate in a text of this length: the shorter, the wider."""
+    return {name: F.sqrt(least**2 + single / F.greatest(units, F.lit(1)))
+            for name, (least, single, units) in FEATURES.items()}
+
+
 def _distance() -> Column:
     """Squared Mahalanobis distance from the group's ``centre``, by its ``whiten`` matrix."""
     names = list(FEATURES)
@@ -102,13 +109,12 @@ def _distance() -> Column:
 
 def _estimates(sums: DataFrame) -> DataFrame:
     """Centre and whitening matrix of each group from the sums over its support."""
-    floors = np.diag(np.square(list(FEATURES.values())))
-    d = len(floors)
+    d = len(FEATURES)
 
     def solve(rows: Iterator[tuple]) -> Iterator[tuple]:
         for cell, n, first, second, centre in rows:
             mean = np.array(first) / n
-            cov = np.array(second).reshape(d, d) / n - np.outer(mean, mean) + floors
+            cov = np.array(second).reshape(d, d) / n - np.outer(mean, mean) + np.eye(d)
             whiten = np.linalg.inv(np.linalg.cholesky(cov))
             yield cell, (np.array(centre) + mean).tolist(), whiten.ravel().tolist()
 
@@ -137,17 +143,17 @@ def robust_distances(stats: DataFrame) -> DataFrame:
     names, d = list(FEATURES), len(FEATURES)
     # Stored tables have a known size, so Spark broadcasts the small ones and no large group is shuffled.
     cells = materialize(_cells(stats), "cells")
-    raw = stats.join(cells, ["lang", "source"]).select("doc_id", "cell", "judged", "n_words", *[
-        c.alias(n) for n, c in _features().items()])
+    raw = stats.join(cells, ["lang", "source"]).select("doc_id", "cell", "judged", "n_words", "word_chars", "n_lines",
+                                                        *[c.alias(n) for n, c in _features().items()])
     middle = materialize(
         raw.groupBy("cell").agg(*[F.percentile_approx(n, 0.5).alias(f"mid_{n}") for n in names]), "medians")
-    share = F.col("n_words") / (F.col("n_words") + SHRINK_WORDS)
     rows = materialize(raw.join(middle, "cell").select("doc_id", "cell", "judged", *[
-        (F.col(n) * share + F.col(f"mid_{n}") * (1 - share)).alias(n) for n in names]), "rates")
+        ((F.col(n) - F.col(f"mid_{n}")) / spread).alias(n) for n, spread in _spreads().items()]), "deviations")
 
-    unit = [1 / list(FEATURES.values())[i] if i == j else 0.0 for i in range(d) for j in range(d)]
-    model = rows.groupBy("cell").agg(F.array(*[F.percentile_approx(n, 0.5) for n in names]).alias("centre")) \
-        .withColumn("whiten", F.array(*map(F.lit, unit)))
+    unit = [float(i == j) for i in range(d) for j in range(d)]
+    model = materialize(
+        rows.groupBy("cell").agg(F.array(*[F.percentile_approx(n, 0.5) for n in names]).alias("centre"))
+        .withColumn("whiten", F.array(*map(F.lit, unit))), "starts")
     for _ in range(STEPS):
         near = rows.join(model, "cell").withColumn("distance", _distance())
         cut = materialize(near.groupBy("cell").agg(F.percentile_approx("distance", SUPPORT).alias("cut")), "cuts")

@@ -93,6 +93,12 @@ def test_small_groups_are_judged_with_all_rows_of_their_language(spark):
     assert _kept(spark, [(good, "en", "a"), (junk, "en", "b"), (junk[:3], "xx", "c")]) == [1, 0, 0]
 
 
+def test_short_junk_is_rejected(spark):
+    good, short = _made_up_texts(5, 400, (60, 300)), _made_up_texts(6, 20, (20, 50))
+    junk = _made_up_texts(7, 20, (30, 40), symbols=3)
+    assert _kept(spark, [(good, "en", "a"), (short, "en", "a"), (junk, "en", "a")]) == [1, 1, 0]
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     sample = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "quality")
