@@ -193,10 +193,31 @@ def test_tool_calls(spark):
         rows, "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string")
     tools = spark.createDataFrame([("add", '{"properties": {"x": {"type": "integer"}, "y": {"type": "integer"}}, '
                                            '"required": ["x"]}')], "name string, parameters string")
-    found = {r.call_id: r for r in tool_calls.link_tool_calls(messages, tools).collect()}
+    rows = tool_calls.link_tool_calls(messages, tools).collect()
+    more = [(r.call_id, r.turn, r.result_turn, r.status) for r in rows if r.status == "unreadable" or r.result_turn == 10]
+    assert sorted(more, key=str) == [("b", None, 10, "orphan"), (None, 3, None, "unreadable")]
+    found = {r.call_id: r for r in rows if (r.call_id, r.turn, r.result_turn, r.status) not in more}
+    assert len(found) == len(rows) - 2
     assert {k: (r.status, r.level, r.errors) for k, r in found.items()} == {
         "a": ("unanswered", 0, ["type: x"]), "b": ("linked", 1, ["repeated result"]),
         "c": ("unanswered", 0, ["unknown tool"]),
         "p": ("unanswered", None, ["circular order"]),
         "q": ("unanswered", None, ["circular order", "not an object", "missing: x"]), "zz": ("orphan", None, [])}
     assert found["b"].record == '{"arguments":{"x":1,"y":2},"id":"b","name":"add","result":"3"}'
+
+
+def test_every_call_is_kept_where_ids_are_repeated_or_missing(spark):
+    # Invented chat turns.
+    again, nameless = '[{"id": "call_0", "name": "add", "after": "call_0"}]', '[{"name": "add"}, {"name": "add"}]'
+    rows = [(1, 1, "assistant", None, again, None), (1, 2, "assistant", None, again, None),
+            (1, 3, "tool", "second", None, "call_0"), (1, 4, "assistant", None, again, None),
+            (1, 5, "tool", "third", None, "call_0"), (1, 6, "assistant", None, nameless, None),
+            (1, 7, "assistant", None, "[]", None), (1, 8, "assistant", None, "null", None),
+            (1, 9, "tool", "x", None, None), (1, 10, "tool", "y", None, None)]
+    messages = spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string")
+    tools = spark.createDataFrame([("add", "{}")], "name string, parameters string")
+    found = tool_calls.link_tool_calls(messages, tools).collect()
+    assert sorted((r.turn or 0, r.place or 0, r.result_turn or 0, r.status) for r in found) == [
+        (0, 0, 9, "orphan"), (0, 0, 10, "orphan"), (1, 0, 0, "unanswered"), (2, 0, 3, "linked"), (4, 0, 5, "linked"),
+        (6, 0, 0, "unnamed"), (6, 1, 0, "unnamed")]
