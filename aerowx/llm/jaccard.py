@@ -17,7 +17,6 @@ pairs, and yet no link between two groups is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import xxhash
@@ -26,54 +25,13 @@ from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
 from aerowx.llm.rows import map_rows
+from aerowx.llm.shingles import Shingler, Similarity, linked_pairs
 from aerowx.session import materialize
 
 SKETCH_BITS = 20  # 4 MB of counters, for any corpus
 MOST_MATCHES = 8  # longest extension of a prefix
 COMPARISON = 8.0  # cost of a full comparison, in rows of the prefix table
-BROADCAST_IDS = 2_000_000  # 16 MB of ids
-_PRIME = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Linked: 100 * shared n-grams >= percent * all n-grams of the two texts."""
-
-    words: int = 5
-    percent: int = 80
-
-    def least_overlap(self, size: int) -> int:
-        """N-grams that a set of this size shares with any set it is linked to."""
-        return -(-self.percent * size // 100)
-
-
-class Shingler:
-    """Sorted 64-bit hashes of the distinct n-grams of a text.
-
-    A-Z count as a-z; words are runs of characters other than ASCII white space.
-    A text of fewer words than an n-gram is one n-gram as a whole; one without
-    words has none.
-    """
-
-    def __init__(self, words: int):
-        self.words, self.known = words, {}
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().lower().split()
-        if len(words) < self.words:
-            return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), seed=len(words))] if words else [], np.uint64)
-        known = self.known
-        if len(known) > 1_000_000:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh3_64_intdigest(word)
-        codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        n = len(words) - self.words + 1
-        hashed = np.zeros(n, np.uint64)
-        for i in range(self.words):
-            hashed = (hashed ^ codes[i:i + n]) * _PRIME
-            hashed ^= hashed >> np.uint64(32)
-        return np.unique(hashed)
+PARTITIONS_PER_SKETCH = 16
 
 
 def _frequency_sketch(docs: DataFrame, rule: Similarity) -> np.ndarray:
@@ -95,11 +53,14 @@ def _frequency_sketch(docs: DataFrame, rule: Similarity) -> np.ndarray:
                 held, size = [], 0
         if held:
             counts += np.bincount(np.concatenate(held).astype(np.int64), minlength=len(counts))
+        if counts.any():
             for i in range(0, len(counts), part):
                 yield i, counts[i:i + part]
 
-    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism  # each sends one sketch
-    sketches = map_rows(docs.select("text").coalesce(tasks), count, "first int, counts array<long>")
+    texts = docs.select("text")
+    tasks = max(4 * docs.sparkSession.sparkContext.defaultParallelism,
+                texts.rdd.getNumPartitions() // PARTITIONS_PER_SKETCH)  # each sends one sketch
+    sketches = map_rows(texts.coalesce(tasks), count, "first int, counts array<long>")
     sums = (sketches.select("first", F.posexplode("counts").alias("at", "n"))
             .groupBy((F.col("first") + F.col("at")).alias("slot")).agg(F.sum("n").alias("n")).toArrow().to_pandas())
     sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
@@ -142,34 +103,6 @@ def prefix_table(docs: DataFrame, rule: Similarity) -> DataFrame:
                     "doc_id long, size long, digest binary, matches int, prefix array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Those of the pairs (a, b) that are linked, by their whole sets."""
-    pairs = materialize(pairs, "candidates")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-
-    def sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-        shingles = Shingler(rule.words)
-        for doc_id, text in rows:
-            yield doc_id, shingles(text).tobytes()
-
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    stored = materialize(map_rows(texts, sets, "doc_id long, grams binary"), "gram-sets")
-
-    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for a, b, one, other in rows:
-            x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-            both = np.concatenate([x, y])
-            both.sort()
-            common = int((both[1:] == both[:-1]).sum())
-            if 100 * common >= rule.percent * (len(both) - common):
-                yield a, b
-
-    sides = pairs.join(stored.toDF("a", "of_a"), "a").join(stored.toDF("b", "of_b"), "b")
-    return materialize(map_rows(sides.select("a", "b", "of_a", "of_b"), compare, "a long, b long"), "linked")
-
-
 def _may_link(rule: Similarity) -> str:
     """Whether two sets can be linked if the given n-gram is the first that they share.
 
@@ -217,7 +150,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         "one", "other", "size_a", "rest_a", "size_b", "rest_b")
     pairs = centred.where("one != other").where(_may_link(rule)).select(
         F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-    links = _verified(_enough(pairs, nodes), docs, rule)
+    links = linked_pairs(_enough(pairs, nodes), docs, rule)
     groups = connected_components(links)
 
     placed = met.drop("centre").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -230,7 +163,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     across = (apart.join(_side(open_, "a"), ["gram", "component_a", "size_a"])
               .join(_side(open_, "b"), ["gram", "component_b", "size_b"]).where(_may_link(rule))
               .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
-    late = _verified(_enough(across, nodes), docs, rule)
+    late = linked_pairs(_enough(across, nodes), docs, rule)
     if not late.isEmpty():
         groups = connected_components(links.union(late))
 
