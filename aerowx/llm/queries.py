@@ -7,10 +7,25 @@ They read the whole tables ``documents``, ``pages``, ``labels`` and
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import bpe, jaccard, language, neighbours, outliers, packing, sharding, token_files, toxicity
+from aerowx.llm import (
+    alignment,
+    bpe,
+    chosen_path,
+    jaccard,
+    language,
+    neighbours,
+    outliers,
+    packing,
+    sharding,
+    token_files,
+    toxicity,
+)
+from aerowx.llm.shingles import Similarity
 from aerowx.llm.vocabularies import vocabulary_file
 from aerowx.session import table_path
 
@@ -28,7 +43,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word sequences."""
-    return jaccard.near_duplicates(_table(spark, data_dir, "documents"), jaccard.Similarity(words=4, percent=85))
+    return jaccard.near_duplicates(_table(spark, data_dir, "documents"), Similarity(words=4, percent=85))
 
 
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +85,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = toxicity.train_toxicity_model(docs, _table(spark, data_dir, "labels"))
     return toxicity.score_documents(docs, model)
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary align in every document."""
+    aligned, _ = alignment.align_tokens(
+        _table(spark, data_dir, "documents"), Path(vocabulary_file("byte_bpe_50k.json")).read_text(encoding="utf-8"),
+        Path(vocabulary_file("piece_bpe_32k.model")).read_bytes())
+    return aligned
+
+
+def chosen_path_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their two-word sequences, and the one of each that stays."""
+    return chosen_path.chosen_path_groups(_table(spark, data_dir, "documents"), Similarity(words=2, percent=80))

@@ -68,3 +68,10 @@ def word_end_encoder(content: str) -> TextEncoder:
     pieces = _PieceEncoder(content, WORD_END_PATTERN)
     normalize = pieces.tokenizer.normalizer.normalize_str
     return TextEncoder(lambda word: pieces.encode(word.lower() if word.isascii() else normalize(word)))
+
+
+def byte_level_tokens(content: str) -> dict[str, int]:
+    """Tokens of a byte-level tokenizer file, one letter for each byte, and their ids."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(content).get_vocab(with_added_tokens=False)
