@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerowx.llm import jaccard, language, neighbours, outliers, queries, sharding, tool_calls
+from aerowx.llm import chosen_path, jaccard, language, neighbours, outliers, queries, sharding, tool_calls
 from aerowx.llm.components import connected_components
+from aerowx.llm.shingles import Similarity
 
 DOCS = "doc_id long, text string, lang string, source string, size string"  # ``size`` clashes
 WORDS = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen".split()
@@ -25,8 +26,9 @@ def _sets(texts, words):
     return found
 
 
-@pytest.mark.parametrize("words, percent", [(1, 50), (2, 70), (4, 85)])
-def test_near_duplicates_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize("find", [jaccard.near_duplicates, chosen_path.chosen_path_groups])
+@pytest.mark.parametrize("words, percent", [(1, 50), (2, 70), (2, 80), (4, 85)])
+def test_near_duplicates_equal_brute_force(spark, find, words, percent):
     rng = np.random.default_rng(words)
     base = list(rng.choice(WORDS, 120))
     texts = [(0, None), (1, ""), (2, "One two"), (3, "one  TWO"), (4, " ".join(base)), (5, " ".join(base))]
@@ -42,9 +44,28 @@ def test_near_duplicates_equal_brute_force(spark, words, percent):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
     docs = spark.createDataFrame([(i, t, None, None, "x") for i, t in texts], DOCS).repartition(5)
-    found = jaccard.near_duplicates(docs, jaccard.Similarity(words, percent)).collect()
+    found = find(docs, Similarity(words, percent)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
-    assert jaccard.near_duplicates(docs.limit(0)).count() == 0
+    assert find(docs.limit(0)).count() == 0
+
+
+def test_large_nodes_are_divided_and_compared_by_blocks(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "SMALL", 8)  # so that a small table has large nodes
+    rng = np.random.default_rng(7)
+    texts = []
+    for base in range(12):  # made-up groups of copies, some so far apart that only chains join them
+        words = [f"w{rng.integers(60)}" for _ in range(90)]
+        for _ in range(5 if base else 90):
+            copy = words.copy()
+            for at in rng.choice(90, rng.integers(0, 6), replace=False):
+                copy[at] = f"x{rng.integers(1000)}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(4)
+    rule = Similarity(2, 80)
+    exact = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, rule).collect()}
+    found = chosen_path.chosen_path_groups(docs, rule).collect()
+    assert {r.doc_id: r.component_id for r in found} == exact
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found) and list(exact.values()).count(0) > 60
 
 
 def test_components_of_chains_and_stars(spark):
