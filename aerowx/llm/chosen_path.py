@@ -10,14 +10,14 @@ exhaustively by 128-bit sketches.  Independent trees are repeated until a pair a
 the threshold is met with the chance ``recall``; every candidate is then compared by its whole text.
 
 Copies don't multiply the work.  Documents with equal sets become one.  A first
-pass links each document to the most similar one before it in its node, which joins
+pass compares each document with the two of its node that it is likeliest linked with, which joins
 most copies; the second compares only documents whose components still differ.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
 from aerowx.llm.rows import map_rows
-from aerowx.llm.shingles import PRIME, Shingler, Similarity, linked_pairs
+from aerowx.llm.shingles import PRIME, Shingler, Similarity, gram_sets, linked_pairs
 from aerowx.session import materialize
 
 SMALL = 1000  # documents of a node that are compared exhaustively
@@ -123,83 +123,167 @@ def _closed_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
             .select(F.xxhash64("path", "at", "token").alias("path"), F.col("n").alias("above"), *what)
 
 
-def _met(columns: list[np.ndarray], percent: int, most: int, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows (i, j) of the same group whose sizes and sketches allow a link.
+def _similar(columns: list[np.ndarray], percent: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows (i, j) of the same group whose sizes and sketches allow a link, with their differing bits.
 
     Each row is compared with the next one of its group, then the one after, and so
-    on, for all groups at once.  ``nearest`` keeps for each row the most similar row before it.
+    on, for all groups at once; every part that is given holds a row at most once as i and once as j.
     """
     group, size, left, right, component = columns
     left, right = left.view(np.uint64), right.view(np.uint64)
     ends = np.searchsorted(group, group, side="right")
     rows, step = np.arange(len(group)), 1
-    best, partner = np.full(len(group), most + 1), np.zeros(len(group), np.int64)
     while len(rows := rows[rows + step < ends[rows]]):
         other = rows + step
         apart = np.bitwise_count(left[rows] ^ left[other]) + np.bitwise_count(right[rows] ^ right[other])
         a, b = size[rows], size[other]
         fits = (apart <= most) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) \
             & (component[rows] != component[other])
-        i, j, apart = rows[fits], other[fits], apart[fits]
-        if nearest:
-            closer = apart < best[j]
-            best[j[closer]], partner[j[closer]] = apart[closer], i[closer]
-        elif len(i):
-            yield i, j
+        if fits.any():
+            yield rows[fits], other[fits], apart[fits].astype(np.int64)
         step += 1
-    if nearest:
-        found = np.flatnonzero(best <= most)
-        yield partner[found], found
 
 
-def _candidates(rows: DataFrame, rule: Similarity, forest: Forest, nearest: bool) -> DataFrame:
-    """Distinct pairs (a, b) that meet in a block of a node and may be linked.
+def _likeliest(columns: list[np.ndarray], percent: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each row two others: the most similar one before it, and the most central one that it may be linked with.
 
-    ``rows`` holds path, block, node, size, left, right and component.  A block holds some
-    thousand rows; those that a batch cuts off are carried over to the next.
+    Central is what is similar to many; copies of one text have that text in common, even where
+    they have become too different from each other.
     """
-    most, percent = forest.differing_bits, rule.percent
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        path, block, node, *rest = (c.to_numpy() for c in table.columns)
-        new = np.concatenate([[True], (path[1:] != path[:-1]) | (block[1:] != block[:-1])])
-        for i, j in _met([np.cumsum(new), *rest], percent, most, nearest):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(node[i], node[j])), pa.array(np.maximum(node[i], node[j]))], schema=schema)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n = len(columns[0])
+    central, nearest, before = np.zeros(n, np.int64), np.full(n, most + 1), np.arange(n)
+    for i, j, apart in _similar(columns, percent, most):
+        central[i] += most + 1 - apart
+        central[j] += most + 1 - apart
+        closer = apart < nearest[j]
+        nearest[j[closer]], before[j[closer]] = apart[closer], i[closer]
+    centre = np.arange(n)
+    if central.any():
+        for i, j, _ in _similar(columns, percent, most):
+            for one, other in ((i, j), (j, i)):
+                better = central[other] > central[centre[one]]
+                centre[one[better]] = other[better]
+    for other in (before, centre):
+        found = np.flatnonzero(other != np.arange(n))
+        yield found, other[found]
+
+
+def _by_blocks(rows: DataFrame, compare: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]],
+               schema: str) -> DataFrame:
+    """Apply ``compare`` to whole blocks of nodes and the numbers of the blocks that their rows are in.
+
+    A block holds some thousand rows; those that a batch cuts off are carried over to the next.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-            path, block = table["path"].to_numpy(), table["block"].to_numpy()
-            last = int(((path != path[-1]) | (block != block[-1])).sum())
+            block = np.stack([table[c].to_numpy() for c in ("path", "block", "visited")])
+            new = np.append(True, (block[:, 1:] != block[:, :-1]).any(axis=0))
+            last = int(np.flatnonzero(new)[-1])
             held = table.slice(last)
             if last:
-                yield from pairs(table.slice(0, last))
+                yield from compare(table.slice(0, last), np.cumsum(new[:last]))
         if held is not None:
-            yield from pairs(held)
+            yield from compare(held, np.zeros(len(held), np.int64))
+
+    keys = ["path", "block", "visited"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(run, schema)
+
+
+def _columns(table: pa.Table, block: np.ndarray) -> list[np.ndarray]:
+    return [block, *(table[c].to_numpy() for c in ("size", "left", "right", "component"))]
 
-    dealt = rows.select("path", "block", "node", "size", "left", "right", "component") \
-        .repartition("path", "block").sortWithinPartitions("path", "block", "node")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+def _likely_pairs(closed: DataFrame, rule: Similarity, forest: Forest) -> DataFrame:
+    """Distinct pairs (a, b): each set and those of its nodes that it is likeliest linked with."""
+    percent, most = rule.percent, forest.differing_bits
+
+    def compare(table: pa.Table, block: np.ndarray) -> Iterator[pa.RecordBatch]:
+        node = table["node"].to_numpy()
+        for i, j in _likeliest(_columns(table, block), percent, most):
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])})
+
+    block = F.pmod(F.xxhash64("node", "path"), F.ceil(F.col("n") / SMALL))
+    rows = closed.withColumns({"block": block, "visited": F.lit(0), "component": F.col("node")})
+    return _by_blocks(rows, compare, "a long, b long").distinct()
 
 
 def _apart(closed: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of the closed nodes dealt to blocks so that all members of different components meet.
 
-    A small node is one block.  In a large one, rows of the most frequent
-    component stay in the block of their own, and all others visit every block.
+    A small node is one block.  In a large one, every row has a block of its own, and rows outside the most
+    frequent component also visit all blocks, some thousand of them at a time.
     """
     placed = closed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     large = materialize(placed.where(F.col("n") > SMALL), "large-nodes")
-    main = large.groupBy("path", "component").agg(F.count("*").alias("held")) \
-        .groupBy("path").agg(F.max_by("component", F.struct("held", "component")).alias("main"))
-    every = F.sequence(F.lit(0), F.ceil(F.col("n") / SMALL).cast("int") - 1)
-    visiting = large.join(main, "path").withColumn("block", F.explode(
-        F.when(F.col("component") == F.col("main"), F.array("block")).otherwise(every))).drop("main")
-    return placed.where(F.col("n") <= SMALL).unionByName(visiting)
+    main = large.groupBy("path", "component").agg(F.count("*").alias("held")).groupBy("path").agg(
+        F.max(F.struct("held", "component")).alias("main"))
+    visits = F.ceil((F.col("n") - F.col("main.held")) / SMALL)
+    blocks = F.ceil(F.col("n") / SMALL)
+    large = large.join(main, "path").where(visits > 0).withColumns({
+        "own": F.pmod(F.xxhash64("node", "path"), blocks), "visit": F.pmod(F.xxhash64("path", "node"), visits)})
+    home = F.transform(F.sequence(F.lit(0), visits - 1), lambda v: F.struct(F.col("own").alias("block"), v.alias("visited")))
+    away = F.transform(F.filter(F.sequence(F.lit(0), blocks - 1), lambda b: b != F.col("own")),
+                       lambda b: F.struct(b.alias("block"), F.col("visit").alias("visited")))
+    cells = F.when(F.col("component") == F.col("main.component"), home).otherwise(F.concat(home, away))
+    columns = [*placed.columns, "block", "visited"]
+    return placed.where(F.col("n") <= SMALL).withColumns({"block": F.lit(0).cast("long"), "visited": F.lit(0).cast("long")}) \
+        .unionByName(large.withColumn("cell", F.explode(cells)).select(*placed.columns, "cell.*").select(*columns))
+
+
+def overlaps(starts: np.ndarray, codes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of sets i and j, whose elements are codes from 0 on, stored one after another."""
+    ends, order = np.append(starts[1:], len(codes)), np.argsort(i, kind="stable")
+    found, marked = np.zeros(len(i), np.int64), np.zeros(codes.max() + 1, np.int64)
+    borders = np.flatnonzero(np.append(True, np.diff(i[order]) != 0))
+    for part in np.split(order, borders[1:]):
+        one, others = codes[starts[i[part[0]]]:ends[i[part[0]]]], j[part]
+        marked[one] = 1
+        sizes = ends[others] - starts[others]
+        begins = np.cumsum(sizes) - sizes
+        places = np.arange(sizes.sum()) + np.repeat(starts[others] - begins, sizes)
+        found[part] = np.add.reduceat(marked[codes[places]], begins)
+        marked[one] = 0
+    return found
+
+
+def _late_links(closed: DataFrame, groups: DataFrame, docs: DataFrame, rule: Similarity, forest: Forest) -> DataFrame:
+    """Links (a, b) between documents of different components, one for each two components of a block.
+
+    First the sketches tell which rows may have such a link at all.  Only these get their n-grams, and
+    are compared by them in their block, so pairs are never written down.
+    """
+    percent, most = rule.percent, forest.differing_bits
+
+    def contested(table: pa.Table, block: np.ndarray) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(len(table), bool)
+        for i, j, _ in _similar(_columns(table, block), percent, most):
+            met[i] = met[j] = True
+        yield from table.filter(pa.array(met)).to_batches()
+
+    def compare(table: pa.Table, block: np.ndarray) -> Iterator[pa.RecordBatch]:
+        columns = _columns(table, block)
+        met = [(i, j) for i, j, _ in _similar(columns, percent, most)]
+        if not met:
+            return
+        i, j = map(np.concatenate, zip(*met))
+        grams = table["grams"].combine_chunks()
+        grams = grams.chunk(0) if isinstance(grams, pa.ChunkedArray) else grams
+        codes = np.unique(grams.flatten().to_numpy(), return_inverse=True)[1]
+        size, component, node = columns[1], columns[4], table["node"].to_numpy()
+        linked = (100 + percent) * overlaps(np.cumsum(size) - size, codes, i, j) >= percent * (size[i] + size[j])
+        i, j = i[linked], j[linked]
+        _, one = np.unique(np.sort(np.stack([component[i], component[j]]), axis=0), axis=1, return_index=True)
+        yield pa.RecordBatch.from_pydict({"a": node[i[one]], "b": node[j[one]]})
+
+    what = "path long, block long, visited long, node long, size long, left long, right long, component long"
+    names = [column.split()[0] for column in what.split(", ")]
+    rows = materialize(_by_blocks(_apart(closed, groups).select(*names), contested, what), "contested")
+    sets = gram_sets(docs, rows.select("node"), rule).toDF("node", "grams") \
+        .withColumn("size", F.size("grams").cast("long")).dropDuplicates(["node", "size"])
+    return materialize(_by_blocks(rows.join(sets, ["node", "size"]), compare, "a long, b long").distinct(), "linked")
 
 
 def chosen_path_groups(docs: DataFrame, rule: Similarity = Similarity(), recall: float = 0.9999) -> DataFrame:
@@ -217,12 +301,10 @@ def chosen_path_groups(docs: DataFrame, rule: Similarity = Similarity(), recall:
     table = materialize(summaries(docs.where("doc_id is not null"), rule, forest), "minwise-tokens")
     sets = materialize(table.where("size > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("size", "tokens", "left", "right")]), "sets")
-    block = F.pmod(F.xxhash64("node", "path"), F.ceil(F.col("n") / SMALL)).cast("int")
-    closed = _closed_nodes(sets, forest).withColumn("block", block)
-
-    links = linked_pairs(_candidates(closed.withColumn("component", F.col("node")), rule, forest, True), docs, rule)
+    closed = _closed_nodes(sets, forest)
+    links = linked_pairs(_likely_pairs(closed, rule, forest), docs, rule)
     groups = connected_components(links)
-    late = linked_pairs(_candidates(_apart(closed, groups), rule, forest, False), docs, rule)
+    late = _late_links(closed, groups, docs, rule, forest)
     if not late.isEmpty():
         groups = connected_components(links.union(late))
 

@@ -59,10 +59,9 @@ class Shingler:
         return np.unique(hashed)
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Those of the pairs (a, b) that are linked, by the n-grams of their whole texts."""
-    pairs = materialize(pairs, "candidates")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def gram_sets(docs: DataFrame, ids: DataFrame, rule: Similarity) -> DataFrame:
+    """(doc_id, grams) of the documents named in ``ids``, from their whole texts."""
+    ids = ids.toDF("doc_id").distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
 
@@ -72,7 +71,13 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFra
             yield doc_id, shingles(text).view(np.int64)
 
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    stored = materialize(map_rows(texts, sets, "doc_id long, grams array<long>"), "gram-sets")
+    return materialize(map_rows(texts, sets, "doc_id long, grams array<long>"), "gram-sets")
+
+
+def linked_pairs(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Those of the pairs (a, b) that are linked, by the n-grams of their whole texts."""
+    pairs = materialize(pairs, "candidates")
+    stored = gram_sets(docs, pairs.select("a").union(pairs.select("b")), rule)
     common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     sides = pairs.join(stored.toDF("a", "of_a"), "a").join(stored.toDF("b", "of_b"), "b")
     return materialize(sides.where((100 + rule.percent) * common >= rule.percent * both).select("a", "b"), "linked")
