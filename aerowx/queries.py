@@ -13,7 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.plans import enrichment, history, jobs, landing, models, reports, staging, weather_reports
+from aerowx.plans import (
+    causes,
+    enrichment,
+    history,
+    jobs,
+    landing,
+    models,
+    prediction,
+    reports,
+    staging,
+    weather_reports,
+)
 from aerowx.session import materialize, new_work_dir, table_path
 from aerowx.sources import payloads, sinks, tables
 
@@ -439,6 +450,26 @@ def delay_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.delay_classifier(_enriched(spark, data_dir))
 
 
+def delay_features_hour_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's outcome beside the board state and weather known an hour before it."""
+    return prediction.features_before(tables.flight_snapshots(spark, data_dir), tables.weather_snapshots(spark, data_dir))
+
+
+def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of the earlier months predicts each month's delays."""
+    return prediction.backtest(_enriched(spark, data_dir))
+
+
+def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed arrivals and the next departure of the same aircraft that day."""
+    return causes.delay_propagation(*_staged(spark, data_dir), tables.flight_aircraft(spark, data_dir))
+
+
+def weather_effect_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each weather condition goes with more delays than chance explains."""
+    return causes.weather_effect_test(_enriched(spark, data_dir))
+
+
 def delay_minutes_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares effects of the matched weather on delay minutes."""
     return models.delay_regression(_enriched(spark, data_dir))

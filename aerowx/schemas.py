@@ -33,6 +33,8 @@ FLIGHT_SNAPSHOT_SCHEMA = T.StructType(
 
 # The 13 observation fields of a weather snapshot as the poller lands them:
 # numbers that may be written as integers or decimals are kept as text.
+FLIGHT_AIRCRAFT_SCHEMA = "flightID string, direction string, registration string, reported_at timestamp_ntz"
+
 WEATHER_OBSERVATION_FIELDS = [
     "condition", "condition_description", "temp", "pressure", "humidity",
     "visibility", "wind_speed", "wind_direction", "cloudiness", "rain", "snow",

@@ -35,6 +35,15 @@ def _is_object(v: Column) -> Column:
     return _get(v, "$", "map<string,variant>").isNotNull()
 
 
+def _with_document(payloads: DataFrame, text: Column) -> DataFrame:
+    """Add ``_doc``, the text as VARIANT.
+
+    The detour through an array of one keeps the optimiser from copying the parser into
+    every later expression on ``_doc``, so each payload is parsed once.
+    """
+    return payloads.select("*", F.explode(F.array(strict_json(text))).alias("_doc"))
+
+
 def _crawl_date(fetched_at: str = "fetched_at") -> Column:
     """The crawl's own date as ``yyyy-MM-dd`` text."""
     return F.to_date(F.col(fetched_at)).cast("string")
@@ -46,7 +55,7 @@ def parse_board(payloads: DataFrame) -> DataFrame:
     """Add ``_doc``: the payload minus its first and last character, as VARIANT."""
     p = F.col("payload")
     inner = F.when(F.length(p) >= 2, F.expr("substring(payload, 2, length(payload) - 2)")).otherwise("")
-    return payloads.withColumn("_doc", strict_json(inner))
+    return _with_document(payloads, inner)
 
 
 def _direction_lists(doc: Column, direction: str) -> Column:
@@ -141,7 +150,7 @@ WEATHER_REQUIRED = {
 
 
 def parse_weather(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("_doc", strict_json("payload"))
+    return _with_document(payloads, F.col("payload"))
 
 
 def weather_reject_reason(doc: Column) -> Column:

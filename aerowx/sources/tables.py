@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx.schemas import (
+    FLIGHT_AIRCRAFT_SCHEMA,
     FLIGHT_SNAPSHOT_SCHEMA,
     LANDING_FILE_SCHEMA,
     PAYLOAD_SCHEMA,
@@ -53,6 +54,11 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing_files(spark, table_path(data_dir, "landing_files"))
 
 
+def flight_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of the aircraft operating each flight."""
+    return spark.read.schema(FLIGHT_AIRCRAFT_SCHEMA).parquet(table_path(data_dir, "flight_aircraft"))
+
+
 def spark_read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet folder read with a declared schema."""
     return spark.read.schema(schema).parquet(path)
