@@ -31,6 +31,9 @@ FREE_WORDS = 30.0  # a text speaks with the weight of so many independent words
 SMOOTHING = 20.0  # records that a host's domain counts for, and a domain's surroundings
 UNDETERMINED = "und"
 LEAST_CONFIDENCE = 0.5
+# A text in none of the modelled languages is this much less likely per letter sequence than one in its best
+# language usually is.  Texts in the languages themselves stay above 3.1, Polish, Russian or random letters don't.
+FOREIGN = 3.5
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -41,6 +44,16 @@ class TextModel:
     languages: list[str]
     table: np.ndarray  # buckets x languages
 
+    @property
+    def usual(self) -> np.ndarray:
+        """Mean log-probability of a letter sequence in the texts that each language was learned from.
+
+        The least probability of a language is that of a sequence never seen, which has no weight here.
+        """
+        table = self.table.astype(np.float64)
+        weights = np.exp(table) - np.exp(table.min(axis=0))
+        return (weights * table).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-300)
+
 
 @cache
 def _kinds() -> np.ndarray:
@@ -118,16 +131,16 @@ def train_text_model(labelled: DataFrame) -> TextModel:
 def text_evidence(records: DataFrame, keys: list[str], model: TextModel) -> DataFrame:
     """Add ``evidence``, a log-likelihood per language from the whole text, and ``guess``.
 
-    ``evidence`` is NULL for a text without letters.
+    Both are NULL for a text without letters, and for one that is unlikely in every language.
     """
     shared = records.sparkSession.sparkContext.broadcast(model)
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        table = shared.value.table.astype(np.float64)
+        table, usual = shared.value.table.astype(np.float64), shared.value.usual
         for *rest, text in rows:
             counts, n = count_sequences(text)
             total = counts @ table
-            if not n or not len(total):
+            if not n or not len(total) or total.max() / counts.sum() < usual[total.argmax()] - FOREIGN:
                 yield *rest, None, None
                 continue
             total *= min(n, FREE_WORDS) / n
@@ -153,8 +166,8 @@ def identify_languages(records: DataFrame, keys: list[str], model: TextModel) ->
     """Language of every record from ``text``, ``declared`` and ``address``.
 
     Returns the keys, declared, lang, confidence and kept.  Any of the three
-    may be NULL and then says nothing.  A text without letters is
-    undetermined: its lang is ``und`` and it isn't kept.  Repeated rows are
+    may be NULL and then says nothing.  A text without letters, or in
+    none of the modelled languages, is undetermined: its lang is ``und`` and it isn't kept.  Repeated rows are
     separate records.
     """
     n = len(model.languages)

@@ -139,15 +139,15 @@ def _cells(stats: DataFrame) -> DataFrame:
 
 
 def robust_distances(stats: DataFrame) -> DataFrame:
-    """Add ``distance``: squared, scaled so that half of a normal group lies below the chi-square median."""
+    """(row, distance) of each row of ``stats``: squared, scaled so that half of a normal group lies below the chi-square median."""
     names, d = list(FEATURES), len(FEATURES)
     # Stored tables have a known size, so Spark broadcasts the small ones and no large group is shuffled.
     cells = materialize(_cells(stats), "cells")
-    raw = stats.join(cells, ["lang", "source"]).select("doc_id", "cell", "judged", "n_words", "word_chars", "n_lines",
+    raw = stats.join(cells, ["lang", "source"]).select("row", "cell", "judged", "n_words", "word_chars", "n_lines",
                                                         *[c.alias(n) for n, c in _features().items()])
     middle = materialize(
         raw.groupBy("cell").agg(*[F.percentile_approx(n, 0.5).alias(f"mid_{n}") for n in names]), "medians")
-    rows = materialize(raw.join(middle, "cell").select("doc_id", "cell", "judged", *[
+    rows = materialize(raw.join(middle, "cell").select("row", "cell", "judged", *[
         ((F.col(n) - F.col(f"mid_{n}")) / spread).alias(n) for n, spread in _spreads().items()]), "deviations")
 
     unit = [float(i == j) for i in range(d) for j in range(d)]
@@ -166,7 +166,7 @@ def robust_distances(stats: DataFrame) -> DataFrame:
     scale = materialize(near.groupBy("cell").agg(F.percentile_approx("distance", 0.5).alias("median")), "scales")
     usual = chi_square_quantile(0.5, d)
     return near.where("judged").join(scale, "cell").select(
-        "doc_id", (F.col("distance") * F.least(F.lit(1.0), usual / F.greatest("median", F.lit(1e-9))))
+        "row", (F.col("distance") * F.least(F.lit(1.0), usual / F.greatest("median", F.lit(1e-9))))
         .alias("distance"))
 
 
@@ -182,14 +182,16 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     n_repeat_words, base_failed (too few words, or too many of them repeated),
     distance and kept.  Documents that pass the base limits are kept unless
     they lie far outside their group.  Extra columns of ``docs`` are ignored;
-    NULL in lang or source counts as a group of its own; doc_id must be
-    unique, and repeated rows are judged alike.
+    NULL in lang or source counts as a group of its own.  Every row is judged
+    by itself, whether its doc_id is NULL or repeated; repeated rows are judged
+    alike, and an empty table gives no rows.
     """
-    stats = materialize(text_statistics(docs), "statistics").withColumn(
+    numbered = text_statistics(docs).withColumn("row", F.monotonically_increasing_id())
+    stats = materialize(numbered, "statistics").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    far = robust_distances(stats.where("not base_failed")).dropDuplicates(["doc_id"])
+    far = robust_distances(stats.where("not base_failed"))
     limit = chi_square_quantile(CONFIDENCE, len(FEATURES))
-    return stats.join(far, "doc_id", "left").select(
+    return stats.join(far, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"))

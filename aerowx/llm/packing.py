@@ -106,9 +106,13 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, rule: str = "norm") -> Da
         offset = group["length"].groupby(sequence).cumsum() - group["length"]
         return group.assign(sequence_id=(key[0] << 32) + sequence, offset=offset).drop(columns="task")
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return (pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("task").applyInPandas(pack, schema))
+    # pandas would turn a column with a NULL into floats, which can't hold every id.
+    ids = {"named": F.col("doc_id").isNotNull(), "doc_id": F.coalesce("doc_id", F.lit(0).cast("long"))}
+    schema = ("doc_id long, piece int, start long, length long, ids_crc32 long, named boolean, "
+              "sequence_id long, offset long")
+    return (pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).withColumns(ids)
+            .groupBy("task").applyInPandas(pack, schema)
+            .withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
@@ -116,7 +120,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
     """Tokenize all documents and pack them into as few sequences as best fit finds.
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and
-    offset (its place in the sequence, without gaps from 0).
+    offset (its place in the sequence, without gaps from 0).  Rows with a NULL or
+    repeated doc_id are packed like all others; an empty table gives no rows.
     """
     most = min(capacity.tokens, int((capacity.attention or capacity.tokens**2)**0.5))
     pieces = tokenized_pieces(docs, tokenizer_file, end_id, most)
