@@ -8,37 +8,63 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.llm import jaccard, language, outliers, packing
 from aerowx.llm.vocabularies import vocabulary_file
 from aerowx.session import materialize, table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows with a rejected doc_id go; repeated rows share their fate, and rows without doc_id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+BROADCAST_ROWS = 2_000_000  # 16 MB of row numbers
+CAPACITY = packing.Capacity(tokens=4096, documents=64)
+
+
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
+    """Add a number of each row's own: its doc_id if all rows have one that is unique."""
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is null or n > 1").isEmpty():
+        return docs.withColumn(row, F.col("doc_id"))
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+
+
+def _judged(docs: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose numbers ``reject`` returns; it gets them as doc_id.
+
+    Few numbers are broadcast, so that the texts needn't be shuffled.
+    """
+    row = max(docs.columns, key=len) + "_row"  # longer than any name there is
+    rows = _numbered(docs, row)
+    rejected = materialize(reject(rows.withColumn("doc_id", F.col(row))).select(F.col("doc_id").alias(row)), "rejected")
+    if rejected.count() <= BROADCAST_ROWS:
+        rejected = F.broadcast(rejected)
+    return rows.join(rejected, row, "left_anti").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language that can be told, such as texts without letters."""
-    found = language.identify_languages(language.document_records(docs), ["doc_id"], language.train_text_model(docs))
-    return _without(docs, found.where("not kept"))
+    model = language.train_text_model(docs)
+    return _judged(docs, lambda rows: language.identify_languages(
+        language.document_records(rows), ["doc_id"], model).where("not kept"))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop very short, repetitive and outlying documents."""
-    return _without(docs, outliers.judge_documents(docs).where("not kept"))
+    return _judged(docs, lambda rows: outliers.judge_documents(rows).where("not kept"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    return _without(docs, jaccard.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the first document of each group of near-duplicates: the one with the smallest doc_id, if these are unique.
+
+    Repeated rows are copies too, with or without a doc_id.
+    """
+    return _judged(docs, lambda rows: jaccard.near_duplicates(rows).where("doc_id != component_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place of every remaining document in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, vocabulary_file("word_bpe_49k.json"), end_id=1)
+    """Place of every remaining document in sequences of 4096 tokens and at most 64 documents."""
+    return packing.pack_documents(docs, vocabulary_file("word_bpe_49k.json"), end_id=1, capacity=CAPACITY)
 
 
 STAGES = [
