@@ -48,7 +48,7 @@ def _frequency_sketch(docs: DataFrame, rule: Similarity) -> np.ndarray:
         for (text,) in rows:
             held.append(shingles(text) >> np.uint64(64 - SKETCH_BITS))
             size += len(held[-1])
-            if size > 1 << 21:
+            if size > 1 << 18:
                 counts += np.bincount(np.concatenate(held).astype(np.int64), minlength=len(counts))
                 held, size = [], 0
         if held:

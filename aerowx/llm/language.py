@@ -26,7 +26,7 @@ TRAINING_ROWS = 2_000  # distinct labelled texts per language at most, chosen by
 LEAST_ROWS = 5  # languages with fewer labelled texts aren't modelled
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
-PART_CHARS = 1 << 20  # of a long text, counted at once
+PART_CHARS = 1 << 17  # of a long text, counted at once
 FREE_WORDS = 30.0  # a text speaks with the weight of so many independent words at most
 SMOOTHING = 20.0  # records that a host's domain counts for, and a domain's surroundings
 UNDETERMINED = "und"

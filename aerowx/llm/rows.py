@@ -36,5 +36,6 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
         for group in _grouped(function(rows)):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*group), arrow)]
             yield pa.RecordBatch.from_arrays(columns, names=arrow.names)
+        pa.default_memory_pool().release_unused()  # the worker may idle from here on
 
     return df.mapInArrow(run, schema)
