@@ -61,8 +61,14 @@ def _pack(blocks: np.ndarray) -> tuple[bytes, np.ndarray]:
     return b"".join(packed), np.array([len(p) for p in packed], np.uint64)
 
 
-def encode_file(doc_ids: list[int], documents: list[bytes]) -> bytes:
-    """The file for documents given as packed little-endian 32-bit ids."""
+_UNNAMED = 1 << 63
+
+
+def encode_file(doc_ids: list[int | None], documents: list[bytes]) -> bytes:
+    """The file for documents given as packed little-endian 32-bit ids.
+
+    The highest bit of a document's count says that it has no doc_id.
+    """
     counts = np.array([len(d) // 4 for d in documents], "<u8")
     ids = np.frombuffer(b"".join(documents), "<u4")
     if len(ids):
@@ -71,7 +77,8 @@ def encode_file(doc_ids: list[int], documents: list[bytes]) -> bytes:
     parts = [_pack(blocks[i:i + PACKED_AT_ONCE]) for i in range(0, len(blocks), PACKED_AT_ONCE)]
     lengths = np.concatenate([np.zeros(1, np.uint64), *(x[1] for x in parts)])
     head = np.array([len(documents), counts.sum(), len(blocks)], "<u8")
-    return b"".join((MAGIC, head.tobytes(), np.array(doc_ids, "<i8").tobytes(), counts.tobytes(),
+    return b"".join((MAGIC, head.tobytes(), np.array([i or 0 for i in doc_ids], "<i8").tobytes(),
+                     (counts | np.array([(i is None) * _UNNAMED for i in doc_ids], "<u8")).tobytes(),
                      np.cumsum(lengths).astype("<u8").tobytes(), *(x[0] for x in parts)))
 
 
@@ -84,7 +91,8 @@ class TokenFile:
         self.content = memoryview(content)
         n, self.size, blocks = map(int, np.frombuffer(content, "<u8", 3, 4))
         self.doc_ids = np.frombuffer(content, "<i8", n, 28)
-        self.counts = np.frombuffer(content, "<u8", n, 28 + 8 * n).astype(np.int64)
+        counts = np.frombuffer(content, "<u8", n, 28 + 8 * n)
+        self.named, self.counts = counts < _UNNAMED, (counts % _UNNAMED).astype(np.int64)
         self.starts = np.frombuffer(content, "<u8", blocks + 1, 28 + 16 * n).astype(np.int64)
         self.base = 28 + 16 * n + 8 * (blocks + 1)
 
@@ -125,7 +133,8 @@ class TokenFile:
         """(doc_id, place of its first id, ids) of each document, a run of blocks at a time."""
         ends = np.cumsum(self.counts)
         begins, held, held_from = ends - self.counts, np.empty(0, np.uint32), 0
-        for doc_id, start, stop in zip(self.doc_ids.tolist(), begins.tolist(), ends.tolist()):
+        doc_ids = [i if named else None for i, named in zip(self.doc_ids.tolist(), self.named)]
+        for doc_id, start, stop in zip(doc_ids, begins.tolist(), ends.tolist()):
             if stop > held_from + len(held):
                 ahead = min(self.size, max(stop, start + PACKED_AT_ONCE * BLOCK))
                 held, held_from = self.read(start, ahead), start
@@ -140,8 +149,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     n_tokens.  A file's name is that of its task's attempt, so a task
     that runs again leaves the first file unused and lists the new one.
     A NULL text is an empty document, which still gets its end id; documents
-    that share a doc_id lie next to each other; rows without doc_id can't be
-    placed and are an error.
+    that share a doc_id lie next to each other; rows without doc_id
+    come first.  An empty table gives no files.
     """
     content = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     ending = np.array([end_id], "<u4").tobytes()

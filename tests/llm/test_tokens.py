@@ -117,3 +117,12 @@ def test_packed_documents(docs):
     assert {r.doc_id for r in rows} == set(range(len(TEXTS)))
     assert all(r.start == 64 * r.piece for r in rows)
     assert packing.pack_documents(docs.limit(0), vocabulary_file("word_bpe_49k.json"), 1).count() == 0
+
+
+def test_documents_without_id_are_stored_first(spark):
+    large = (1 << 60) + 1
+    docs = spark.createDataFrame([(large, "the last"), (None, "a text without id"), (-5, None), (None, "")],
+                                 "doc_id long, text string").repartition(3)
+    rows = token_files.stored_token_digests(docs, vocabulary_file("byte_bpe_50k.json"), end_id=2).orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [None, None, -5, large]
+    assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(4)]
