@@ -1,112 +1,47 @@
-"""A keyed table on Parquet with upserts that a stop at any point can't damage.
-
-Rows live in partitions named by a *home* value that each key receives when
-it is first written (for flights, the scheduled date it first had) and keeps
-for good, so a key never moves between partitions and never leaves a stale
-copy behind.  An upsert writes new versions of the partitions it touches beside
-the old ones.  A small manifest lists the folder of each partition's current
-version, and the table's schema; publishing the next manifest is one
-rename.  A run that stops before it leaves the table as it was, and running it
-again gives the same rows.
-
-Replaced versions stay on storage for readers that still use them; delete
-folders that no recent manifest lists when no job runs.
-
-The list of touched homes is collected to the driver to prune partitions;
-it is bounded by the number of distinct home values (dates) in one batch.
+"""Keyed tables kept current by plain Parquet writes.
+
+A table is a folder with one subfolder per batch of new rows.  Its rows are
+reduced by a *keep rule* that picks one row per key by the values alone, such
+as "the newest crawl wins".  Picking within each batch first and among the
+picked rows later gives the same rows as picking among all at once, so a
+batch never needs to look at what is stored, batches may come in any order,
+and writing one again, after a stop or by mistake, changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aerowx.session import list_names, materialize, read_small_file, write_small_file
-
-HOME = "home"
-_NULL_HOME = "none"
-
-
-class KeyedStore:
-    """A table of rows unique per ``keys``, in partitions by ``home``."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark, self.path, self.keys = spark, path, list(keys)
-
-    def _manifest(self) -> dict | None:
-        """The newest manifest: number, schema, and folder by home."""
-        names = sorted(n for n in list_names(self.spark, f"{self.path}/manifests") if n.endswith(".json"))
-        return json.loads(read_small_file(self.spark, f"{self.path}/manifests/{names[-1]}")) if names else None
+from aerowx.session import list_names
 
-    def exists(self) -> bool:
-        """Whether a first write has been completed, if only of no rows."""
-        return self._manifest() is not None
+KeepRule = Callable[[DataFrame], DataFrame]
 
-    def read(self, homes: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows with ``home``, of all partitions or the given ones."""
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        folders = [folder for home, folder in manifest["partitions"].items() if homes is None or home in homes]
-        schema = T.StructType.fromJson(manifest["schema"])
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
-    def homes_of(self, keys_df: DataFrame) -> DataFrame:
-        """(keys, home) of the stored keys among ``keys_df``; key columns only are scanned."""
-        stored = self.read().select(*self.keys, HOME)
-        return stored.join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
+def write_batch(rows: DataFrame, path: str, batch: int | str) -> None:
+    """Store ``rows`` as the batch of that name, in place of an earlier attempt at it."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
-    def current(self, keys_df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """(stored rows of the keys in ``keys_df``, their (keys, home))."""
-        if not self.exists():
-            empty = keys_df.limit(0)
-            return empty, empty.select(*self.keys).withColumn(HOME, F.lit(None).cast("string"))
-        homes = self.homes_of(keys_df)
-        touched = [r[HOME] for r in homes.select(HOME).distinct().collect()]
-        rows = self.read(touched).join(keys_df.select(*self.keys).distinct(), self.keys, "left_semi")
-        return rows, homes
 
-    def assign_homes(self, updates: DataFrame, new_home: Column, homes: DataFrame) -> DataFrame:
-        """``updates`` with ``home``: the stored home of a known key, else ``new_home``."""
-        fresh = F.coalesce(new_home.cast("string"), F.lit(_NULL_HOME))
-        known = homes.withColumnRenamed(HOME, "_stored_home")
-        return (updates.drop(HOME).join(known, self.keys, "left")
-                       .withColumn(HOME, F.coalesce(F.col("_stored_home"), fresh))
-                       .drop("_stored_home"))
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str,
+                 batches: list[str] | None = None) -> DataFrame:
+    """Rows of all batches, or of the named subfolders; a key may occur once in each. No rows if there are none."""
+    folders = list_names(spark, path) if batches is None else batches
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in folders])
 
-    def apply(self, changed: DataFrame, materialized: bool = False) -> None:
-        """Put ``changed`` rows (with ``home``) in the place of their stored versions.
 
-        Applying the same rows again changes nothing.
-        """
-        if not materialized:
-            changed = materialize(changed, "store-changes")
-        manifest = self._manifest() or {"number": 0, "schema": changed.schema.jsonValue(), "partitions": {}}
-        touched = [r[HOME] for r in changed.select(HOME).distinct().collect()]
-        if manifest["number"] and not touched:
-            return
-        partitions = dict(manifest["partitions"])
-        if touched:
-            rows = changed
-            if manifest["number"]:
-                kept = self.read(touched).join(changed.select(*self.keys), self.keys, "left_anti")
-                rows = kept.unionByName(changed.select(*kept.columns))
-            version = f"versions/{uuid.uuid4().hex}"
-            folder = F.concat(F.lit("p-"), F.hex(F.encode(HOME, "UTF-8")))  # any text, empty or long, as a folder name
-            rows.withColumn("folder", folder).write.partitionBy("folder").parquet(f"{self.path}/{version}")
-            partitions |= {home: f"{version}/folder=p-{home.encode().hex().upper()}" for home in touched}
-        number = manifest["number"] + 1
-        write_small_file(self.spark, f"{self.path}/manifests/{number:012d}.json", json.dumps(
-            {"number": number, "schema": manifest["schema"], "partitions": partitions}))
+def compact(spark: SparkSession, path: str, schema: T.StructType, keep: KeepRule) -> list[str]:
+    """Store the current row of every key as one more batch, and name the subfolders that it makes needless.
 
-    def upsert(self, updates: DataFrame, new_home: Column) -> None:
-        """Replace (or insert) the rows of the keys in ``updates``."""
-        _, homes = self.current(updates)
-        self.apply(self.assign_homes(updates, new_home, homes))
+    Readers get the same rows before, during and after, also if the job stops
+    part way.  Delete the named subfolders when no reader uses them any more.
+    """
+    merged = list_names(spark, path)
+    write_batch(keep(read_batches(spark, path, schema, merged)).select(*schema.names), path,
+                f"compacted-{uuid.uuid4().hex}")
+    return merged

@@ -1,96 +1,68 @@
-"""Keyed upserts of newly landed snapshots into staged tables.
-
-The staged tables are :class:`aerowx.operators.upsert.KeyedStore` folders:
-flights keyed by ``(direction, flightID)`` with the scheduled date as home
-partition, weather keyed by observation time with its date as home.  A
-merge ranks, per incoming key, the stored row against the incoming
-candidates with the rule the full rebuild uses, keeps the stored row on a
-tie, and rewrites only the home partitions of keys whose row changed.  A
-batch that changes nothing writes nothing, so merging the same batch again
-is a no-op, and the staged table always equals a full rebuild over
-everything merged so far.
+"""Staged tables that newly landed snapshots are merged into.
+
+Flights are kept as the newest snapshot of each ``(direction, flightID)`` per
+batch, weather as one typed observation per time and batch.  Reading applies
+the rules of a full staging run to what the batches kept, so the result always
+equals staging everything merged so far at once, late snapshots included.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aerowx.operators.dedup import asc_last, keep_first
-from aerowx.operators.upsert import HOME, KeyedStore
+from aerowx.operators.upsert import compact, read_batches, write_batch
 from aerowx.plans import staging
-from aerowx.schemas import STAGED_FLIGHT_COLUMNS, STAGED_WEATHER_COLUMNS
-from aerowx.session import materialize, path_exists
+from aerowx.schemas import FLIGHT_RECORD_FIELDS, WEATHER_OBSERVATION_FIELDS, WEATHER_SNAPSHOT_SCHEMA, WEATHER_TEXT_NUMBERS
+
+FLIGHT_ROWS = T.StructType([T.StructField(c, T.StringType()) for c in ["direction", *FLIGHT_RECORD_FIELDS]])
+LANDED_WEATHER_ROWS = T.StructType([WEATHER_SNAPSHOT_SCHEMA[c] for c in ["timestamp", *WEATHER_OBSERVATION_FIELDS]])
+TYPED_WEATHER_ROWS = T.StructType([T.StructField(f.name, T.DoubleType()) if f.name in WEATHER_TEXT_NUMBERS else f
+                                   for f in LANDED_WEATHER_ROWS])
+
 
-FLIGHT_KEY = ["direction", "flightID"]
+def _newest(snapshots: DataFrame) -> DataFrame:
+    return staging.latest_snapshots(snapshots.select(*FLIGHT_ROWS.names)).drop("timestamp")
 
 
-def flight_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, FLIGHT_KEY)
+def merge_flights(snapshots: DataFrame, path: str, batch: int | str) -> None:
+    """Merge raw snapshots into the flights at ``path``; the same batch again changes nothing."""
+    write_batch(_newest(snapshots), path, batch)
 
 
-def weather_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, ["timestamp"])
+def merge_weather(snapshots: DataFrame, path: str, batch: int | str) -> None:
+    """Merge weather snapshots into the observations at ``path``; the same batch again changes nothing."""
+    write_batch(staging.dedup_weather(staging.normalize_weather(snapshots)), path, batch)
 
 
-def flight_store_rows(snapshots: DataFrame) -> DataFrame:
-    """Latest snapshot per flight as a staged row, with ``badge_id`` for exact ties."""
-    latest = staging.latest_snapshots(snapshots)
-    staged = staging.add_flight_times(latest.withColumn("flightSTATUSCLASS", F.lit(None).cast("string")))
-    return staged.select(*STAGED_FLIGHT_COLUMNS, "badge_id")
+def merge_landed_weather(snapshots: DataFrame, path: str, batch: int | str) -> None:
+    """As :func:`merge_weather`, with values as they landed."""
+    write_batch(staging.dedup_weather(snapshots), path, batch)
 
 
-def _merge(store: KeyedStore, candidates: DataFrame, order, new_home, changes_path: str | None) -> DataFrame | None:
-    spark = candidates.sparkSession
-    if changes_path and path_exists(spark, f"{changes_path}/_SUCCESS"):
-        changed = spark.read.parquet(changes_path)  # this batch was begun before
-    else:
-        current, homes = store.current(candidates)
-        ranked = (current.drop(HOME).withColumn("_src", F.lit(0))
-                         .unionByName(candidates.withColumn("_src", F.lit(1))))
-        winners = keep_first(ranked, store.keys, order + [F.col("_src").asc()])
-        changed = store.assign_homes(winners.filter(F.col("_src") == 1).drop("_src"), new_home, homes)
-        if changes_path:
-            changed.write.mode("overwrite").parquet(changes_path)
-            changed = spark.read.parquet(changes_path)
-        else:
-            changed = materialize(changed, "store-merge")
-    store.apply(changed, materialized=True)
-    return None if changed.isEmpty() else changed.drop(HOME)
+def latest_flights(spark: SparkSession, path: str) -> DataFrame:
+    """The newest snapshot of every flight merged so far."""
+    return staging.latest_snapshots(read_batches(spark, path, FLIGHT_ROWS)).drop("badge_id")
 
 
-def merge_flights(spark: SparkSession, store_path: str, batch: DataFrame,
-                  changes_path: str | None = None) -> DataFrame | None:
-    """Upsert raw snapshots into the staged flight store.
+def staged_flights(spark: SparkSession, path: str) -> DataFrame:
+    return staging.stage_flights(read_batches(spark, path, FLIGHT_ROWS))
 
-    A flight absent from the store is inserted; a stored flight is replaced
-    when the batch holds a snapshot the latest-snapshot rule ranks above the
-    stored one.  Returns the changed rows, or None when nothing changed.
-    They are kept at ``changes_path``, if given, before the store changes: a
-    batch that runs again after a stop then returns the same rows.
-    """
-    return _merge(flight_store(spark, store_path), flight_store_rows(batch),
-                  staging.latest_snapshot_order(), F.col("flightSCHED_DATE"), changes_path)
 
+def staged_weather(spark: SparkSession, path: str) -> DataFrame:
+    return staging.stage_typed_weather(read_batches(spark, path, TYPED_WEATHER_ROWS))
 
-def merge_weather(spark: SparkSession, store_path: str, typed_observations: DataFrame,
-                  changes_path: str | None = None) -> DataFrame | None:
-    """Upsert typed observations into the staged weather store.
 
-    A new observation time is inserted; an existing one keeps whichever row
-    the staging tie rule ranks first among the stored row and the batch rows.
-    Returns the changed rows, or None when nothing changed; ``changes_path``
-    works as for flights.
-    """
-    candidates = staging.stage_typed_weather(typed_observations)
-    order = [asc_last(c) for c in STAGED_WEATHER_COLUMNS[:-1]]
-    return _merge(weather_store(spark, store_path), candidates, order,
-                  F.to_date("timestamp").cast("string"), changes_path)
+def landed_weather(spark: SparkSession, path: str) -> DataFrame:
+    """One observation per time with values as they landed."""
+    return staging.dedup_weather(read_batches(spark, path, LANDED_WEATHER_ROWS))
 
 
-def staged_flights(spark: SparkSession, store_path: str) -> DataFrame:
-    return flight_store(spark, store_path).read().select(*STAGED_FLIGHT_COLUMNS)
+def compact_flights(spark: SparkSession, path: str) -> list[str]:
+    """Put the newest snapshots into one batch; returns the subfolders that may then be deleted."""
+    return compact(spark, path, FLIGHT_ROWS, _newest)
 
 
-def staged_weather(spark: SparkSession, store_path: str) -> DataFrame:
-    return weather_store(spark, store_path).read().select(*STAGED_WEATHER_COLUMNS)
+def compact_weather(spark: SparkSession, path: str) -> list[str]:
+    """As :func:`compact_flights`, for typed observations."""
+    return compact(spark, path, TYPED_WEATHER_ROWS, staging.dedup_weather)

@@ -72,37 +72,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _hadoop(spark: SparkSession, path: str):
     """(file system, path) as Hadoop objects, for storage of any kind that Spark reads."""
     inner = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return inner.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), inner
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    fs, inner = _hadoop(spark, path)
+    return bool(fs.exists(inner))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder; none if it doesn't exist."""
     fs, inner = _hadoop(spark, folder)
     return [s.getPath().getName() for s in fs.listStatus(inner)] if fs.exists(inner) else []
-
-
-def read_small_file(spark: SparkSession, path: str) -> str:
-    """Text of a control file of a few lines."""
-    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
-
-
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a control file at once: it appears whole, by a rename, or not at all."""
-    fs, target = _hadoop(spark, path)
-    _, draft = _hadoop(spark, f"{os.path.dirname(path)}/_{uuid.uuid4().hex}")
-    out = fs.create(draft)
-    out.write(bytearray(text.encode()))
-    out.close()
-    if not fs.rename(draft, target):
-        raise FileExistsError(f"{path} was written by another job meanwhile")

@@ -1,19 +1,9 @@
-"""Streams whose outputs depend on changing flight state.
-
-Hourly delay counts: the latest-state stream emits the flights whose state
-changed in a micro-batch.  For each, the previous stored state is retracted
-from its scheduled hour and the new state added, and these deltas are
-written to a log partitioned by micro-batch before the state table is
-updated.  A replayed micro-batch finds its delta already committed and only
-repeats the (idempotent) state upsert, so no delta is lost or counted twice.
-The counts are the sums of all deltas.
-
-Enriched dataset: flight and weather snapshots both stream into staged
-stores.  A changed flight is re-matched against the current observations; a
-new or revised observation re-matches only the flights whose scheduled time
-lies between its neighbouring observations, the only ones whose nearest
-observation can change.  Each run processes the weather stream, then the
-flight stream, each from its own checkpoint.
+"""Results that follow the changing state of flights, and alerts raised once.
+
+Hourly delay counts and the enriched dataset are computed from the staged
+tables that the streams keep current.  A flight whose state changes, or a late
+observation that is nearer than the one matched so far, needs no correction of
+earlier output.
 """
 
 from __future__ import annotations
@@ -21,136 +11,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.functions.timefn import floor_div, micros_to_ntz, ntz_to_micros
+from aerowx.functions.timefn import floor_div, micros_to_ntz, ntz_to_micros, whole_minutes_between
+from aerowx.operators.dedup import keep_first
 from aerowx.operators.nearest import CellIndex
-from aerowx.operators.sequence import with_neighbors
+from aerowx.operators.upsert import read_batches, write_batch
 from aerowx.plans import enrichment, merge, staging
-from aerowx.operators.upsert import HOME, KeyedStore
-from aerowx.schemas import ENRICHED_COLUMNS, STAGED_FLIGHT_COLUMNS, WEATHER_VALUE_COLUMNS
-from aerowx.session import materialize, path_exists
-from aerowx.streaming.incremental import landed_flight_stream, landed_weather_stream
-from aerowx.streaming.state import latest_state_aggregate, latest_state_store
+from aerowx.schemas import ENRICHED_COLUMNS, WEATHER_VALUE_COLUMNS
+from aerowx.session import list_names
+from aerowx.streaming.incremental import landed_flight_stream, run_flight_staging, run_stream, run_weather_staging
 
 HOUR_US = 3_600_000_000
-DAY_US = 24 * HOUR_US
-
+ALERT_ROWS = (
+    "direction string, flightID string, flightFLT string, flightSTATUS string, flightSCHED_DATETIME timestamp_ntz, "
+    "alerted_at timestamp_ntz, announced_delay int, notice_minutes int")
 
-# ------------------------------------------------------------ hourly delays
 
-def _hourly_contribution(state: DataFrame, sign: int) -> DataFrame:
-    staged = staging.add_flight_times(state)
+def hourly_delays(spark: SparkSession, flights_path: str) -> DataFrame:
+    """Staged flights and delayed flights per direction and scheduled hour."""
+    staged = merge.staged_flights(spark, flights_path).where(F.col("flightSCHED_DATETIME").isNotNull())
     hour = micros_to_ntz(floor_div(ntz_to_micros("flightSCHED_DATETIME"), HOUR_US) * HOUR_US)
-    return (staged.filter(F.col("flightSCHED_DATETIME").isNotNull())
-                  .select("direction", hour.alias("window_start"),
-                          F.lit(sign).cast("long").alias("flights"),
-                          (F.col("flightIS_DELAYED").cast("long") * sign).alias("delayed")))
+    return (staged.groupBy("direction", hour.alias("window_start"))
+                  .agg(F.count("*").alias("flights"), F.count_if("flightIS_DELAYED").alias("delayed")))
 
 
-def run_hourly_delays(spark: SparkSession, landing_dir: str, work_dir: str,
-                      files_per_batch: int | None = None) -> None:
-    """One run of the hourly delay stream under ``work_dir``."""
-    delta_dir = f"{work_dir}/deltas"
-    store = latest_state_store(spark, f"{work_dir}/state")
-    state = latest_state_aggregate(landed_flight_stream(spark, landing_dir, files_per_batch))
+def run_enriched(spark: SparkSession, flight_landing: str, weather_landing: str, work_dir: str,
+                 files_per_batch: int | None = None) -> None:
+    """One run of both feeds, each from its own saved progress."""
+    run_weather_staging(spark, weather_landing, f"{work_dir}/weather", f"{work_dir}/checkpoint-weather", files_per_batch)
+    run_flight_staging(spark, flight_landing, f"{work_dir}/flights", f"{work_dir}/checkpoint-flights", files_per_batch)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        updates = materialize(batch, "state-updates")
-        delta_path = f"{delta_dir}/epoch={epoch_id}"
-        if not path_exists(spark, f"{delta_path}/_SUCCESS"):
-            delta = _hourly_contribution(updates, +1)
-            if store.exists():
-                previous, _ = store.current(updates)
-                delta = delta.unionByName(_hourly_contribution(previous.drop(HOME), -1))
-            (delta.groupBy("direction", "window_start")
-                  .agg(F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"))
-                  .write.mode("overwrite").parquet(delta_path))
-        store.upsert(updates, F.col("flightSCHED_DATE"))
-
-    query = (state.writeStream.queryName("hourly-delays").outputMode("update")
-                  .foreachBatch(handle).option("checkpointLocation", f"{work_dir}/checkpoint")
-                  .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def hourly_delays(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Current staged flights and delayed flights per direction and scheduled hour."""
-    deltas = spark.read.parquet(f"{work_dir}/deltas")
-    return (deltas.groupBy("direction", "window_start")
-                  .agg(F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"))
-                  .filter(F.col("flights") > 0))
-
-
-# ---------------------------------------------------------- enriched dataset
-
-def _enriched_store(spark: SparkSession, work_dir: str) -> KeyedStore:
-    return KeyedStore(spark, f"{work_dir}/enriched", ["direction", "flightID"])
-
-
-def _flights_near(flights: DataFrame, weather: DataFrame, changed: DataFrame) -> DataFrame:
-    """Flights whose scheduled time lies between the neighbours of a changed observation."""
-    obs = weather.select(F.col("timestamp"), ntz_to_micros("timestamp").alias("_t"))
-    paired = with_neighbors(obs, [], ["_t"], floor_div("_t", DAY_US), ["_t"],
-                            prev_prefix="_prev", next_prefix="_next")
-    ranges = (paired.join(changed.select("timestamp"), ["timestamp"], "left_semi")
-                    .select(F.coalesce("_prev_t", "_t").alias("_lo"),
-                            F.coalesce("_next_t", "_t").alias("_hi"),
-                            F.col("_prev_t").isNull().alias("_open_lo"),
-                            F.col("_next_t").isNull().alias("_open_hi")))
-    # Each range is copied into the day buckets it covers (ranges are disjoint
-    # up to shared end points, so the copies are bounded by the span in days).
-    ranges = ranges.withColumn("_b", F.explode(F.sequence(floor_div("_lo", DAY_US), floor_div("_hi", DAY_US))))
-    q = ntz_to_micros("flightSCHED_DATETIME")
-    probe = flights.withColumn("_q", q).withColumn("_qb", floor_div("_q", DAY_US))
-    bounds = ranges.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")).first()
-    probe = probe.withColumn("_qb", F.when(F.col("_q").isNotNull(), F.least(
-        F.greatest("_qb", F.lit(bounds["lo"])), F.lit(bounds["hi"]))))
-    hit = ((F.col("_qb") == F.col("_b"))
-           & ((F.col("_q") >= F.col("_lo")) | F.col("_open_lo"))
-           & ((F.col("_q") <= F.col("_hi")) | F.col("_open_hi")))
-    return probe.join(ranges, hit, "left_semi").drop("_q", "_qb")
 
+def enriched(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Every flight with its nearest observation, after the runs so far."""
+    index = CellIndex.of(merge.staged_weather(spark, f"{work_dir}/weather"), "timestamp", WEATHER_VALUE_COLUMNS)
+    flights = merge.staged_flights(spark, f"{work_dir}/flights")
+    return enrichment.nearest_weather(flights, index).select(*ENRICHED_COLUMNS)
 
-def run_enriched(spark: SparkSession, flight_landing: str, weather_landing: str, work_dir: str,
-                 files_per_batch: int | None = None) -> None:
-    """One run of the enriched-dataset streams (weather first, then flights).
 
-    Each batch first saves which staged rows it changes.  If the run stops after
-    the staged table is updated and before the enriched one is, the next run
-    finds them there and completes the batch.
+def delay_announcements(snapshots: DataFrame) -> DataFrame:
+    """Per flight, the first landed snapshot that announces a delay still ahead."""
+    timed = staging.add_flight_times(staging.with_timestamp(snapshots))
+    ahead = timed.where(F.col("flightIS_DELAYED") & (F.col("landed_at") < F.col("flightSTATUS_DATETIME")))
+    first = keep_first(ahead, staging.FLIGHT_KEY, [F.col("landed_at"), *staging.latest_snapshot_order()])
+    notice = whole_minutes_between(F.col("landed_at"), F.col("flightSCHED_DATETIME")).cast("int")
+    return first.select("direction", "flightID", "flightFLT", "flightSTATUS", "flightSCHED_DATETIME",
+                        F.col("landed_at").alias("alerted_at"), F.col("flightDIFF_TIME").alias("announced_delay"),
+                        notice.alias("notice_minutes"))
+
+
+def run_delay_alerts(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = None) -> None:
+    """One run: write an alert for each flight whose first announced delay is among the new snapshots.
+
+    A flight alerted in an earlier batch stays silent.  Files must land in the order of ``landed_at``.
     """
-    flight_store, weather_store = f"{work_dir}/flights", f"{work_dir}/weather"
-    out = _enriched_store(spark, work_dir)
-
-    def index() -> CellIndex:
-        weather = merge.staged_weather(spark, weather_store)
-        return CellIndex.of(weather, "timestamp", WEATHER_VALUE_COLUMNS)
-
-    def weather_batch(batch: DataFrame, epoch_id: int) -> None:
-        changed = merge.merge_weather(spark, weather_store, staging.normalize_weather(batch),
-                                      f"{work_dir}/weather-changes/epoch={epoch_id}")
-        if changed is None or not merge.flight_store(spark, flight_store).exists():
-            return
-        flights = merge.staged_flights(spark, flight_store)
-        affected = flights if not out.exists() else _flights_near(
-            flights, merge.staged_weather(spark, weather_store), changed)
-        out.upsert(enrichment.nearest_weather(affected, index()), F.col("flightSCHED_DATE"))
-
-    def flight_batch(batch: DataFrame, epoch_id: int) -> None:
-        changed = merge.merge_flights(spark, flight_store, batch, f"{work_dir}/flight-changes/epoch={epoch_id}")
-        if changed is None or not merge.weather_store(spark, weather_store).exists():
-            return
-        out.upsert(enrichment.nearest_weather(changed.select(*STAGED_FLIGHT_COLUMNS), index()),
-                   F.col("flightSCHED_DATE"))
-
-    for stream, handler, name in [
-            (landed_weather_stream(spark, weather_landing, files_per_batch), weather_batch, "weather"),
-            (landed_flight_stream(spark, flight_landing, files_per_batch), flight_batch, "flights")]:
-        query = (stream.writeStream.queryName(f"enriched-{name}").foreachBatch(handler)
-                       .option("checkpointLocation", f"{work_dir}/checkpoint-{name}")
-                       .trigger(availableNow=True).start())
-        query.awaitTermination()
+    alerts = f"{work_dir}/alerts"
 
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        earlier = [name for name in list_names(spark, alerts) if name != f"batch={epoch_id}"]
+        known = read_batches(spark, alerts, ALERT_ROWS, earlier).select(*staging.FLIGHT_KEY)
+        write_batch(delay_announcements(batch).join(known, staging.FLIGHT_KEY, "left_anti"), alerts, epoch_id)
 
-def enriched(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The enriched dataset after the runs so far."""
-    return _enriched_store(spark, work_dir).read().select(*ENRICHED_COLUMNS)
+    run_stream(landed_flight_stream(spark, landing_dir, files_per_batch), handle, f"{work_dir}/checkpoint",
+               "delay-alerts")
+
+
+def delay_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All alerts raised so far, one per flight."""
+    return read_batches(spark, f"{work_dir}/alerts", ALERT_ROWS)

@@ -1,14 +1,12 @@
-"""Incremental staging: stream newly landed snapshots into staged stores.
+"""Incremental staging: stream newly landed snapshots into staged tables.
 
 The landing folder is read with Structured Streaming's file source, which
 records in its checkpoint which files were processed: every run (an
 ``availableNow`` trigger) sees only files not seen before, a run with no new
 files does nothing, and a run stopped part way resumes from the last
-committed micro-batch.  Each micro-batch is merged into the staged store with
-the same ranking the full rebuild uses, so the staged table equals a full
-rebuild after any split of the input into runs, late snapshots included.  A
-replayed micro-batch merges to the same result, which makes the sink
-idempotent.
+committed micro-batch.  Each micro-batch writes one row per key it holds to a
+folder of its own and never reads the table, so its cost depends on the new
+files alone.  A replayed micro-batch writes the same folder again.
 """
 
 from __future__ import annotations
@@ -16,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.plans import merge, staging
+from aerowx.plans import merge
 from aerowx.schemas import FLIGHT_RECORD_SCHEMA, FLIGHT_SNAPSHOT_SCHEMA, WEATHER_SNAPSHOT_SCHEMA
 from aerowx.session import path_exists
 from aerowx.sources.landing import WEATHER_RECORD_SCHEMA, parse_json_arrays, stream_landed_files
 
 
-def _run(stream: DataFrame, handler, checkpoint_dir: str, name: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint_dir: str, name: str) -> None:
+    """Hand everything new in ``stream`` to ``handler`` in micro-batches, then stop."""
     query = (stream.writeStream.queryName(name)
                    .foreachBatch(handler)
                    .option("checkpointLocation", checkpoint_dir)
@@ -49,24 +48,33 @@ def landed_weather_stream(spark: SparkSession, landing_dir: str, files_per_batch
 
 def run_flight_staging(spark: SparkSession, landing_dir: str, store_path: str, checkpoint_dir: str,
                        files_per_batch: int | None = None) -> None:
-    """One run: merge every newly landed flight snapshot file into the store."""
+    """One run: merge every newly landed flight snapshot file into the table."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge.merge_flights(spark, store_path, batch)
+        merge.merge_flights(batch, store_path, epoch_id)
 
-    _run(landed_flight_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir,
+    run_stream(landed_flight_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir,
          "incremental-flight-staging")
 
 
 def run_weather_staging(spark: SparkSession, landing_dir: str, store_path: str, checkpoint_dir: str,
                         files_per_batch: int | None = None) -> None:
-    """One run: merge every newly landed weather snapshot file into the store."""
+    """One run: merge every newly landed weather snapshot file into the table."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge.merge_weather(spark, store_path, staging.normalize_weather(batch))
+        merge.merge_weather(batch, store_path, epoch_id)
 
-    _run(landed_weather_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir,
+    run_stream(landed_weather_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir,
          "incremental-weather-staging")
 
 
+def run_weather_dedup(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
+                      files_per_batch: int | None = None) -> None:
+    """One run: keep one landed observation per time, with values as they landed."""
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        merge.merge_landed_weather(batch, table_path, epoch_id)
+
+    run_stream(landed_weather_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir, "weather-dedup")
+
+
 def staged_flights(spark: SparkSession, store_path: str) -> DataFrame:
     """The staged flights table after the runs so far."""
     return merge.staged_flights(spark, store_path)
@@ -89,14 +97,14 @@ def run_landed_files(spark: SparkSession, landing_root: str, work_dir: str,
         rows, bad = parse_json_arrays(batch, FLIGHT_RECORD_SCHEMA)
         bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/flights/epoch={epoch_id}")
         direction = F.regexp_extract("path", r"^([^/]+)/", 1)
-        merge.merge_flights(spark, f"{work_dir}/flights", rows.withColumn("direction", direction))
+        merge.merge_flights(rows.withColumn("direction", direction), f"{work_dir}/flights", epoch_id)
 
     def weather(batch: DataFrame, epoch_id: int) -> None:
         rows, bad = parse_json_arrays(batch, WEATHER_RECORD_SCHEMA)
         bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/weather/epoch={epoch_id}")
-        merge.merge_weather(spark, f"{work_dir}/weather", staging.normalize_weather(rows))
+        merge.merge_weather(rows, f"{work_dir}/weather", epoch_id)
 
     for name, handle in (("flights", flights), ("weather", weather)):
         if path_exists(spark, f"{landing_root}/{name}"):
-            _run(stream_landed_files(spark, f"{landing_root}/{name}", files_per_batch), handle,
+            run_stream(stream_landed_files(spark, f"{landing_root}/{name}", files_per_batch), handle,
                  f"{work_dir}/progress-{name}", f"landed-{name}")

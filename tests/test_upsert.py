@@ -1,89 +1,127 @@
-"""Keyed tables keep every row, whatever the partition text is and wherever a run stops."""
+"""Tables kept current batch by batch equal one full staging run, wherever a run stops."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerowx.operators import upsert
-from aerowx.operators.upsert import KeyedStore
-from aerowx.plans import merge
-from aerowx.streaming import derived
+from aerowx.plans import merge, staging
+from aerowx.schemas import FLIGHT_RECORD_FIELDS
 from aerowx.sources import tables
+from aerowx.streaming import derived, incremental
 from tests.compare import rows
 
 
-def _store(spark, path):
-    return KeyedStore(spark, path, ["id"])
+def _same(left, right):
+    columns = left.columns
+    assert rows(left.toPandas()) == rows(right.select(*columns).toPandas())
 
 
-def _rows(spark, *values):
-    return spark.createDataFrame(values, "id int, day string, value string")
+def _halves(df):
+    late = F.col("landed_at") >= F.lit("2024-02-15").cast("timestamp_ntz")
+    return df.where(~late), df.where(late | F.col("landed_at").isNull())
 
 
-def _content(store):
-    return sorted((r.id, r.day, r.value) for r in store.read().collect())
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_merged_flights_equal_a_full_run_in_any_order(spark, data_root, scratch, order):
+    table = tables.flight_snapshots(spark, os.path.join(data_root, "odd"))
+    parts = _halves(table)
+    for part in (*order, order[0]):  # one batch comes twice
+        merge.merge_flights(parts[part], f"{scratch}/t", part)
+    _same(staging.stage_flights(table), merge.staged_flights(spark, f"{scratch}/t"))
 
 
-def test_empty_and_null_partition_texts_keep_their_rows(spark, scratch):
-    store = _store(spark, f"{scratch}/t")
-    store.upsert(_rows(spark, (1, "", "a"), (2, "", "b"), (3, None, "c"), (4, "x/y=%", "d")), F.col("day"))
-    store.upsert(_rows(spark, (5, "", "e"), (1, "2024", "new"), (6, "x/y=%", "f")), F.col("day"))
-    assert _content(store) == [(1, "2024", "new"), (2, "", "b"), (3, None, "c"), (4, "x/y=%", "d"), (5, "", "e"),
-                               (6, "x/y=%", "f")]
+def test_merged_weather_equals_a_full_run(spark, data_root, scratch):
+    table = tables.weather_snapshots(spark, os.path.join(data_root, "odd"))
+    for number, part in enumerate(_halves(table)):
+        merge.merge_weather(part, f"{scratch}/t", number)
+        merge.merge_landed_weather(part, f"{scratch}/landed", number)
+    _same(staging.stage_weather(table), merge.staged_weather(spark, f"{scratch}/t"))
+    _same(staging.dedup_weather(table), merge.landed_weather(spark, f"{scratch}/landed"))
 
 
-def test_empty_first_batch(spark, scratch):
-    store = _store(spark, f"{scratch}/t")
-    store.upsert(_rows(spark, (1, "a", "x")).limit(0), F.col("day"))
-    assert _content(store) == []
-    store.upsert(_rows(spark, (1, "a", "x")), F.col("day"))
-    assert _content(store) == [(1, "a", "x")]
+def test_no_batches_and_empty_batches(spark, data_root, scratch):
+    assert merge.staged_flights(spark, f"{scratch}/t").count() == 0
+    table = tables.flight_snapshots(spark, os.path.join(data_root, "odd"))
+    merge.merge_flights(table.limit(0), f"{scratch}/t", 0)
+    assert merge.staged_flights(spark, f"{scratch}/t").count() == 0
 
 
-@pytest.mark.parametrize("first", [True, False])
-def test_stop_before_a_write_is_published(spark, scratch, monkeypatch, first):
-    store, before = _store(spark, f"{scratch}/t"), []
-    if not first:
-        store.upsert(_rows(spark, (1, "a", "old"), (2, "a", "kept")), F.col("day"))
-        before = _content(store)
+def test_compaction_changes_no_row_even_if_it_stops(spark, data_root, scratch, monkeypatch):
+    table = tables.flight_snapshots(spark, os.path.join(data_root, "odd"))
+    for number, part in enumerate(_halves(table)):
+        merge.merge_flights(part, f"{scratch}/t", number)
 
-    def stop(*args):
+    def stop_part_way(kept, path, batch):
+        kept.limit(3).write.parquet(f"{path}/batch={batch}")
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(upsert, "write_small_file", stop)
+        patched.setattr(upsert, "write_batch", stop_part_way)
         with pytest.raises(KeyboardInterrupt):
-            store.upsert(_rows(spark, (1, "a", "new")), F.col("day"))
-    assert store.exists() is not first
-    if not first:
-        assert _content(store) == before
-    store.upsert(_rows(spark, (1, "a", "new")), F.col("day"))
-    assert (1, "a", "new") in _content(store) and len(_content(store)) == (1 if first else 2)
+            merge.compact_flights(spark, f"{scratch}/t")
+    expected = staging.stage_flights(table)
+    _same(expected, merge.staged_flights(spark, f"{scratch}/t"))
+    needless = merge.compact_flights(spark, f"{scratch}/t")
+    _same(expected, merge.staged_flights(spark, f"{scratch}/t"))
+    left = [n for n in os.listdir(f"{scratch}/t") if n not in needless]
+    assert len(needless) == 3 and len(left) == 1
+    _same(expected, staging.stage_flights(upsert.read_batches(spark, f"{scratch}/t", merge.FLIGHT_ROWS, left)))
 
 
-@pytest.mark.parametrize("feed", ["flights", "weather"])
-def test_enriched_flights_survive_a_stop_between_the_two_updates(spark, data_root, scratch, monkeypatch, feed):
+def test_enriched_flights_resume_after_a_stop(spark, data_root, scratch, monkeypatch):
     sample = os.path.join(data_root, "odd")
-    flights, weather = tables.flight_snapshots(spark, sample), tables.weather_snapshots(spark, sample)
-    late = F.col("landed_at") >= F.lit("2024-02-15").cast("timestamp_ntz")
-    for name, table in (("flights", flights), ("weather", weather)):
-        table.where(~late).write.parquet(f"{scratch}/{name}")
+    feeds = {"flights": tables.flight_snapshots(spark, sample), "weather": tables.weather_snapshots(spark, sample)}
     run = (spark, f"{scratch}/flights", f"{scratch}/weather", f"{scratch}/work")
+    for name, table in feeds.items():
+        _halves(table)[0].write.parquet(f"{scratch}/{name}")
     derived.run_enriched(*run)
-    {"flights": flights, "weather": weather}[feed].where(late).write.mode("append").parquet(f"{scratch}/{feed}")
+    for name, table in feeds.items():
+        _halves(table)[1].write.mode("append").parquet(f"{scratch}/{name}")
 
-    def stop(*args, **kwargs):
+    def stop(*args):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(derived.enrichment, "nearest_weather", stop)
+        patched.setattr(incremental.merge, "merge_flights", stop)
         with pytest.raises(Exception):
             derived.run_enriched(*run)
     derived.run_enriched(*run)
     derived.run_enriched(spark, f"{scratch}/flights", f"{scratch}/weather", f"{scratch}/rebuilt")
-    assert rows(derived.enriched(spark, f"{scratch}/work").toPandas()) \
-        == rows(derived.enriched(spark, f"{scratch}/rebuilt").toPandas())
-    assert merge.staged_flights(spark, f"{scratch}/work/flights").count() > 0
+    assert derived.enriched(spark, f"{scratch}/work").count() > 0
+    _same(derived.enriched(spark, f"{scratch}/rebuilt"), derived.enriched(spark, f"{scratch}/work"))
+
+
+def _snapshot(flight, landed, status_time, scheduled="10:00", status="DELAYED"):
+    record = dict.fromkeys(FLIGHT_RECORD_FIELDS) | {
+        "flightID": flight, "badge_id": "1", "flightFLT": "XX 1 ", "flightSCHED_DATE": "2024-01-05",
+        "flightSCHED_TIME": scheduled, "flightSTATUS": status, "flightSTATUS_TIME": status_time}
+    return record | {"direction": "arrivals", "source_file": "f", "landed_at": dt.datetime.fromisoformat(landed)}
+
+
+def test_one_alert_per_flight_when_a_delay_ahead_is_first_announced(spark, scratch):
+    # Board reports made up for the test, in two landings.
+    landings = [
+        [_snapshot("S1", "2024-01-05 08:00", "10:14"),      # 14 minutes are no delay
+         _snapshot("S1", "2024-01-05 09:00:30", "10:20"),
+         _snapshot("S1", "2024-01-05 09:10", "10:45"),
+         _snapshot("S2", "2024-01-05 10:30", "10:30"),      # no longer ahead
+         _snapshot("S3", "2024-01-05 08:00", None)],
+        [_snapshot("S1", "2024-01-05 09:30", "11:00"),      # alerted before
+         _snapshot("S2", "2024-01-05 10:31:59", "10:40"),
+         _snapshot("S4", "2024-01-05 23:00", "00:30", "23:30")],
+    ]
+    schema = tables.FLIGHT_SNAPSHOT_SCHEMA
+    for number, landed in enumerate(landings):
+        values = [[row[name] for name in schema.names] for row in landed]
+        spark.createDataFrame(values, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        for _ in range(2):  # the second run finds nothing new
+            derived.run_delay_alerts(spark, f"{scratch}/in", f"{scratch}/work")
+    got = {r.flightID: (str(r.alerted_at), r.announced_delay, r.notice_minutes)
+           for r in derived.delay_alerts(spark, f"{scratch}/work").collect()}
+    assert got == {"S1": ("2024-01-05 09:00:30", 20, 59), "S2": ("2024-01-05 10:31:59", 40, -31),
+                   "S4": ("2024-01-05 23:00:00", 60, 30)}
