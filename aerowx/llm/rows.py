@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_ROWS = 4096
-BATCH_BYTES = 8 << 20
+BATCH_ROWS = 512
+BATCH_BYTES = 1 << 20
+# Most that a worker is sent at once: whole texts can be long.
+SENT = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
 def _grouped(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     group, held = [], 0
     for row in rows:
         group.append(row)
-        held += sum(len(v) for v in row if isinstance(v, (bytes, str)))
+        held += sum(v.nbytes if isinstance(v, np.ndarray) else len(v) for v in row
+                    if isinstance(v, (bytes, str, np.ndarray)))
         if len(group) == BATCH_ROWS or held > BATCH_BYTES:
             yield group
             group, held = [], 0
@@ -25,9 +29,20 @@ def _grouped(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield group
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Set the session's limits of Arrow batches to ``SENT``, unless it has limits of its own.
+
+    They are read when a query runs, so they stay set.
+    """
+    for name, most in SENT.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, str(most))
+
+
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]],
              schema: str) -> DataFrame:
     """``function`` takes an iterator over a partition's rows and yields rows of ``schema``."""
+    bound_batches(df.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
