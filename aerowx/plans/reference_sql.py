@@ -711,3 +711,34 @@ SELECT direction,
        {_STATS}
 FROM per_flight GROUP BY ALL
 """
+
+# Every forecast against every observation within half an hour, nearest kept.
+FORECAST_ACCURACY_SQL = rf"""
+WITH w AS (SELECT condition, temp, wind_speed, "timestamp" AS t FROM ({STAGED_WEATHER_SQL})),
+f AS (
+  SELECT issued_at, make_timestamp("timestamp" * 1000000) AS t, condition,
+         TRY_CAST(temp AS DOUBLE) AS temp, TRY_CAST(wind_speed AS DOUBLE) AS wind_speed
+  FROM weather_forecasts
+  WHERE make_timestamp("timestamp" * 1000000) >= issued_at
+  QUALIFY row_number() OVER (
+    PARTITION BY issued_at, "timestamp"
+    ORDER BY condition ASC NULLS LAST, condition_description ASC NULLS LAST, TRY_CAST(temp AS DOUBLE) ASC NULLS LAST,
+             pressure ASC NULLS LAST, humidity ASC NULLS LAST, visibility ASC NULLS LAST,
+             TRY_CAST(wind_speed AS DOUBLE) ASC NULLS LAST, wind_direction ASC NULLS LAST, cloudiness ASC NULLS LAST,
+             TRY_CAST(rain AS DOUBLE) ASC NULLS LAST, TRY_CAST(snow AS DOUBLE) ASC NULLS LAST,
+             is_dark ASC NULLS LAST) = 1
+), pairs AS (
+  SELECT f.issued_at, f.t, f.condition AS expected, w.condition, f.temp - w.temp AS temp,
+         f.wind_speed - w.wind_speed AS wind
+  FROM f JOIN w ON w.t BETWEEN f.t - INTERVAL 30 MINUTES AND f.t + INTERVAL 30 MINUTES
+  QUALIFY row_number() OVER (PARTITION BY f.issued_at, f.t ORDER BY abs(epoch_us(w.t) - epoch_us(f.t)), w.t) = 1
+), start AS (
+  SELECT issued_at, (SELECT arg_max(condition, t) FROM w WHERE t <= issued_at) AS at_issue
+  FROM (SELECT DISTINCT issued_at FROM f)
+)
+SELECT CAST((epoch_us(t) - epoch_us(issued_at)) // 86400000000 AS INT) AS days_ahead, count(*) AS forecasts,
+       avg(CAST(coalesce(expected = condition, false) AS INT)) AS condition_hit_rate,
+       avg(CAST(coalesce(at_issue = condition, false) AS INT)) AS persistence_hit_rate,
+       avg(temp) AS temp_bias, avg(abs(temp)) AS temp_error, avg(abs(wind)) AS wind_error
+FROM pairs JOIN start USING (issued_at) GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aerowx.plans import (
     causes,
     enrichment,
+    forecasts,
     history,
     jobs,
     landing,
@@ -500,3 +501,9 @@ def condition_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_delay_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's delay against its flight number's typical weekday-hour delay."""
     return reports.seasonal_delay_baseline(staged_flights(spark, data_dir))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how closely weather forecasts come true, by days ahead."""
+    return forecasts.forecast_accuracy(tables.weather_forecasts(spark, data_dir),
+                                       tables.weather_snapshots(spark, data_dir))

@@ -59,6 +59,10 @@ WEATHER_SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampNTZType(), True),
 ])
 
+# Forecasts have the observation's fields, when they were made and what time they are for.
+WEATHER_FORECAST_SCHEMA = T.StructType(
+    [T.StructField("issued_at", T.TimestampNTZType()), *[f for f in WEATHER_SNAPSHOT_SCHEMA if f.name != "source_file"]])
+
 WEATHER_TEXT_NUMBERS = ["temp", "wind_speed", "rain", "snow"]
 
 PAYLOAD_SCHEMA = T.StructType([

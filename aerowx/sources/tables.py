@@ -9,6 +9,7 @@ from aerowx.schemas import (
     FLIGHT_SNAPSHOT_SCHEMA,
     LANDING_FILE_SCHEMA,
     PAYLOAD_SCHEMA,
+    WEATHER_FORECAST_SCHEMA,
     WEATHER_SNAPSHOT_SCHEMA,
 )
 from aerowx.session import table_path
@@ -59,6 +60,11 @@ def flight_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FLIGHT_AIRCRAFT_SCHEMA).parquet(table_path(data_dir, "flight_aircraft"))
 
 
+def weather_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast runs, one row per run and time that it forecasts."""
+    return spark.read.schema(WEATHER_FORECAST_SCHEMA).parquet(table_path(data_dir, "weather_forecasts"))
+
+
 def spark_read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet folder read with a declared schema."""
     return spark.read.schema(schema).parquet(path)

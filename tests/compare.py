@@ -8,7 +8,7 @@ import decimal
 import duckdb
 import pandas as pd
 
-FEED_TABLES = ["flight_snapshots", "weather_snapshots", "board_payloads", "weather_payloads",
+FEED_TABLES = ["flight_snapshots", "weather_snapshots", "board_payloads", "weather_payloads", "weather_forecasts",
                "landing_files"]
 
 

@@ -82,6 +82,7 @@ CASES = [
     (q.weekday_hour_delay_profile, ref.WEEKDAY_HOUR_PROFILE_SQL),
     (q.airline_monthly_trend, ref.AIRLINE_MONTHLY_TREND_SQL),
     (q.condition_change_impact, ref.CONDITION_CHANGE_IMPACT_SQL),
+    (q.forecast_accuracy, ref.FORECAST_ACCURACY_SQL),
 ]
 
 
