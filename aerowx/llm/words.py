@@ -20,7 +20,7 @@ import pyarrow as pa
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-BATCH_CHARS = 8 << 20
+BATCH_CHARS = 2 << 20
 
 _SPACE, _LINE = 32, 10
 # Bytes that surely begin a character other than white space.  C2 and E1 to E3 begin some
