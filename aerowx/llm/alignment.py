@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -228,16 +229,22 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> tuple[DataF
     most = scores.groupBy("a").agg(F.max("docs").alias("most"))
     rated = scores.join(most, "a").select("a", "b", F.col("docs").alias("count"), (F.col("docs") == F.col("most")).alias("best"))
 
-    def give_back(table: pa.Table) -> pa.Table:
-        lengths = [len(w) // _WORD.itemsize for w in table["words"].to_pylist()]
-        words = np.frombuffer(b"".join(table["words"].to_pylist()), _WORD)
-        best, total = returned_scores(words, np.repeat(table["count"].to_numpy(), lengths),
-                                      np.repeat(table["best"].to_numpy(), lengths))
+    # The bitmaps are moved once, to their chunk; only the ids of the pairs go to the scores and back.
+    pairs = (inverted.select("chunk", "a", "b").join(rated, ["a", "b"])
+             .select("chunk", "a", "b", "count", "best").toDF("chunk", "a", "b", "count", "best"))
+
+    def give_back(held: pa.Table, scored: pa.Table) -> pa.Table:
+        held, scored = (t.take(pc.sort_indices(t.select(["a", "b"]), [("a", "ascending"), ("b", "ascending")]))
+                        for t in (held, scored))
+        lengths = pc.binary_length(held["words"]).to_numpy() // _WORD.itemsize
+        words = np.frombuffer(b"".join(held["words"].to_pylist()), _WORD)
+        best, total = returned_scores(words, np.repeat(scored["count"].to_numpy(), lengths),
+                                      np.repeat(scored["best"].to_numpy(), lengths))
         slots = np.flatnonzero(total)
-        return pa.table({"chunk": pa.repeat(table["chunk"][0], len(slots)), "slot": pa.array(slots, pa.int32()),
+        return pa.table({"chunk": pa.repeat(held["chunk"][0], len(slots)), "slot": pa.array(slots, pa.int32()),
                          "n_best": best[slots], "count_sum": total[slots]})
 
-    returned = inverted.drop("docs").join(rated, ["a", "b"]).groupBy("chunk").applyInArrow(
+    returned = inverted.drop("docs").groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(
         give_back, "chunk long, slot int, n_best long, count_sum long")
     none = F.lit(0).cast("long")
     aligned = index.where("a is null").join(returned, ["chunk", "slot"], "left").select(
