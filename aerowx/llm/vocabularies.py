@@ -47,7 +47,8 @@ class _PieceEncoder:
 
     def encode(self, word: str) -> bytes:
         if word.isascii() and word.isprintable():
-            mapped = [piece.replace(" ", self.space) for piece in self.find(word)]
+            whole = word.removeprefix(" ").isalpha()  # one piece in every pattern here
+            mapped = [piece.replace(" ", self.space) for piece in ([word] if whole else self.find(word))]
         else:
             mapped = [piece.encode().decode("latin-1").translate(self.letters) for piece in self.find(word)]
         return pack_ids([token.id for piece in mapped for token in self.model.tokenize(piece)])
@@ -67,7 +68,7 @@ def word_end_encoder(content: str) -> TextEncoder:
     """The same for a lower-casing tokenizer with word ends, which drops white space."""
     pieces = _PieceEncoder(content, WORD_END_PATTERN)
     normalize = pieces.tokenizer.normalizer.normalize_str
-    return TextEncoder(lambda word: pieces.encode(word.lower() if word.isascii() else normalize(word)))
+    return TextEncoder(lambda word: pieces.encode((word.lower() if word.isascii() else normalize(word)).lstrip(" ")))
 
 
 def byte_level_tokens(content: str) -> dict[str, int]:

@@ -4,13 +4,14 @@ Sub-word tokenizers split a text into pre-tokens first and never merge across
 them, so the ids of a text are the joined ids of its words.  A corpus repeats
 most of its words.  A batch is therefore cut into words as one array of bytes, each
 distinct word is encoded once, and the ids are gathered from there.  Words already
-seen stay in a bounded memory, which is emptied when it is full; that costs
+seen stay in a bounded memory, which forgets those not met for longest; that costs
 time and never changes a result.
 """
 
 from __future__ import annotations
 
-import struct
+import sys
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -29,21 +30,45 @@ _BEGINS_WORD = np.ones(256, bool)
 _BEGINS_WORD[[*range(33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
+def _ascii_borders() -> np.ndarray:
+    """For 256 * byte + next byte: whether letters, digits and other signs of ASCII change there.
+
+    An apostrophe stays with what follows, as in 's.
+    """
+    kinds = np.array([b > 32 and b < 127 and 1 + chr(b).isalpha() + 2 * chr(b).isdigit() for b in range(256)], np.uint8)
+    before, after = kinds[:, None], kinds[None, :]
+    borders = (before > 0) & (after > 0) & (before != after)
+    borders[ord("'")] = False
+    return borders.ravel()
+
+
+_ASCII_BORDERS = _ascii_borders()
+
+
 def pack_ids(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 class WordMemo(dict):
-    """A dict that encodes a missing word and keeps at most ``limit`` of them."""
+    """A dict that encodes a missing word and keeps about ``limit`` of them.
+
+    When half of them are new, the older half is forgotten, except for words met again since.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], limit: int = 600_000):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.older = encode, limit, {}
 
     def __missing__(self, word: str) -> bytes:
-        value = self.encode(word)
-        if len(self) >= self.limit:
+        value = self.older.pop(word, None)
+        if value is None:
+            value = self.encode(word)
+        if 2 * len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
         self[word] = value
         return value
@@ -53,13 +78,15 @@ def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Places where a text can be cut without changing its pre-tokens.
 
     The last white space before a word always starts a pre-token; a line break
-    there is one by itself, so the word after it starts another.
+    there is one by itself, so the word after it starts another.  So do a letter,
+    a digit and another sign of ASCII after one of another kind.
     """
     follows = _BEGINS_WORD[data[1:]]
+    follows[text_starts[(text_starts > 0) & (text_starts < len(data))] - 1] = False  # the next text's
     line = (data[:-1] == _LINE) & follows
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = (data[:-1] == _SPACE) & follows | line
-    cut[1:-1] |= line
+    cut[1:-1] |= line | _ASCII_BORDERS[data[:-1].astype(np.uint16) << 8 | data[1:]]
     cut[text_starts] = True
     return np.flatnonzero(cut[:-1])
 
@@ -85,9 +112,9 @@ class TextEncoder:
         borders = np.append(starts, len(joined)).astype(np.int64)
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(joined)])
         distinct = words.dictionary_encode()
-        known = [self.words[w] for w in distinct.dictionary.to_pylist()]
+        known = [*map(self.words.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False).tolist())]
         table = np.frombuffer(b"".join(known), "<u4")
-        sizes = np.array([len(k) // 4 for k in known], np.int64)
+        sizes = np.array([*map(len, known)], np.int64) // 4
         codes = distinct.indices.to_numpy()
         counts = sizes[codes]
         after = np.concatenate([[0], np.cumsum(counts)])

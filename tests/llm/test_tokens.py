@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from aerowx.llm import bpe, packing, token_files
 from aerowx.llm.vocabularies import byte_level_encoder, vocabulary_file, word_end_encoder
-from aerowx.llm.words import BYTE_LEVEL_PATTERN, WordMemo
+from aerowx.llm.words import BYTE_LEVEL_PATTERN, TextEncoder, WordMemo
 
 # Made-up texts with odd white space, scripts and the spelling of special tokens.
 _RANDOM = random.Random(3)
@@ -50,6 +50,34 @@ def test_full_memory_changes_nothing():
     assert len(memo) <= 2
 
 
+def test_full_memory_keeps_the_words_in_use():
+    encoded = []
+    memo = WordMemo(lambda word: encoded.append(word) or word.encode(), limit=4)
+    for word in "abacadaeafagah":
+        assert memo[word] == word.encode() and len(memo) + len(memo.older) <= 4
+    assert encoded == [*"abcdefgh"]
+
+
+def test_a_word_is_encoded_once_whatever_signs_surround_it():
+    encoded = []
+    texts = TextEncoder(lambda word: encoded.append(word) or word.encode("utf-32-le"))
+    text = "".join(f" {word}{sign}" for word in ("house", "tree", "x1") for sign in ",.;!?")
+    assert texts.encode(text) == text.encode("utf-32-le")
+    assert sorted(encoded) == sorted([" house", " tree", " x", "1", *",.;!?"])
+
+
+@pytest.mark.parametrize("name, encoder", [("byte_bpe_50k.json", byte_level_encoder),
+                                           ("word_bpe_49k.json", word_end_encoder)])
+def test_borders_between_signs_change_no_id(name, encoder):
+    content = open(vocabulary_file(name), encoding="utf-8").read()
+    library = Tokenizer.from_str(content)
+    library.encode_special_tokens = True
+    signs = ["a", "S", "'", "s", "7", " ", "-", ".", "\n", "ll", "é", "\u0301", "\u00a0", "<", "\u0338"]
+    text = [a + b + c + d for a in signs for b in signs for c in signs for d in signs[:9]]
+    assert encoder(content).encode_all(text) == [
+        _packed(e.ids) for e in library.encode_batch(text, add_special_tokens=False)]
+
+
 def test_perfect_hash():
     keys = [str(i * i).encode() for i in range(3000)]
     found = bpe.PerfectHash(keys)
