@@ -65,10 +65,14 @@ def byte_level_encoder(content: str) -> TextEncoder:
 
 @functools.lru_cache(maxsize=2)
 def word_end_encoder(content: str) -> TextEncoder:
-    """The same for a lower-casing tokenizer with word ends, which drops white space."""
+    """The same for a lower-casing tokenizer with word ends, which drops white space.
+
+    It remembers fewer words, as a pipeline's workers still hold the memory of earlier stages.
+    """
     pieces = _PieceEncoder(content, WORD_END_PATTERN)
     normalize = pieces.tokenizer.normalizer.normalize_str
-    return TextEncoder(lambda word: pieces.encode((word.lower() if word.isascii() else normalize(word)).lstrip(" ")))
+    return TextEncoder(lambda word: pieces.encode((word.lower() if word.isascii() else normalize(word)).lstrip(" ")),
+                       remembered=240_000)
 
 
 def byte_level_tokens(content: str) -> dict[str, int]:

@@ -97,8 +97,8 @@ class TextEncoder:
     A word is any part between two places of ``_word_starts``, white space included.
     """
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self.words = WordMemo(encode_word)
+    def __init__(self, encode_word: Callable[[str], bytes], remembered: int = 600_000):
+        self.words = WordMemo(encode_word, remembered)
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a NULL text has none."""
