@@ -42,7 +42,9 @@ def merge_landed_weather(snapshots: DataFrame, path: str, batch: int | str) -> N
 
 def latest_flights(spark: SparkSession, path: str) -> DataFrame:
     """The newest snapshot of every flight merged so far."""
-    return staging.latest_snapshots(read_batches(spark, path, FLIGHT_ROWS)).drop("badge_id")
+    others = [c for c in FLIGHT_RECORD_FIELDS if c not in ("flightID", "badge_id")]
+    return staging.latest_snapshots(read_batches(spark, path, FLIGHT_ROWS)).select(
+        *staging.FLIGHT_KEY, "timestamp", *others)
 
 
 def staged_flights(spark: SparkSession, path: str) -> DataFrame:

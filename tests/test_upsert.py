@@ -125,3 +125,11 @@ def test_one_alert_per_flight_when_a_delay_ahead_is_first_announced(spark, scrat
            for r in derived.delay_alerts(spark, f"{scratch}/work").collect()}
     assert got == {"S1": ("2024-01-05 09:00:30", 20, 59), "S2": ("2024-01-05 10:31:59", 40, -31),
                    "S4": ("2024-01-05 23:00:00", 60, 30)}
+
+
+def test_an_announced_delay_costs_few_date_parses(spark, scratch):
+    spark.createDataFrame([], tables.FLIGHT_SNAPSHOT_SCHEMA).write.parquet(f"{scratch}/none")
+    rows = spark.read.parquet(f"{scratch}/none")
+    ahead = staging.add_flight_times(rows).where("flightIS_DELAYED and landed_at < flightSTATUS_DATETIME")
+    condition = next(line for line in ahead._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line)
+    assert condition.count("yyyy-MM-dd") <= 3
