@@ -28,26 +28,32 @@ def relative_path(file_path: F.Column, root: str) -> F.Column:
     return F.regexp_extract(file_path, rf"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*{prefix}/(.*)$", 1)
 
 
-def parse_json_arrays(files: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(rows, quarantine) of files given as ``path`` and whole text ``value``.
+def parsed_files(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """``path`` and ``items`` of files given as ``path`` and whole text ``value``.
 
-    Each file is parsed against ``array<schema>``, so it is either valid as a whole
-    or quarantined as a whole.  ``rows`` has the ``schema`` columns plus
-    ``path``; numbers in text fields keep their JSON spelling.  ``quarantine``
-    has one row per unreadable file: ``path`` and ``reason``.
+    Each file is parsed against ``array<schema>`` as a whole; ``items`` is NULL if it is no complete JSON array.
     """
-    parsed = files.withColumn("_items", F.from_json("value", T.ArrayType(schema), {"mode": "PERMISSIVE"}))
-    is_array = F.coalesce(F.try_variant_get(strict_json("value"), "$", "array<variant>").isNotNull(), F.lit(False)) \
-        & F.col("_items").isNotNull()
-    rows = parsed.filter(is_array).select(F.inline("_items"), "path")
-    return rows, parsed.filter(~is_array).select("path", F.lit("not a complete JSON array").alias("reason"))
+    items = F.from_json("value", T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    is_array = F.try_variant_get(strict_json("value"), "$", "array<variant>").isNotNull()
+    return files.select("path", F.when(is_array, items).alias("items"))
+
+
+def rows_and_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) of parsed files.
+
+    ``rows`` has the columns of the records plus ``path``; numbers in text fields keep
+    their JSON spelling.  ``quarantine`` has one row per unreadable file: ``path`` and ``reason``.
+    """
+    rows = parsed.filter(F.col("items").isNotNull()).select(F.inline("items"), "path")
+    bad = parsed.filter(F.col("items").isNull())
+    return rows, bad.select("path", F.lit("not a complete JSON array").alias("reason"))
 
 
 def read_json_arrays(spark: SparkSession, root: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine) of every JSON-array file under ``root``; paths are relative to it."""
     files = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
                   .select(relative_path(F.col("_metadata.file_path"), root).alias("path"), F.col("value")))
-    return parse_json_arrays(files, schema)
+    return rows_and_quarantine(parsed_files(files, schema))
 
 
 def stream_landed_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -12,6 +13,7 @@ from aerowx.operators import upsert
 from aerowx.plans import merge, staging
 from aerowx.schemas import FLIGHT_RECORD_FIELDS
 from aerowx.sources import tables
+from aerowx.sources.files import write_file
 from aerowx.streaming import derived, incremental
 from tests.compare import rows
 
@@ -133,3 +135,22 @@ def test_an_announced_delay_costs_few_date_parses(spark, scratch):
     ahead = staging.add_flight_times(rows).where("flightIS_DELAYED and landed_at < flightSTATUS_DATETIME")
     condition = next(line for line in ahead._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line)
     assert condition.count("yyyy-MM-dd") <= 3
+
+
+def test_new_landed_files_are_listed_by_few_tasks(spark, scratch):
+    # One made-up flight in a file of its own.
+    record = {"flightID": "S1", "badge_id": "1", "flightSCHED_DATE": "2024-01-05"}
+    write_file(f"{scratch}/in/flights/arrivals/1.json", json.dumps([record]).encode())
+    before, seen = spark.conf.get(incremental.LISTING_TASKS), []
+    merge_flights = incremental.merge.merge_flights
+
+    def watched(rows, path, batch):
+        seen.append(int(rows.sparkSession.conf.get(incremental.LISTING_TASKS)))
+        merge_flights(rows, path, batch)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(incremental.merge, "merge_flights", watched)
+        incremental.run_landed_files(spark, f"{scratch}/in", f"{scratch}/work")
+    assert seen == [min(int(before), 4 * spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(incremental.LISTING_TASKS) == before
+    assert [r.flightID for r in incremental.staged_flights(spark, f"{scratch}/work/flights").collect()] == ["S1"]
