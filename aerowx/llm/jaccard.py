@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
@@ -103,6 +103,22 @@ def prefix_table(docs: DataFrame, rule: Similarity) -> DataFrame:
                     "doc_id long, size long, digest binary, matches int, prefix array<long>")
 
 
+def shared_grams(nodes: DataFrame) -> DataFrame:
+    """gram, node, size, rest and centre for the n-grams that the prefixes of several nodes hold.
+
+    ``rest`` counts a node's n-grams from this one on.  ``centre`` is the node (with
+    its size and rest) that has the fewest rare n-grams before this one, so it is nearest
+    to what all have in common.  Most n-grams have one node only, so each row is
+    shuffled once, without its centre, and those are dropped before centres are sought.
+    """
+    grams = nodes.select("node", "size", F.posexplode("prefix").alias("place", "gram")) \
+        .select("gram", "node", "size", (F.col("size") - F.col("place")).alias("rest"))
+    same = Window.partitionBy("gram")
+    centre = F.struct((F.col("rest") / F.col("size")).alias("share"), -F.col("node"), "node", "size", "rest")
+    return (grams.repartition("gram").withColumn("n", F.count("*").over(same)).where("n > 1").drop("n")
+            .withColumn("centre", F.max(centre).over(same)))
+
+
 def _may_link(rule: Similarity) -> str:
     """Whether two sets can be linked if the given n-gram is the first that they share.
 
@@ -138,12 +154,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     nodes = materialize(table.where("size > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("matches").alias("matches"),
         F.first("prefix").alias("prefix")), "gram-nodes")
-    grams = nodes.select("node", "size", F.posexplode("prefix").alias("place", "gram")) \
-        .select("gram", "node", "size", (F.col("size") - F.col("place")).alias("rest"))
-    # The text with the fewest rare n-grams before this one is nearest to what all have in common.
-    centre = F.struct((F.col("rest") / F.col("size")).alias("share"), -F.col("node"), "node", "size", "rest")
-    common = grams.groupBy("gram").agg(F.count("*").alias("n"), F.max(centre).alias("centre")).where("n > 1")
-    met = materialize(grams.join(common, "gram").drop("n"), "shared-grams")
+    met = materialize(shared_grams(nodes), "shared-grams")
 
     centred = met.select("node", "centre.node", *[F.col(c).alias(f"{c}_a") for c in ("size", "rest")],
                          *[F.col(f"centre.{c}").alias(f"{c}_b") for c in ("size", "rest")]).toDF(

@@ -49,6 +49,16 @@ def test_near_duplicates_equal_brute_force(spark, find, words, percent):
     assert find(docs.limit(0)).count() == 0
 
 
+def test_shared_grams_are_shuffled_once(spark):
+    nodes = spark.createDataFrame([(1, 4, [10, 20, 30]), (2, 4, [20, 40]), (3, 8, [50, 20, 30]), (4, 4, [60])],
+                                  "node long, size long, prefix array<long>")
+    found = jaccard.shared_grams(nodes)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.gram, r.node, r.size, r.rest, r.centre.node, r.centre.size, r.centre.rest) for r in found.collect()} == {
+        (20, 1, 4, 3, 2, 4, 4), (20, 2, 4, 4, 2, 4, 4), (20, 3, 8, 7, 2, 4, 4),
+        (30, 1, 4, 2, 3, 8, 6), (30, 3, 8, 6, 3, 8, 6)}
+
+
 def test_large_nodes_are_divided_and_compared_by_blocks(spark, monkeypatch):
     monkeypatch.setattr(chosen_path, "SMALL", 8)  # so that a small table has large nodes
     rng = np.random.default_rng(7)
